@@ -56,17 +56,32 @@ def label_codes(df: DataFrame, col: str, out: str = "level") -> DataFrame:
 
 def round_half_up_value(x: float | None, scale: int) -> float | None:
     """Round the exact binary value of ``x`` half up (away from zero) to ``scale`` decimals."""
-    if x is None or pd.isna(x):
+    if x is None or x != x:
         return None
     if x in (float("inf"), float("-inf")):
         return x
-    q = Decimal(1).scaleb(-scale)
-    return float(Decimal(x).quantize(q, rounding=ROUND_HALF_UP))
+    return float(Decimal(x).quantize(Decimal(1).scaleb(-scale), rounding=ROUND_HALF_UP))
 
 
-@F.pandas_udf(T.DoubleType())
-def _round_half_up_udf(x: pd.Series, scale: pd.Series) -> pd.Series:
-    return pd.Series([round_half_up_value(v, int(s)) for v, s in zip(x, scale)], dtype="float64")
+def _make_round_udf():
+    # Built inside a function so the UDF is shipped by value and executors need not import this package.
+    def rounder(x: pd.Series, scale: pd.Series) -> pd.Series:
+        from decimal import ROUND_HALF_UP as HALF_UP
+        from decimal import Decimal as D
+
+        def one(v, s):
+            if v is None or v != v:
+                return None
+            if v in (float("inf"), float("-inf")):
+                return v
+            return float(D(v).quantize(D(1).scaleb(-int(s)), rounding=HALF_UP))
+
+        return pd.Series([one(v, s) for v, s in zip(x, scale)], dtype="float64")
+
+    return F.pandas_udf(rounder, T.DoubleType())
+
+
+_round_half_up_udf = _make_round_udf()
 
 
 def round_half_up(col: Column, scale: int = 2, exact: bool = True) -> Column:
@@ -91,10 +106,16 @@ def mergeable_mean(col: str | Column) -> Column:
     return F.try_divide(F.sum(c), F.count(c).cast("double"))
 
 
-@F.pandas_udf(T.DoubleType())
-def _mean_udaf(v: pd.Series) -> float | None:
-    v = v.dropna()
-    return float(v.sum() / len(v)) if len(v) else None
+def _make_mean_udaf():
+    # Built inside a function so the UDF is shipped by value and executors need not import this package.
+    def mean(v: pd.Series) -> float:
+        v = v.dropna()
+        return float(v.sum() / len(v)) if len(v) else None
+
+    return F.pandas_udf(mean, T.DoubleType())
+
+
+_mean_udaf = _make_mean_udaf()
 
 
 def register_mean_function(spark: SparkSession, name: str = MEAN_FUNCTION) -> str:
