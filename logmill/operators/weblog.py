@@ -95,7 +95,8 @@ def classify_access_lines(
     With ``exact=False`` a path of two or more segments names content; with ``exact=True`` only a
     path of exactly two segments does.  Any other path gives content type ``""`` and id 0.
     """
-    f = split_keep(F.col(value_col), "\t")
+    value_type = dict(lines.dtypes).get(value_col, "string")
+    f = F.col(value_col) if value_type.startswith("array") else split_keep(F.col(value_col), "\t")
     extra = [c for c in (time_override_col, fields_override_col) if c]
     df = lines.select(F.col(line_col or value_col).alias("line"), f.alias("_f"), *extra)
     url = token(F.col("_f"), 1)
@@ -180,13 +181,19 @@ def classify_raw_log(lines: DataFrame, value_col: str = "value", site_prefix: st
     holds the raw server line.
     """
     fmt = format_access_log(lines, value_col, zone, keep_short=True)
-    formatted = F.concat_ws(
-        "\t", F.coalesce(F.col("time"), F.lit("")), F.col("url"), F.col("traffic"), F.col("ip")
+    # The formatted line is time<TAB>url<TAB>traffic<TAB>ip; only a token holding a tab makes its
+    # fields differ from the four tokens, so the line is built and split again just in that case.
+    time_text = F.coalesce(F.col("time"), F.lit(""))
+    has_tab = F.concat(F.col("url"), F.col("traffic"), F.col("ip")).contains("\t")
+    formatted = F.concat_ws("\t", time_text, F.col("url"), F.col("traffic"), F.col("ip"))
+    staged = fmt.select(
+        "_line", "_short", F.col("time").isNull().alias("_no_time"),
+        F.when(has_tab, F.split(formatted, "\t", -1))
+        .otherwise(F.array(time_text, F.col("url"), F.col("traffic"), F.col("ip"))).alias("_fields"),
     )
-    staged = fmt.select("_line", "_short", F.col("time").isNull().alias("_no_time"), formatted.alias("_fmt"))
     return classify_access_lines(
         staged,
-        "_fmt",
+        "_fields",
         site_prefix,
         line_col="_line",
         time_override_col="_no_time",
