@@ -135,14 +135,27 @@ def per_batch_writer(compute: Callable[[DataFrame], DataFrame], out_path: str, f
 
 
 def start_foreach_batch(stream: DataFrame, writer, checkpoint: str, trigger: Mapping | None = None,
-                        output_mode: str = "append", name: str | None = None) -> StreamingQuery:
-    """Start a query that hands each micro-batch to ``writer``; ``trigger`` as for ``DataStreamWriter.trigger``."""
+                        output_mode: str = "append", name: str | None = None,
+                        state_partitions: int | None = None) -> StreamingQuery:
+    """Start a query that hands each micro-batch to ``writer``; ``trigger`` as for ``DataStreamWriter.trigger``.
+
+    ``state_partitions`` sets how many partitions a stateful query's state is spread over.  It only
+    takes effect when the query first starts: afterwards the number is read from the checkpoint.
+    """
     w = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(writer)
     if name:
         w = w.queryName(name)
     if trigger:
         w = w.trigger(**dict(trigger))
-    return w.start()
+    if state_partitions is None:
+        return w.start()
+    conf = stream.sparkSession.conf
+    previous = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(int(state_partitions)))
+    try:
+        return w.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def stream_batch_word_count(lines: DataFrame, out_path: str, checkpoint: str, seconds: int = 5,
@@ -170,11 +183,15 @@ def stream_stamped_word_count(lines: DataFrame, out_path: str, checkpoint: str,
 
 
 def stream_running_count(records: DataFrame, out_path: str, checkpoint: str, above: int = 6,
-                         trigger: Mapping | None = None) -> StreamingQuery:
-    """All-time word counts above ``above``, each trigger's full result written under its batch id."""
+                         trigger: Mapping | None = None, state_partitions: int | None = None) -> StreamingQuery:
+    """All-time word counts above ``above``, each trigger's full result written under its batch id.
+
+    Size ``state_partitions`` to the expected vocabulary before the first start; for very large
+    vocabularies also choose the RocksDB state store provider in the session.
+    """
     return start_foreach_batch(
         running_counts(records, above), per_batch_writer(lambda b: b, out_path), checkpoint,
-        trigger or {"processingTime": "2 seconds"}, output_mode="complete",
+        trigger or {"processingTime": "2 seconds"}, output_mode="complete", state_partitions=state_partitions,
     )
 
 
