@@ -138,13 +138,14 @@ def staff_top_per_dept(spark: SparkSession, folder: str, n: int = 5) -> DataFram
 
 
 def staff_top3_union(spark: SparkSession, folder: str, depts: tuple[int, ...] = (1, 2, 3), k: int = 3) -> DataFrame:
-    """The ``k`` best-paid staff of each listed department, stacked by position."""
-    s = _staff(spark, folder)
-    parts = [
-        ordering.limit_rows(s.where(F.col("deptno") == d), k, _pay_order()).select("empno", "name", "age", "deptno", "salary")
-        for d in depts
-    ]
-    return relational.union_all(parts)
+    """The ``k`` best-paid staff of each listed department, stacked into one result.
+
+    One scan serves all departments: the department filter reaches the Parquet reader and a partial
+    top-k per department runs before the shuffle, instead of one scan and one sort per department.
+    """
+    s = _staff(spark, folder).where(F.col("deptno").isin(*depts))
+    ranked = ranking.top_n_per_group(s, ["deptno"], _pay_order(), k, "_r")
+    return ranked.select("empno", "name", "age", "deptno", "salary")
 
 
 def label_codes(spark: SparkSession, folder: str) -> DataFrame:
