@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logmill.functions.text import MINUS_INT_PATTERN, SIGNED_INT_PATTERN, parse_long, split_keep, token
+from logmill.operators.planning import materialize_row
 from logmill.operators.ranking import top_n_per_group
 
 # Lines per segment of one key in the running sum: large enough that per-segment totals are few,
@@ -27,12 +28,12 @@ def parse_key_values(lines: DataFrame, col: str = "value", keep: tuple[str, ...]
     """
     toks = split_keep(F.col(col), " ")
     staged = lines.select(*keep, toks.alias("_t"))
-    parsed = staged.select(
+    parsed = materialize_row(staged.select(
         *keep,
         F.size("_t").alias("_n"),
         token(F.col("_t"), 0).alias("key"),
         parse_long(token(F.col("_t"), 1), SIGNED_INT_PATTERN).alias("value"),
-    )
+    ))
     return parsed.where((F.col("_n") >= 2) & F.col("value").isNotNull()).drop("_n")
 
 
@@ -90,7 +91,8 @@ def sum_valid_integers(lines: DataFrame, col: str = "value") -> DataFrame:
     ``groupBy`` before the single final row is assembled.
     """
     toks = split_keep(F.col(col), " ")
-    fields = lines.select(toks.alias("_t")).where(F.size("_t") >= 2).select(token(F.col("_t"), 1).alias("field"))
+    staged = materialize_row(lines.select(F.size(toks).alias("_n"), token(toks, 1).alias("field")))
+    fields = staged.where(F.col("_n") >= 2).select("field")
     valid = F.col("field").rlike(MINUS_INT_PATTERN)
     # Valid fields are only summed (partial aggregation, nothing per field is shuffled); invalid fields
     # are made distinct by a distributed groupBy before the single result row collects them.

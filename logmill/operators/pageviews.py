@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logmill.functions.text import jvm_trim, split_drop_trailing, token
+from logmill.operators.planning import materialize_row
 
 PAGE_VIEW_FIELDS = 7
 # Relative standard deviation of the HyperLogLog++ sketch: 2% keeps nearly every minute within 5%.
@@ -27,12 +28,13 @@ def clean_page_views(lines: DataFrame, col: str = "value") -> DataFrame:
     ``minute`` is the first 16 characters of the unstripped time; URL and guid are stripped.
     """
     staged = lines.select(split_drop_trailing(F.col(col), "\t").alias("_f"))
-    fields = staged.select(
+    # The fence keeps the validity filter from re-deriving the split once per referenced field.
+    fields = materialize_row(staged.select(
         F.size("_f").alias("_n"),
         token(F.col("_f"), 0).alias("_time"),
         token(F.col("_f"), 1).alias("_url"),
         token(F.col("_f"), 2).alias("_guid"),
-    )
+    ))
     valid = (
         (F.col("_n") == PAGE_VIEW_FIELDS)
         & (F.length(jvm_trim(F.col("_time"))) > 16)
