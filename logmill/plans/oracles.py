@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the named queries return.
+"""Expected-result SQL (DuckDB dialect) stating what the named queries return.
 
 Each ``sql/<query>.sql`` file computes a query's result directly from the input tables, registered as
 views under their table names.  Tests run both and compare the rows.
