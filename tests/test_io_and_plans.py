@@ -70,3 +70,17 @@ def test_delimited_text_keeps_empty_strings(spark):
     spark.createDataFrame([("1|Ann|30|1.5|2",), ("2||x||",)], "value string").write.text(path)
     got = file_sources.scan_delimited(spark, path, "|", "empno long, name string, age int, salary double, deptno int").collect()
     assert sorted(tuple(r) for r in got) == [(1, "Ann", 30, 1.5, 2), (2, "", None, None, None)]
+
+
+def test_staff_filters_reach_the_scan(spark, data_dir):
+    from logmill.plans import staff_queries
+
+    plan = staff_queries.filter_rows(spark, str(data_dir / "sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(salary), IsNotNull(deptno), GreaterThan(salary,4000.0), EqualTo(deptno,2)]" in plan
+
+
+def test_top_values_limit_before_shuffle(spark, data_dir):
+    from logmill.plans import text_queries
+
+    plan = text_queries.top_values_per_key(spark, str(data_dir / "sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan
