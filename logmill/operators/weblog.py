@@ -76,6 +76,26 @@ def _content(path_segments: Column, exact: bool):
     return ctype, cid_out, bad_id
 
 
+def extract_content(df: DataFrame, url_col: str = "url", site_prefix: str = SITE_PREFIX, exact: bool = False) -> DataFrame:
+    """Add ``content_type``, ``content_id`` and ``content_ok`` from the URL path after ``site_prefix``.
+
+    The path is split on ``/`` with trailing empty segments dropped.  Two or more segments (exactly two
+    with ``exact=True``) name content: segment 0 is the type and segment 1 the id, which must be a whole
+    signed integer (``content_ok`` is false otherwise).  Other paths give ``""`` and 0.  URLs outside the
+    site give NULL type and id and ``content_ok`` false.
+    """
+    path = F.substring(F.col(url_col), len(site_prefix) + 1, 1 << 30)
+    staged = df.withColumn("_segs", F.when(F.col(url_col).startswith(F.lit(site_prefix)), split_drop_trailing(path, "/")))
+    ctype, cid, bad_id = _content(F.col("_segs"), exact)
+    on_site = F.col("_segs").isNotNull()
+    return staged.select(
+        *df.columns,
+        F.when(on_site, ctype).alias("content_type"),
+        F.when(on_site, cid).alias("content_id"),
+        (on_site & ~bad_id).alias("content_ok"),
+    )
+
+
 def classify_access_lines(
     lines: DataFrame,
     value_col: str = "value",

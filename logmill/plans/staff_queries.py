@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logmill.functions import sqlfuncs
 from logmill.operators import ordering, ranking, relational
 from logmill.plans.tables import table
+from logmill.sources.files import sql_query
 
 STAFF_COLUMNS = ["empno", "name", "age", "salary", "deptno"]
 
@@ -94,9 +95,10 @@ def group_sum_avg(spark: SparkSession, folder: str) -> DataFrame:
 
 def group_having(spark: SparkSession, folder: str, bound: float = 2000) -> DataFrame:
     """Departments whose mean salary exceeds ``bound``, written as the SQL clients write it."""
-    _staff(spark, folder).createOrReplaceTempView("staff")
-    return spark.sql(
+    return sql_query(
+        spark,
         "SELECT deptno, avg(salary) AS avg_sal FROM staff GROUP BY deptno HAVING avg(salary) > :bound",
+        views={"staff": _staff(spark, folder)},
         args={"bound": float(bound)},
     )
 

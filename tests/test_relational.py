@@ -88,3 +88,18 @@ def test_metrics_join_fills_missing_side(spark):
     uv = spark.createDataFrame([("m1", 2)], "minute string, uv long")
     got = {r.minute: (r.pv, r.uv) for r in relational.join_metrics(pv, uv, "minute").collect()}
     assert got == {"m1": (3, 2), "m2": (1, -1)}
+
+
+def test_union_all_keeps_duplicates_by_position(spark):
+    a = spark.createDataFrame([(1, "x")], "k int, v string")
+    b = spark.createDataFrame([("y", 2)], "v string, k int").select("k", "v")
+    c = spark.createDataFrame([(1, "x")], "n int, w string")
+    got = sorted(tuple(r) for r in relational.union_all([a, b, c]).collect())
+    assert got == [(1, "x"), (1, "x"), (2, "y")]
+
+
+def test_group_having_binds_parameter(spark, data_dir):
+    from logmill.plans import staff_queries
+
+    strict = staff_queries.group_having(spark, str(data_dir / "sf0.01"), bound=1e12).count()
+    assert strict == 0

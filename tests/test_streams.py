@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+from pyspark.sql import functions as F
+
+from logmill.operators import text as text_ops
 from logmill.streaming import streams
 
 UTC = dt.timezone.utc
@@ -55,3 +58,17 @@ def test_json_relay_values(spark):
     df = spark.createDataFrame(rows, streams.RECORD_SCHEMA)
     got = sorted(r.value for r in streams.json_relay_values(df, now_ms=0).collect())
     assert got == sorted(["0\t2018-08-08\tann", "0\t20180809\tnull", '0\tnull\tbo "b"'])
+
+
+def test_text_line_stream_counts_each_file(spark):
+    src, out, ck = (tempfile.mkdtemp(prefix="logmill-t-") for _ in range(3))
+    for i, text_lines in enumerate([["a a b"], ["b c"]]):
+        spark.createDataFrame([(t,) for t in text_lines], "value string").coalesce(1).write.text(f"{src}/f{i}")
+    lines = streams.stream_lines(spark, "text", src, {"maxFilesPerTrigger": "1", "recursiveFileLookup": "true"})
+    writer = streams.per_batch_writer(lambda b: text_ops.word_count(b, sort=False), out)
+    q = streams.start_foreach_batch(lines, writer, ck, trigger={"availableNow": True})
+    q.awaitTermination()
+    per_batch = spark.read.parquet(out).groupBy("batch_id").count().count()
+    assert per_batch == 2
+    totals = {r.word: r.n for r in spark.read.parquet(out).groupBy("word").agg(F.sum("count").alias("n")).collect()}
+    assert totals == {"a": 2, "b": 2, "c": 1}

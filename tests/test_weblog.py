@@ -126,3 +126,21 @@ def test_city_join_is_not_nested_loop(spark, data_dir):
     assert "NestedLoopJoin" not in plan
     assert "BroadcastHashJoin" in plan
     assert "Python" not in plan
+
+
+def test_extract_content_alone(spark):
+    urls = ["http://www.example.com/video/4500/", "http://www.example.com/video/4500/0", "http://www.example.com/about",
+            "http://www.example.com/video/x", "http://other.example.org/video/1"]
+    df = spark.createDataFrame([(u,) for u in urls], "url string")
+    loose = [(r.content_type, r.content_id, r.content_ok) for r in weblog.extract_content(df).collect()]
+    assert loose == [("video", 4500, True), ("video", 4500, True), ("", 0, True), ("video", None, False), (None, None, False)]
+    strict = [(r.content_type, r.content_id) for r in weblog.extract_content(df, exact=True).collect()]
+    assert strict[1] == ("", 0)
+
+
+def test_normalize_log_time_column(spark):
+    from logmill.functions.timefmt import normalize_log_time
+
+    df = spark.createDataFrame([("[10/Nov/2016:00:01:02 +0800]",), ("[10/Nov/2016:00:01:02 -0130]",)], "t string")
+    got = [r[0] for r in df.select(normalize_log_time(F.col("t"))).collect()]
+    assert got == ["2016-11-09 16:01:02", "2016-11-10 01:31:02"]
