@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters from U+0000 to U+0020, the set a classic JVM String.trim() strips from both ends.
-_CONTROL_OR_SPACE = r"[\x00-\x20]"
+CONTROL_OR_SPACE = "".join(chr(i) for i in range(0x21))
 
 # A whole, optionally signed decimal integer (ASCII digits only).
 SIGNED_INT_PATTERN = r"^[+-]?[0-9]+\z"
@@ -36,7 +36,10 @@ def split_drop_trailing(c, sep: str) -> Column:
     """
     c = _col(c)
     sep_re = re.escape(sep)
-    stripped = F.regexp_replace(c, f"(?:{sep_re})+\\z", "")
+    if len(sep) == 1:
+        stripped = F.rtrim(c, F.lit(sep))
+    else:
+        stripped = F.regexp_replace(c, f"(?:{sep_re})+\\z", "")
     return (
         F.when(c.isNull(), F.lit(None).cast("array<string>"))
         .when((c != F.lit("")) & (stripped == F.lit("")), F.array().cast("array<string>"))
@@ -46,7 +49,7 @@ def split_drop_trailing(c, sep: str) -> Column:
 
 def jvm_trim(c) -> Column:
     """Strip characters up to U+0020 at both ends (spaces, tabs and control characters)."""
-    return F.regexp_replace(_col(c), f"^{_CONTROL_OR_SPACE}+|{_CONTROL_OR_SPACE}+\\z", "")
+    return F.trim(_col(c), F.lit(CONTROL_OR_SPACE))
 
 
 def is_blank(c) -> Column:
