@@ -34,15 +34,22 @@ def write_parquet_partitioned(
     codec: str = "gzip",
     dynamic: bool = False,
     fmt: str = "parquet",
+    rebalance: bool = True,
 ) -> None:
     """Overwrite a directory-partitioned dataset.
 
     With ``dynamic=False`` every partition is replaced; with ``dynamic=True`` only the partitions present
-    in ``df`` are, and others are left as they are, so rewriting the same batch is idempotent.  No shuffle
-    precedes the write: each task writes the partitions its rows fall in, which keeps a hot partition
-    spread over every task instead of landing on one.
+    in ``df`` are, and others are left as they are, so rewriting the same batch is idempotent.
+
+    With ``rebalance=True`` rows are first rebalanced on the partition columns: adaptive execution
+    coalesces the result into files near its advisory size and splits an oversized partition (a hot
+    day) over several tasks, so the dataset gets a few large files per partition instead of one small
+    file per task and partition.  ``rebalance=False`` skips that shuffle, for inputs already laid out by
+    the partition columns.
     """
     by = [by] if isinstance(by, str) else list(by)
+    if rebalance:
+        df = df.hint("rebalance", *by)
     writer = (
         df.write.mode("overwrite")
         .option("compression", codec)
