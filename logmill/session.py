@@ -24,9 +24,19 @@ DEFAULT_CONF = {
 }
 
 
-def make_session(master: str | None = None, app_name: str = "logmill", conf: dict | None = None) -> SparkSession:
-    """Build (or reuse) a session with adaptive execution on and the UI off."""
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def make_session(master: str | None = None, app_name: str = "logmill", conf: dict | None = None,
+                 rocksdb_state: bool = False) -> SparkSession:
+    """Build (or reuse) a session with adaptive execution on and the UI off.
+
+    ``rocksdb_state=True`` keeps streaming state in RocksDB on local disk instead of the JVM heap, for
+    stateful queries whose state (for example an all-time vocabulary) outgrows executor memory.
+    """
     builder = SparkSession.builder.appName(app_name)
+    if rocksdb_state:
+        builder = builder.config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     if master:
         builder = builder.master(master)
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
