@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logmill.functions.text import SIGNED_INT_PATTERN, parse_long, split_drop_trailing, split_keep, token
-from logmill.functions.timefmt import log_clock_parts, log_clock_parts_to_text
+from logmill.functions.timefmt import log_clock_parts, log_clock_parts_to_wall, ntz_text
 from logmill.operators.iprange import enrich_city
 from logmill.operators.planning import materialize_row
 
@@ -46,18 +46,18 @@ def format_access_log(lines: DataFrame, value_col: str = "value", zone: str = "U
     """
     toks = split_keep(F.col(value_col), " ")
     df = lines.select(F.col(value_col).alias("_line"), toks.alias("_t"))
-    clock = F.concat_ws(" ", token(F.col("_t"), 3), token(F.col("_t"), 4))
-    staged = df.select(
+    # Each stage computes a value once; later stages refer to it by name.
+    texts = df.select(
         "_line",
         (F.size("_t") < RAW_MIN_TOKENS).alias("_short"),
-        log_clock_parts(clock).alias("_clock"),
+        F.concat_ws(" ", token(F.col("_t"), 3), token(F.col("_t"), 4)).alias("_clock_text"),
         F.replace(token(F.col("_t"), 11), F.lit('"'), F.lit("")).alias("url"),
         token(F.col("_t"), 9).alias("traffic"),
         token(F.col("_t"), 0).alias("ip"),
     )
-    out = staged.select(
-        "_line", "_short", log_clock_parts_to_text(F.col("_clock"), zone).alias("time"), "url", "traffic", "ip"
-    )
+    staged = texts.select("_line", "_short", log_clock_parts(F.col("_clock_text")).alias("_clock"), "url", "traffic", "ip")
+    walls = staged.select("_line", "_short", log_clock_parts_to_wall(F.col("_clock"), zone).alias("_wall"), "url", "traffic", "ip")
+    out = walls.select("_line", "_short", ntz_text(F.col("_wall")).alias("time"), "url", "traffic", "ip")
     if keep_short:
         return out
     return out.where(~F.col("_short")).select("time", "url", "traffic", "ip")
