@@ -89,9 +89,17 @@ def group_count(df: DataFrame, keys: Sequence[str], out: str = "count") -> DataF
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(out))
 
 
-def group_sum_avg(df: DataFrame, keys: Sequence[str], col: str, sum_name: str, avg_name: str) -> DataFrame:
-    """Sum and mean of the non-NULL values of ``col`` per key (NULL when a group has none)."""
-    return df.groupBy(*keys).agg(F.sum(col).alias(sum_name), F.avg(col).alias(avg_name))
+def group_sum_avg(df: DataFrame, keys: Sequence[str], col: str, sum_name: str, avg_name: str,
+                  exact_sum_type: str | None = "decimal(38,10)") -> DataFrame:
+    """Sum and mean of the non-NULL values of ``col`` per key (NULL when a group has none).
+
+    A sum of doubles depends on the order rows arrive in, so it can change with partitioning; with
+    ``exact_sum_type`` the values are summed as that decimal type and the exact total is converted
+    back, which gives the same result however the rows are split.
+    """
+    c = F.col(col)
+    total = F.sum(c.cast(exact_sum_type)).cast(df.schema[col].dataType) if exact_sum_type else F.sum(c)
+    return df.groupBy(*keys).agg(total.alias(sum_name), F.avg(c).alias(avg_name))
 
 
 def group_having(df: DataFrame, keys: Sequence[str], col: str, bound: float, out: str = "avg") -> DataFrame:
