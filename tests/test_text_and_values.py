@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from logmill.operators import keyvalues, nested, pageviews, text
 
