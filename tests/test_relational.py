@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from logmill.functions import sqlfuncs
 from logmill.operators import ordering, ranking, relational
 
+# Made-up staff rows (name, age, salary, department).
 STAFF = [
     ("a", 18, 9999.99, 1), ("b", 23, 5555.55, 1), ("e", 24, 5555.55, 1), ("h", 25, 6666.66, 1),
     ("c", 33, 4444.44, 2), ("f", 19, 5555.55, 2), ("g", 100, 4888.88, 2),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from logmill.operators import iprange, weblog
 
+# Made-up formatted log line and range for these tests.
 BASE = "2017-05-11 14:09:14\thttp://www.example.com/video/4500\t304\t10.1.0.7"
 RANGES = [(167837696, 167903231, "north")]  # 10.1.0.0/16
 
@@ -65,6 +66,7 @@ def test_accepted_plus_rejected_is_input(spark, data_dir):
     assert accepted.count() + weblog.rejected_lines(c).count() == lines.count()
 
 
+# Made-up raw server log line.
 RAW = ('10.1.0.7 - - [10/Nov/2016:00:01:02 +0800] "GET /api HTTP/1.1" 200 813 "www.example.com" '
        '"http://www.example.com/video/45"')
 
