@@ -44,6 +44,13 @@ def word_count_clean(lines: DataFrame, col: str = "value", sort: bool = True) ->
     return count_words(clean_words(words(lines, col)), sort=sort)
 
 
+def word_count_strict(lines: DataFrame, col: str = "value", punctuation: str = PUNCTUATION, sort: bool = True) -> DataFrame:
+    """Word count without blank tokens and without any token that contains a punctuation character."""
+    toks = words(lines, col)
+    has_punct = F.length(F.translate(F.col("word"), punctuation, "")) < F.length(F.col("word"))
+    return count_words(toks.where(~is_blank(F.col("word")) & ~has_punct), sort=sort)
+
+
 def salt_of(*cols: Column, salts: int) -> Column:
     """A deterministic salt in ``0..salts-1`` from a hash of the given columns."""
     return F.pmod(F.xxhash64(*cols), F.lit(salts))

@@ -13,6 +13,11 @@ def word_count_clean(spark: SparkSession, folder: str) -> DataFrame:
     return text.word_count_clean(table(spark, folder, "word_lines"))
 
 
+def word_count_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts of the tokens that are not blank and contain no punctuation."""
+    return text.word_count_strict(table(spark, folder, "word_lines"))
+
+
 def salted_word_count(spark: SparkSession, folder: str, salts: int = 10) -> DataFrame:
     """Word counts computed in two salted stages; equal to the plain word count."""
     return text.salted_word_count(table(spark, folder, "word_lines"), salts=salts)
@@ -56,3 +61,8 @@ def word_count_job(spark: SparkSession, src: str, out_path: str) -> DataFrame:
     counts = text.word_count(file_sources.scan_text(spark, src))
     file_sinks.write_text(counts, out_path, file_sinks.tuple_line(["word", "count"]))
     return counts
+
+
+def top_values_list(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """``key, values``: the ``k`` largest integer values of each key as one ascending list."""
+    return keyvalues.top_values_list(_pairs(spark, folder), k)

@@ -53,6 +53,11 @@ def access_reject_report(spark: SparkSession, folder: str) -> DataFrame:
     return weblog.access_reject_summary(classified)
 
 
+def access_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """``line, reason`` of every formatted line the cleaning rejects, repeats kept."""
+    return weblog.rejected_lines(weblog.classify_access_lines(table(spark, folder, "access_lines")))
+
+
 def extract_content_exact(spark: SparkSession, folder: str) -> DataFrame:
     """``url, content_type, content_id`` of accepted lines when only two-segment paths name content."""
     classified = weblog.classify_access_lines(table(spark, folder, "access_lines"), exact=True)
