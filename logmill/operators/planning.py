@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows a side may hold and still be shipped whole to every executor.  A few hundred thousand narrow rows
-# are a few megabytes; anything larger is joined by shuffle and left to adaptive execution.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Rows a side may hold and still be shipped whole to every executor.  The range-block rows are about 40
+# bytes, so the bound keeps a broadcast near 40 MB; anything larger is joined by shuffle and left to
+# adaptive execution (which splits skewed join keys).
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
