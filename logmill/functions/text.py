@@ -69,3 +69,18 @@ def parse_long(c, pattern: str = SIGNED_INT_PATTERN) -> Column:
 def token(arr: Column, index: int) -> Column:
     """Element ``index`` (zero-based) of an array, NULL when the array is shorter."""
     return F.get(arr, index)
+
+
+def double_text(c) -> Column:
+    """A double as the shortest plain decimal text that reads back as the same value (``1000.0``).
+
+    Spark writes magnitudes of 10^7 and above, or below 10^-3, in scientific form (``1.0E7``); those
+    are rewritten through an exact decimal with trailing zeros removed, keeping one digit after the
+    point.  Values beyond the decimal range keep the scientific form.
+    """
+    c = _col(c)
+    s = c.cast("string")
+    exact = s.try_cast("decimal(38,18)").cast("string")
+    trimmed = F.regexp_replace(exact, r"0+\z", "")
+    plain = F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
+    return F.when(s.contains("E") & exact.isNotNull(), plain).otherwise(s)

@@ -4,12 +4,13 @@ A plain ``between`` join has no equality key, so Spark would plan a nested-loop
 range is expanded to the /16 blocks it touches, and the join uses the block number as an equality key
 plus the ``between`` test as a residual condition.  For non-overlapping ranges the expanded table has at
 most (ranges + 65,536) rows whatever the log volume, so it is broadcast after a size check and the log
-side is never shuffled.
+side is never shuffled.  The range table is first cut into disjoint segments, so even overlapping
+ranges give every address at most one match.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logmill.functions.ip import ipv4_to_long
@@ -34,6 +35,36 @@ def range_blocks(ranges: DataFrame, start: str = "ip_start", end: str = "ip_end"
     )
 
 
+def disjoint_segments(ranges: DataFrame) -> DataFrame:
+    """The ranges cut into disjoint segments within /16 blocks: ``_block, _seg_lo, _seg_hi, _city``.
+
+    Every address of a segment is covered by the same set of ranges; the segment takes the city of the
+    covering range with the greatest start (then the greatest city name), so overlapping ranges still
+    give each address exactly one city.  For non-overlapping ranges each segment is simply the part
+    of one range inside one block.  All work is on the range table, partitioned by block.
+    """
+    blocks = range_blocks(ranges)
+    block_lo = F.shiftleft(F.col("_block"), BLOCK_BITS)
+    block_hi = block_lo + F.lit((1 << BLOCK_BITS) - 1)
+    points = blocks.select(
+        "_block",
+        F.explode(F.array(F.greatest(F.col("_lo"), block_lo), F.least(F.col("_hi"), block_hi) + 1)).alias("_p"),
+    ).distinct()
+    nxt = F.lead("_p").over(Window.partitionBy("_block").orderBy("_p"))
+    segs = points.select("_block", F.col("_p").alias("_seg_lo"), (nxt - 1).alias("_seg_hi")).where(
+        F.col("_seg_hi").isNotNull()
+    )
+    cover = blocks.select(
+        F.col("_block").alias("_cb"), F.col("_lo").alias("_clo"), F.col("_hi").alias("_chi"),
+        F.struct(F.col("ip_start"), F.col("city")).alias("_rank"),
+    )
+    covered = segs.join(
+        cover,
+        (F.col("_block") == F.col("_cb")) & (F.col("_clo") <= F.col("_seg_lo")) & (F.col("_chi") >= F.col("_seg_lo")),
+    )
+    return covered.groupBy("_block", "_seg_lo", "_seg_hi").agg(F.max("_rank").getField("city").alias("_city"))
+
+
 def enrich_city(
     df: DataFrame,
     ip_ranges: DataFrame,
@@ -43,23 +74,22 @@ def enrich_city(
 ) -> DataFrame:
     """Add ``city_col``: the city of the range holding ``ip_col``, else ``default``.
 
-    Invalid addresses and addresses in no range get ``default``.  Ranges must not overlap (see
-    :func:`ip_range_problems`); an overlap would repeat the log rows it covers.
+    Invalid addresses and addresses in no range get ``default``.  Where ranges overlap (see
+    :func:`ip_range_problems`), the covering range with the greatest start wins, so every input row
+    gives exactly one output row.
     """
-    right = (
-        range_blocks(ip_ranges)
-        .select(
+    right = broadcast_if_small(
+        disjoint_segments(ip_ranges).select(
             F.col("_block").alias("_r_block"),
-            F.col("ip_start").alias("_r_start"),
-            F.col("ip_end").alias("_r_end"),
-            F.col("city").alias("_r_city"),
+            F.col("_seg_lo").alias("_r_lo"),
+            F.col("_seg_hi").alias("_r_hi"),
+            F.col("_city").alias("_r_city"),
         )
     )
-    right = broadcast_if_small(right)
     left = df.withColumn("_ipnum", ipv4_to_long(F.col(ip_col))).withColumn(
         "_block", F.shiftright("_ipnum", BLOCK_BITS)
     )
-    cond = (F.col("_block") == F.col("_r_block")) & F.col("_ipnum").between(F.col("_r_start"), F.col("_r_end"))
+    cond = (F.col("_block") == F.col("_r_block")) & F.col("_ipnum").between(F.col("_r_lo"), F.col("_r_hi"))
     out_cols = [c for c in df.columns if c != city_col]
     joined = left.join(right, cond, "left")
     return joined.select(*[F.col(c) for c in out_cols], F.coalesce(F.col("_r_city"), F.lit(default)).alias(city_col))
@@ -88,8 +118,6 @@ def ip_range_problems(ranges: DataFrame) -> DataFrame:
     )
 
     # Identical rows are told apart by a copy number, so each row has a total order key.
-    from pyspark.sql import Window
-
     keyed = base.where(F.col("ip_start").isNotNull() & F.col("ip_end").isNotNull()).withColumn(
         "_copy",
         F.row_number().over(

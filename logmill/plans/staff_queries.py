@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmill.functions import sqlfuncs
+from logmill.functions.text import double_text
 from logmill.operators import ordering, ranking, relational
 from logmill.plans.tables import table
 from logmill.sources.files import sql_query
@@ -111,7 +112,7 @@ def distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
 def collect_joined(spark: SparkSession, folder: str) -> DataFrame:
     """Each department's distinct salaries, ascending, as one comma-separated string."""
     lists = _staff(spark, folder).groupBy("deptno").agg(F.sort_array(F.collect_set("salary")).alias("_s"))
-    text = F.concat_ws(",", F.transform(F.col("_s"), lambda x: x.cast("string")))
+    text = F.concat_ws(",", F.transform(F.col("_s"), double_text))
     return lists.select("deptno", text.alias("salaries"))
 
 

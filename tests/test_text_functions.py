@@ -55,3 +55,12 @@ def test_parse_long_rejects_padding_and_overflow(spark):
     vals = ["12", "+12", "-7", " 12", "12 ", "1.0", "9223372036854775807", "9223372036854775808", "", "0x1", "٣"]
     got = [r[0] for r in spark.createDataFrame([(v,) for v in vals], "v string").select(parse_long(F.col("v"))).collect()]
     assert got == [12, 12, -7, None, None, None, 9223372036854775807, None, None, None, None]
+
+
+def test_double_text_is_plain_decimal(spark):
+    from logmill.functions.text import double_text
+
+    vals = [1000.0, 5555.55, 1e7, 123456789.25, 0.0001, -2.5e-5, 0.5, 1e300]
+    got = [r[0] for r in spark.createDataFrame([(v,) for v in vals], "x double").select(double_text(F.col("x"))).collect()]
+    assert got[:7] == ["1000.0", "5555.55", "10000000.0", "123456789.25", "0.0001", "-0.000025", "0.5"]
+    assert float(got[7]) == 1e300

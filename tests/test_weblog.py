@@ -158,3 +158,16 @@ def test_clock_text_inside_a_daylight_saving_gap_of_the_session_zone(spark):
         assert weblog.format_access_log(lines).collect()[0].time == "2016-03-13 02:30:00"
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_overlapping_ranges_give_one_city_per_address(spark):
+    # Made-up ranges: an outer /16 with a nested range, plus a range crossing a block boundary.
+    rows = [(167837696, 167903231, "outer"), (167837796, 167837805, "inner"), (167903200, 167969000, "cross")]
+    ranges = spark.createDataFrame(rows, "ip_start long, ip_end long, city string")
+    ips = ["10.1.0.99", "10.1.0.100", "10.1.0.109", "10.1.0.110", "10.1.255.255", "10.2.0.5", "10.3.1.0", "x"]
+    df = spark.createDataFrame([(i,) for i in ips], "ip string")
+    got = [(r.ip, r.city) for r in iprange.enrich_city(df, ranges).collect()]
+    assert sorted(got) == sorted([
+        ("10.1.0.99", "outer"), ("10.1.0.100", "inner"), ("10.1.0.109", "inner"), ("10.1.0.110", "outer"),
+        ("10.1.255.255", "cross"), ("10.2.0.5", "cross"), ("10.3.1.0", "unknown"), ("x", "unknown"),
+    ])
