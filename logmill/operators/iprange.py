@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logmill.functions.ip import ipv4_to_long
-from logmill.operators.planning import broadcast_if_small
+from logmill.operators.planning import DEFAULT_BROADCAST_ROWS
+from logmill.session import checkpoint_root
 
 MAX_IPV4 = 4294967295
 BLOCK_BITS = 16
@@ -49,10 +50,11 @@ def disjoint_segments(ranges: DataFrame) -> DataFrame:
     points = blocks.select(
         "_block",
         F.explode(F.array(F.greatest(F.col("_lo"), block_lo), F.least(F.col("_hi"), block_hi) + 1)).alias("_p"),
-    ).distinct()
+    )
+    # Repeated points give empty segments, which the filter drops; everything stays keyed by block.
     nxt = F.lead("_p").over(Window.partitionBy("_block").orderBy("_p"))
     segs = points.select("_block", F.col("_p").alias("_seg_lo"), (nxt - 1).alias("_seg_hi")).where(
-        F.col("_seg_hi").isNotNull()
+        F.col("_seg_hi") >= F.col("_seg_lo")
     )
     cover = blocks.select(
         F.col("_block").alias("_cb"), F.col("_lo").alias("_clo"), F.col("_hi").alias("_chi"),
@@ -65,6 +67,36 @@ def disjoint_segments(ranges: DataFrame) -> DataFrame:
     return covered.groupBy("_block", "_seg_lo", "_seg_hi").agg(F.max("_rank").getField("city").alias("_city"))
 
 
+def lookup_table(ip_ranges: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """The join side of :func:`enrich_city`: ``_r_block, _r_lo, _r_hi, _r_city``, broadcast when small.
+
+    One job over the range table counts its block rows and tests, block by block, whether any range
+    starts before an earlier one ends.  Without overlaps the block rows are the lookup table as they
+    are; with overlaps the table is cut into disjoint segments (:func:`disjoint_segments`) and saved to
+    the checkpoint folder first.  Either way the table is broadcast only under ``max_broadcast_rows``.
+    """
+    blocks = range_blocks(ip_ranges)
+    earlier = Window.partitionBy("_block").orderBy("_lo", "_hi").rowsBetween(Window.unboundedPreceding, -1)
+    stats = blocks.select((F.max("_hi").over(earlier) >= F.col("_lo")).alias("_overlap")).agg(
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.max("_overlap"), F.lit(False)).alias("overlap")
+    ).first()
+    if stats["overlap"]:
+        spark = ip_ranges.sparkSession
+        checkpoint_root(spark)
+        table = disjoint_segments(ip_ranges).select(
+            F.col("_block").alias("_r_block"), F.col("_seg_lo").alias("_r_lo"),
+            F.col("_seg_hi").alias("_r_hi"), F.col("_city").alias("_r_city"),
+        ).checkpoint(eager=True)
+        n = table.count()
+    else:
+        table = blocks.select(
+            F.col("_block").alias("_r_block"), F.col("ip_start").alias("_r_lo"),
+            F.col("ip_end").alias("_r_hi"), F.col("city").alias("_r_city"),
+        )
+        n = stats["n"]
+    return F.broadcast(table) if n <= max_broadcast_rows else table
+
+
 def enrich_city(
     df: DataFrame,
     ip_ranges: DataFrame,
@@ -78,14 +110,7 @@ def enrich_city(
     :func:`ip_range_problems`), the covering range with the greatest start wins, so every input row
     gives exactly one output row.
     """
-    right = broadcast_if_small(
-        disjoint_segments(ip_ranges).select(
-            F.col("_block").alias("_r_block"),
-            F.col("_seg_lo").alias("_r_lo"),
-            F.col("_seg_hi").alias("_r_hi"),
-            F.col("_city").alias("_r_city"),
-        )
-    )
+    right = lookup_table(ip_ranges)
     left = df.withColumn("_ipnum", ipv4_to_long(F.col(ip_col))).withColumn(
         "_block", F.shiftright("_ipnum", BLOCK_BITS)
     )
