@@ -11,19 +11,13 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, save: bool = False) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after counting it; larger sides keep the shuffle join.
 
-    The count is one cheap job over a dimension table.  Beyond the bound the planner chooses a
-    sort-merge join, which adaptive execution may still turn into a broadcast at run time.  With
-    ``save=True`` the side is first saved to the checkpoint folder, so a side that takes several
-    stages to derive is computed once for both the count and the join.
+    Meant for sides whose size Spark cannot estimate, such as a database table: the count is one cheap
+    job (or one database query), and beyond the bound the planner keeps a sort-merge join, which
+    adaptive execution may still turn into a broadcast at run time.
     """
-    if save:
-        from logmill.session import checkpoint_root
-
-        checkpoint_root(df.sparkSession)
-        df = df.checkpoint(eager=True)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
