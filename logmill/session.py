@@ -8,7 +8,6 @@ machine-local folder would be invisible to the other executors.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -65,12 +64,3 @@ def work_path(spark: SparkSession, name: str) -> str:
     root = checkpoint_root(spark)
     sep = "" if root.endswith("/") else "/"
     return f"{root}{sep}{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python code can inspect a local folder."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
