@@ -59,11 +59,20 @@ def write_parquet_partitioned(
     writer.format(fmt).save(path)
 
 
-def write_csv(df: DataFrame, path: str, by: str | Sequence[str] | None = None, mode: str = "error") -> None:
-    """CSV with a header, optionally partitioned by ``by``."""
-    writer = df.write.mode(mode).option("header", True)
+def write_csv(df: DataFrame, path: str, by: str | Sequence[str] | None = None, mode: str = "error",
+              rebalance: bool = True) -> None:
+    """CSV with a header, optionally partitioned by ``by``.
+
+    A partitioned write is rebalanced on the partition columns first (see
+    :func:`write_parquet_partitioned`), so each partition gets a few sized files.
+    """
     if by:
-        writer = writer.partitionBy(*([by] if isinstance(by, str) else by))
+        cols = [by] if isinstance(by, str) else list(by)
+        if rebalance:
+            df = df.hint("rebalance", *cols)
+        writer = df.write.mode(mode).option("header", True).partitionBy(*cols)
+    else:
+        writer = df.write.mode(mode).option("header", True)
     writer.csv(path)
 
 
