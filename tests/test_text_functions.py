@@ -64,3 +64,21 @@ def test_double_text_is_plain_decimal(spark):
     got = [r[0] for r in spark.createDataFrame([(v,) for v in vals], "x double").select(double_text(F.col("x"))).collect()]
     assert got[:7] == ["1000.0", "5555.55", "10000000.0", "123456789.25", "0.0001", "-0.000025", "0.5"]
     assert float(got[7]) == 1e300
+
+
+def test_ipv4_parse_matches_pattern(spark):
+    import re
+
+    from logmill.functions.ip import IPV4_PATTERN, ipv4_to_long
+
+    pat = re.compile(IPV4_PATTERN.replace(r"\z", r"\Z"))
+    ips = ["10.1.0.7", "0.0.0.0", "255.255.255.255", "256.1.1.1", "10.0.0.256", " 10.1.0.7", "10.1.0.7 ", "-",
+           "1.2.3", "1.2.3.4.5", "1..2.3", "+1.2.3.4", "01.002.0003.4", "1.2.3.4\n", "١.2.3.4", "", "12345678901.1.1.1"]
+    got = [r[0] for r in spark.createDataFrame([(i,) for i in ips], "ip string").select(ipv4_to_long(F.col("ip"))).collect()]
+    for ip, value in zip(ips, got):
+        m = pat.match(ip)
+        want = None
+        if m and all(int(g) <= 255 for g in m.groups()):
+            a, b, c, d = (int(g) for g in m.groups())
+            want = a * 16777216 + b * 65536 + c * 256 + d
+        assert value == want, ip
