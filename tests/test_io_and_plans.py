@@ -84,3 +84,19 @@ def test_top_values_limit_before_shuffle(spark, data_dir):
 
     plan = text_queries.top_values_per_key(spark, str(data_dir / "sf0.01"))._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_pv_uv_equals_joined_metrics(spark, data_dir):
+    from logmill.plans import traffic_queries
+
+    folder = str(data_dir / "sf0.01")
+    one_pass = traffic_queries.pv_uv(spark, folder)
+    joined = traffic_queries.page_view_counts(spark, folder)
+    assert one_pass.exceptAll(joined).count() == 0 and joined.exceptAll(one_pass).count() == 0
+
+
+def test_flagship_does_not_depend_on_partitioning(spark, data_dir):
+    lines, ranges = _access(spark, data_dir)
+    base = ranking.city_top_content(weblog.clean_access_log(lines, ranges)[0])
+    shuffled = ranking.city_top_content(weblog.clean_access_log(lines.repartition(7), ranges)[0])
+    assert base.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(base).count() == 0
