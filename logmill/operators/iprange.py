@@ -103,6 +103,7 @@ def enrich_city(
     ip_col: str = "ip",
     city_col: str = "city",
     default: str = "unknown",
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Add ``city_col``: the city of the range holding ``ip_col``, else ``default``.
 
@@ -110,7 +111,7 @@ def enrich_city(
     :func:`ip_range_problems`), the covering range with the greatest start wins, so every input row
     gives exactly one output row.
     """
-    right = lookup_table(ip_ranges)
+    right = lookup_table(ip_ranges, max_broadcast_rows)
     left = df.withColumn("_ipnum", ipv4_to_long(F.col(ip_col))).withColumn(
         "_block", F.shiftright("_ipnum", BLOCK_BITS)
     )

@@ -171,3 +171,27 @@ def test_overlapping_ranges_give_one_city_per_address(spark):
         ("10.1.0.99", "outer"), ("10.1.0.100", "inner"), ("10.1.0.109", "inner"), ("10.1.0.110", "outer"),
         ("10.1.255.255", "cross"), ("10.2.0.5", "cross"), ("10.3.1.0", "unknown"), ("x", "unknown"),
     ])
+
+
+def test_large_range_table_falls_back_to_sort_merge_join(spark, data_dir):
+    folder = data_dir / "sf0.01"
+    lines = spark.read.parquet(str(folder / "access_lines.parquet"))
+    ranges = spark.read.parquet(str(folder / "ip_ranges.parquet"))
+    ips = lines.select(F.get(F.split("value", "\t", -1), 3).alias("ip")).where(F.col("ip").isNotNull())
+    small = iprange.enrich_city(ips, ranges)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    old_aqe = spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None)
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+        large = iprange.enrich_city(ips, ranges, max_broadcast_rows=0)
+        rows = large.collect()
+        plan = large._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+        if old_aqe is None:
+            spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+        else:
+            spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", old_aqe)
+    assert "SortMergeJoin" in plan
+    assert sorted(rows) == sorted(small.collect())
