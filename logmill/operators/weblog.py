@@ -44,8 +44,10 @@ def format_access_log(lines: DataFrame, value_col: str = "value", zone: str = "U
     Lines with fewer than 12 tokens are dropped unless ``keep_short``, which keeps them with a
     ``_short`` flag for callers that report them.
     """
-    toks = split_keep(F.col(value_col), " ")
-    df = lines.select(F.col(value_col).alias("_line"), toks.alias("_t"))
+    # Only the first 12 tokens matter: splitting that prefix gives the same tokens 0-11, and at least
+    # 12 of them exactly when the whole line has 12 or more, without tokenising long agent strings.
+    head = F.substring_index(F.col(value_col), " ", RAW_MIN_TOKENS)
+    df = lines.select(F.col(value_col).alias("_line"), split_keep(head, " ").alias("_t"))
     # Each stage computes a value once; later stages refer to it by name.
     texts = df.select(
         "_line",
