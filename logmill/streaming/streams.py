@@ -183,15 +183,18 @@ def stream_stamped_word_count(lines: DataFrame, out_path: str, checkpoint: str,
 
 
 def stream_running_count(records: DataFrame, out_path: str, checkpoint: str, above: int = 6,
-                         trigger: Mapping | None = None, state_partitions: int | None = None) -> StreamingQuery:
-    """All-time word counts above ``above``, each trigger's full result written under its batch id.
-
-    Size ``state_partitions`` to the expected vocabulary before the first start; for very large
-    vocabularies also choose the RocksDB state store provider in the session.
+                         trigger: Mapping | None = None, state_partitions: int | None = None,
+                         output_mode: str = "complete") -> StreamingQuery:
+    """All-time word counts above ``above``, each trigger's result written under its batch id.
+
+    In ``complete`` mode every trigger writes every qualifying word, changed or not.  For very large
+    vocabularies ``update`` mode writes only the words whose count changed; :func:`read_running_counts`
+    reads either.  Size ``state_partitions`` before the first start, and consider the RocksDB state
+    store (``make_session(rocksdb_state=True)``).
     """
     return start_foreach_batch(
         running_counts(records, above), per_batch_writer(lambda b: b, out_path), checkpoint,
-        trigger or {"processingTime": "2 seconds"}, output_mode="complete", state_partitions=state_partitions,
+        trigger or {"processingTime": "2 seconds"}, output_mode=output_mode, state_partitions=state_partitions,
     )
 
 
@@ -254,6 +257,17 @@ def read_record_counts(spark: SparkSession, out_path: str) -> DataFrame:
     return parts.groupBy("topic", "partition", "offset", "word").agg(F.sum("count").cast("bigint").alias("count"))
 
 
+def read_running_counts(spark: SparkSession, out_path: str, output_mode: str = "complete") -> DataFrame:
+    """``word, count`` as of the latest trigger of :func:`stream_running_count`.
+
+    Complete mode: the latest batch's rows.  Update mode: counts only grow, so each word's largest
+    written count is its latest.
+    """
+    if output_mode == "complete":
+        return read_latest_batch(spark, out_path)
+    return spark.read.parquet(out_path).groupBy("word").agg(F.max("count").alias("count"))
+
+
 def read_latest_batch(spark: SparkSession, out_path: str) -> DataFrame:
     """The rows written by the latest micro-batch under ``out_path``."""
     parts = spark.read.parquet(out_path)

@@ -72,3 +72,17 @@ def test_text_line_stream_counts_each_file(spark):
     assert per_batch == 2
     totals = {r.word: r.n for r in spark.read.parquet(out).groupBy("word").agg(F.sum("count").alias("n")).collect()}
     assert totals == {"a": 2, "b": 2, "c": 1}
+
+
+def test_update_mode_running_counts_match_complete_mode(spark):
+    src = tempfile.mkdtemp(prefix="logmill-u-")
+    outs = {m: (tempfile.mkdtemp(prefix="logmill-uo-"), tempfile.mkdtemp(prefix="logmill-uc-")) for m in ("complete", "update")}
+    batches = [[_rec(0, "a a b", 1)], [_rec(1, "b c", 6)], [_rec(2, "c a", 9)]]
+    for i, chunk in enumerate(batches):
+        _write_batch(spark, src, i, chunk)
+        for mode, (out, ck) in outs.items():
+            lines = streams.topic_lines(streams.stream_record_files(spark, src), "words_in")
+            streams.stream_running_count(lines, out, ck, above=1, trigger={"availableNow": True},
+                                         state_partitions=2, output_mode=mode).awaitTermination()
+    got = {m: {r.word: r["count"] for r in streams.read_running_counts(spark, out, m).collect()} for m, (out, _) in outs.items()}
+    assert got["complete"] == got["update"] == {"a": 3, "b": 2, "c": 2}
