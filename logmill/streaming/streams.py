@@ -237,13 +237,29 @@ def ingest_topics(records: DataFrame, path: str, checkpoint: str, trigger: Mappi
 
 # ------------------------------------------------------------------------------------------- readers
 
+INTERVAL_COUNT_SCHEMA = "batch_start timestamp, word string, count bigint, batch_id int"
+RECORD_COUNT_SCHEMA = "topic string, partition int, offset bigint, word string, count bigint, batch_id int"
+RUNNING_COUNT_SCHEMA = "word string, count bigint, batch_id int"
+
+
+def _read_batches(spark: SparkSession, out_path: str, schema: str) -> DataFrame:
+    """All per-batch outputs under ``out_path``; empty when no micro-batch has written yet."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.parquet(out_path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
+
 
 def read_interval_counts(spark: SparkSession, out_path: str, stamp: bool = False) -> DataFrame:
     """Add up the per-micro-batch partial counts into one row per (interval, word).
 
     With ``stamp=True`` the interval is given as ``batch_time`` text ``yyyyMMdd HH:mm:ss`` (UTC).
     """
-    parts = spark.read.parquet(out_path)
+    parts = _read_batches(spark, out_path, INTERVAL_COUNT_SCHEMA)
     total = parts.groupBy("batch_start", "word").agg(F.sum("count").cast("bigint").alias("count"))
     if not stamp:
         return total
@@ -253,7 +269,7 @@ def read_interval_counts(spark: SparkSession, out_path: str, stamp: bool = False
 
 def read_record_counts(spark: SparkSession, out_path: str) -> DataFrame:
     """Add up per-micro-batch record counts (a record delivered twice counts twice)."""
-    parts = spark.read.parquet(out_path)
+    parts = _read_batches(spark, out_path, RECORD_COUNT_SCHEMA)
     return parts.groupBy("topic", "partition", "offset", "word").agg(F.sum("count").cast("bigint").alias("count"))
 
 
@@ -265,11 +281,11 @@ def read_running_counts(spark: SparkSession, out_path: str, output_mode: str = "
     """
     if output_mode == "complete":
         return read_latest_batch(spark, out_path)
-    return spark.read.parquet(out_path).groupBy("word").agg(F.max("count").alias("count"))
+    return _read_batches(spark, out_path, RUNNING_COUNT_SCHEMA).groupBy("word").agg(F.max("count").alias("count"))
 
 
 def read_latest_batch(spark: SparkSession, out_path: str) -> DataFrame:
-    """The rows written by the latest micro-batch under ``out_path``."""
-    parts = spark.read.parquet(out_path)
+    """The rows written by the latest micro-batch under ``out_path`` (running-count rows by default)."""
+    parts = _read_batches(spark, out_path, RUNNING_COUNT_SCHEMA)
     latest = parts.agg(F.max("batch_id").alias("_latest"))
     return parts.join(F.broadcast(latest), parts["batch_id"] == latest["_latest"]).drop("batch_id", "_latest")

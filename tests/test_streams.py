@@ -86,3 +86,12 @@ def test_update_mode_running_counts_match_complete_mode(spark):
                                          state_partitions=2, output_mode=mode).awaitTermination()
     got = {m: {r.word: r["count"] for r in streams.read_running_counts(spark, out, m).collect()} for m, (out, _) in outs.items()}
     assert got["complete"] == got["update"] == {"a": 3, "b": 2, "c": 2}
+
+
+def test_readers_of_streams_that_wrote_nothing(spark):
+    empty = tempfile.mkdtemp(prefix="logmill-empty-") + "/none"
+    assert streams.read_interval_counts(spark, empty).count() == 0
+    assert streams.read_interval_counts(spark, empty, stamp=True).columns == ["batch_time", "word", "count"]
+    assert streams.read_record_counts(spark, empty).count() == 0
+    assert streams.read_running_counts(spark, empty).count() == 0
+    assert streams.read_running_counts(spark, empty, "update").count() == 0
