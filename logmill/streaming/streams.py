@@ -243,17 +243,22 @@ RUNNING_COUNT_SCHEMA = "word string, count bigint, batch_id int"
 
 
 def _read_batches(spark: SparkSession, out_path: str, schema: str) -> DataFrame:
-    """All per-batch outputs under ``out_path``; empty when no micro-batch has written yet."""
+    """All per-batch outputs under ``out_path``, read with ``schema``; empty before the first write."""
     from pyspark.errors import AnalysisException
 
     try:
-        return spark.read.parquet(out_path)
+        return spark.read.schema(schema).parquet(out_path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
             raise
         return spark.createDataFrame([], schema)
 
 
+def read_file_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A file table written by a stream's file sink; empty with ``schema`` before its first commit."""
+    return _read_batches(spark, path, schema)
+
+
 def read_interval_counts(spark: SparkSession, out_path: str, stamp: bool = False) -> DataFrame:
     """Add up the per-micro-batch partial counts into one row per (interval, word).
 
