@@ -100,3 +100,18 @@ def test_flagship_does_not_depend_on_partitioning(spark, data_dir):
     base = ranking.city_top_content(weblog.clean_access_log(lines, ranges)[0])
     shuffled = ranking.city_top_content(weblog.clean_access_log(lines.repartition(7), ranges)[0])
     assert base.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(base).count() == 0
+
+
+def test_static_overwrite_replaces_every_partition(spark):
+    from logmill.sinks.files import write_parquet_partitioned
+
+    path = tempfile.mkdtemp(prefix="logmill-static-") + "/t"
+    first = spark.createDataFrame([(1, "20260301"), (2, "20260302")], "v int, day string")
+    second = spark.createDataFrame([(3, "20260302")], "v int, day string")
+    write_parquet_partitioned(first, path)
+    write_parquet_partitioned(second, path)
+    got = sorted(tuple(r) for r in spark.read.schema("v int, day string").parquet(path).collect())
+    assert got == [(3, "20260302")]
+    write_parquet_partitioned(first.where("day = '20260301'"), path, dynamic=True)
+    got = sorted(tuple(r) for r in spark.read.schema("v int, day string").parquet(path).collect())
+    assert got == [(1, "20260301"), (3, "20260302")]
