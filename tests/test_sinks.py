@@ -34,3 +34,28 @@ def test_json_keeps_or_omits_null_fields(spark):
     assert sorted(r.value for r in spark.read.text(dropped).collect()) == ['{"id":1}', '{"id":2,"name":"x"}']
     back = sources.scan_json(spark, dropped, "id long, name string")
     assert sorted(tuple(r) for r in back.collect()) == [(1, None), (2, "x")]
+
+
+def test_writers_refuse_existing_targets(spark):
+    import uuid
+
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    df = spark.createDataFrame([(1,)], "id long")
+    name = "t_" + uuid.uuid4().hex[:8]
+    sinks.write_table(df, name)
+    with pytest.raises(AnalysisException):
+        sinks.write_table(df, name)
+    assert sources.scan_table(spark, name).count() == 1
+    path = tempfile.mkdtemp(prefix="logmill-json-") + "/once"
+    sinks.write_json(df, path)
+    with pytest.raises(AnalysisException):
+        sinks.write_json(df, path)
+
+
+def test_sql_query_binds_views_and_parameters(spark):
+    df = spark.createDataFrame([(1, 10.0), (1, 30.0), (2, 5.0)], "k int, v double")
+    out = sources.sql_query(spark, "SELECT k, avg(v) AS a FROM t GROUP BY k HAVING avg(v) > :bound",
+                            views={"t": df}, args={"bound": 10.0})
+    assert [tuple(r) for r in out.collect()] == [(1, 20.0)]
