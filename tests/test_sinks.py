@@ -59,3 +59,16 @@ def test_sql_query_binds_views_and_parameters(spark):
     out = sources.sql_query(spark, "SELECT k, avg(v) AS a FROM t GROUP BY k HAVING avg(v) > :bound",
                             views={"t": df}, args={"bound": 10.0})
     assert [tuple(r) for r in out.collect()] == [(1, 20.0)]
+
+
+def test_orc_and_csv_readers_with_explicit_schemas(spark):
+    df = spark.createDataFrame([(1, "a", "20260301"), (2, None, "20260302")], "id long, name string, day string")
+    orc = tempfile.mkdtemp(prefix="logmill-orc-") + "/t"
+    sinks.write_parquet_partitioned(df, orc, "day", codec="zlib", fmt="orc")
+    back = sources.scan_orc(spark, orc, "id long, name string, day string")
+    assert dict(back.dtypes)["day"] == "string"
+    assert sorted(tuple(r) for r in back.collect()) == [(1, "a", "20260301"), (2, None, "20260302")]
+    csv = tempfile.mkdtemp(prefix="logmill-csv-") + "/t"
+    sinks.write_csv(df, csv, by="day")
+    back = sources.scan_csv(spark, csv, "id long, name string, day string", header=True)
+    assert sorted(tuple(r) for r in back.collect()) == [(1, "a", "20260301"), (2, None, "20260302")]
