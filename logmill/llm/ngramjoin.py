@@ -127,7 +127,7 @@ def _links(members: DataFrame, percent: int, keys: list[str]) -> DataFrame:
     Rows with ``guest`` set are compared with every row of the group; if a group has guests, the others
     are not compared with each other.
     """
-    def run(_, g: pd.DataFrame) -> pd.DataFrame:
+    def run(key: tuple, g: pd.DataFrame) -> pd.DataFrame:
         sets = [np.frombuffer(s, np.uint64) for s in g["shingles"]]
         linked = similar_pairs(sets, percent)
         guest = g["guest"].to_numpy(bool)
@@ -148,27 +148,32 @@ def _links(members: DataFrame, percent: int, keys: list[str]) -> DataFrame:
     return members.groupBy(*keys).applyInPandas(run, "a long, b long")
 
 
-def link_groups(members: DataFrame, percent: int, block: int = 400, hubs: int = 24) -> DataFrame:
-    """``node, component`` of the sets (``group, set, shingles``) linked within their group."""
-    sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("n"))
-    placed = members.join(sizes.where("n > 1"), "group").withColumn("slots", F.ceil(F.col("n") / block).cast("int"))
-    placed = placed.withColumn("slot", F.pmod(F.xxhash64("set"), F.col("slots")).cast("int")).withColumn("guest", F.lit(False)).checkpoint()
+def link_groups(sets: DataFrame, groups: DataFrame, percent: int, block: int = 400, hubs: int = 24) -> DataFrame:
+    """``node, component`` of the sets (``set, shingles``) linked within their group (``set, group``).
+
+    Everything is placed by key first, so shingles travel only to be compared.
+    """
+    at_most = lambda n: F.ceil(n / block).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.col("slots") - 1))
+    sizes = groups.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    placed = groups.join(sizes, "group").withColumn("slots", at_most(F.col("n"))).select(
+        "set", "group", "n", "slots", F.pmod(F.xxhash64("set"), F.col("slots")).cast("int").alias("slot"), F.lit(False).alias("guest")).checkpoint()
     large = placed.where("slots > 1")
     # About ``hubs`` members of each large group stand in all of its blocks.
-    hub = (large.where(F.pmod(F.xxhash64("set", F.lit(1)), F.col("n")) < hubs)
-           .withColumn("own", F.col("slot")).withColumn("slot", F.explode(F.sequence(F.lit(0), F.col("slots") - 1))).where("slot <> own").drop("own"))
-    edges = _links(placed.unionByName(hub), percent, ["group", "slot"]).checkpoint()
-    if large.isEmpty():
-        return components(edges)
+    hub = large.where(F.pmod(F.xxhash64("set", F.lit(1)), F.col("n")) < hubs).withColumn("own", F.col("slot")).withColumn("slot", every).where("slot <> own")
+    spots = placed.unionByName(hub.drop("own")).select("set", "group", "slot", "guest").checkpoint()
+    edges = _links(sets.join(broadcast_if_small(spots, 2_000_000), "set"), percent, ["group", "slot"]).checkpoint()
     joined = components(edges)
-    known = large.select("group", "set").join(joined, large["set"] == joined["node"], "left").select("group", "set", F.coalesce("component", "set").alias("part"))
+    if large.isEmpty():
+        return joined
+    known = large.join(joined.withColumnRenamed("node", "set"), "set", "left").withColumn("part", F.coalesce("component", "set")).checkpoint()
     main = known.groupBy("group", "part").agg(F.count(F.lit(1)).alias("n")).groupBy("group").agg(F.max_by("part", F.struct("n", "part")).alias("main"))
-    apart = known.join(main, "group").where("part <> main").select("group", "set")
-    guests = (large.join(apart, ["group", "set"]).withColumn("guest", F.lit(True)).withColumn("sheet", F.col("slot"))
-              .withColumn("slot", F.explode(F.sequence(F.lit(0), F.col("slots") - 1))))
-    sheets = guests.select("group", "slot", "sheet").distinct()
-    hosts = large.join(sheets, ["group", "slot"])
-    return components(edges.union(_links(hosts.unionByName(guests), percent, ["group", "slot", "sheet"])))
+    apart = known.join(main, "group").where("part <> main").select("set", "group", "slots")
+    sheets = apart.groupBy("group").agg(at_most(F.count(F.lit(1))).alias("sheets"))
+    guests = apart.join(sheets, "group").select("set", "group", every.alias("slot"), F.pmod(F.xxhash64("set", F.lit(2)), F.col("sheets")).cast("int").alias("sheet"), F.lit(True).alias("guest"))
+    hosts = large.join(sheets, "group").select("set", "group", "slot", F.explode(F.sequence(F.lit(0), F.col("sheets") - 1)).alias("sheet"), "guest")
+    spots = hosts.unionByName(guests).checkpoint()
+    return components(edges.union(_links(sets.join(broadcast_if_small(spots, 2_000_000), "set"), percent, ["group", "slot", "sheet"])))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 75) -> DataFrame:
@@ -207,8 +212,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups_two = components(_candidates(sets))
     both = groups_one.select(F.col("node").alias("set"), F.col("component").alias("g1")).join(
         groups_two.select(F.col("node").alias("set"), F.col("component").alias("g2")), "set")
-    members = sets.join(both, "set").select(F.xxhash64("g1", "g2").alias("group"), "set", "shingles")
-    linked = link_groups(members, percent)
+    linked = link_groups(sets.select("set", "shingles"), both.select("set", F.xxhash64("g1", "g2").alias("group")), percent)
     whole = profiles.select("id", "n_shingles", "set").join(linked, profiles["set"] == linked["node"], "left").select(
         "id", "n_shingles", F.coalesce("component", "set").alias("part"))
     first = whole.where("n_shingles > 0").groupBy("part").agg(F.min("id").alias("least"))

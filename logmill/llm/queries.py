@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmill.llm import bpe, contamination, licenses, ngramjoin, pii, quality, secrets, tokencounts, warc
+from logmill.llm import bpe, contamination, licenses, ngramjoin, pii, quality, repeats, secrets, tokencounts, warc
 from logmill.llm.columns import count_kind, in_order, span_list
 from logmill.plans.tables import table
 from logmill.session import work_path
@@ -88,6 +88,11 @@ def web_archive(spark: SparkSession, folder: str) -> DataFrame:
     return warc.read_records(index, out, with_payload=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats passages of documents before it, and the digest of the rest."""
+    return repeats.remove_repeats(table(spark, folder, "documents")).drop("kept")
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return ngramjoin.near_duplicates(table(spark, folder, "documents"))
