@@ -2,8 +2,9 @@
 
 Sort the shingles of every document by one global order.  Two documents that are similar enough must then
 share a shingle among the first few of each (the prefix), whatever the order is.  One order alone lets
-many chance pairs through, so a pair is verified only if it passes under every order.  Frequent shingles
-come last in all orders, which keeps common passages out of the prefixes.
+many chance pairs through, so a pair is verified only if it passes under every order.  The prefixes are a
+tenth longer than need be, and in return must have about a tenth of the set in common, which drops the
+many documents that share a passage only.  Frequent shingles come last in all orders.
 
 No group of documents is ever paired out in full.  Documents with equal sets are one entry.  Candidates
 form groups; a large group is cut into blocks that share a few members, most of it links up through
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -36,71 +38,84 @@ def _sets(batch: pa.RecordBatch, column: str, width: int) -> Iterator[tuple[int,
             yield a + i, np.unique(windows(words[bounds[i]:bounds[i + 1]], width))
 
 
-def frequent_shingles(docs: DataFrame, text_col: str, width: int, least: int = 50, most: int = 1_000_000) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and counts of the shingles seen most often, for ordering only.
+def _frequent(counts: DataFrame, least: int, most: int = 1_000_000) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and counts, in order of hash, of the shingles (``shingle, n``) that are counted most often.
 
-    Counted are shingles that a task meets more than once, over all documents.  The list has at most
-    ``most`` entries: the counts add up to a known total, and the least count is raised until total /
-    least fits.
+    The list has at most ``most`` entries: the least count is raised until the total divided by it fits.
     """
+    sums = counts.groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= least).checkpoint()
+    total = sums.agg(F.sum("n")).first()[0] or 0
+    hot = sums.where(F.col("n") >= total / most).toPandas()
+    hashes = hot["shingle"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    return hashes[order], hot["n"].to_numpy(np.int64)[order]
+
+
+def _counted(shingles: np.ndarray, least: int) -> pa.RecordBatch:
+    found, n = np.unique(shingles, return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(found[n >= least].view(np.int64)), pa.array(n[n >= least])], names=["shingle", "n"])
+
+
+def repeated_shingles(docs: DataFrame, text_col: str, width: int) -> DataFrame:
+    """``shingle, n`` of those that stand more than once in a block of texts, over all documents."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in blocks(batch, text_col):
+            for a, b in blocks(batch, text_col, 32_000_000):
                 words, _ = hash_words(batch[text_col].slice(a, b - a), SPACE)
-                found, n = np.unique(windows(words, width), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found[n > 1].view(np.int64)), pa.array(n[n > 1])], names=["shingle", "n"])
+                yield _counted(windows(words, width), 2)
 
-    counts = (docs.select(text_col).mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-              .where(F.col("n") >= least).checkpoint())
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    hot = counts.where(F.col("n") >= total / most).toPandas().sort_values("shingle")
-    hashes = hot["shingle"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    return hashes[order], hot["n"].to_numpy(np.int64)[order]
+    return docs.select(text_col).mapInArrow(run, "shingle long, n long")
 
 
 def prefix(shingles: np.ndarray, hot: tuple[np.ndarray, np.ndarray], seed: int, percent: int) -> np.ndarray:
     """The first shingles of a set under one order: rare before frequent, then by a seeded hash."""
     n = len(shingles)
-    keep = n - -(-percent * n // 100) + 1
     rank = mix(shingles ^ np.uint64(seed))
-    count = np.zeros(n, np.int64)
+    seen = np.zeros(n, np.int64)
     if len(hot[0]):
         at = np.minimum(np.searchsorted(hot[0], shingles), len(hot[0]) - 1)
-        count = np.where(hot[0][at] == shingles, hot[1][at], 0)
-    return shingles[np.lexsort((rank, count))[:keep]]
+        seen = np.where(hot[0][at] == shingles, hot[1][at], 0)
+    return shingles[np.lexsort((rank, seen))[:n - -(-percent * n // 100) + 1 + n // 10]]
+
+
+def common_prefix(n: int, percent: int) -> int:
+    """How many prefix shingles a set of ``n`` must have in common with any partner that is similar enough."""
+    return -(-percent * n // 100) // 10 + 1
 
 
 def components(edges: DataFrame) -> DataFrame:
     """``node, component`` of an undirected graph given as ``a, b``; the component is its smallest node.
 
-    Each round points every node to its smallest neighbour and goes on with the graph of those, which
-    shrinks fast.  Nothing but edges is kept, in tables.
+    Each round points every node to the neighbour (or itself) that a fresh hash puts first, and goes on
+    with the graph of those.  A random order shrinks chains as fast as stars, so the rounds are few.
     """
     checkpoint_root(edges.sparkSession)
-    maps: list[DataFrame] = []
-    while True:
-        edges = edges.where("a <> b").distinct().checkpoint()
-        if edges.isEmpty() and maps:
+    first = lambda c, seed: F.struct(F.xxhash64(c, F.lit(seed)).alias("h"), F.col(c).alias("up"))
+    labels = None
+    for seed in count():
+        edges = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b" if labels is not None else "true").distinct().checkpoint()
+        if labels is not None and edges.isEmpty():
             break
         both = edges.union(edges.select("b", "a"))
-        maps.append(both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("node"), F.least("a", "b").alias("up")).checkpoint())
-        if edges.isEmpty():
-            break
-        left, right = maps[-1].select(F.col("node").alias("a"), F.col("up").alias("x")), maps[-1].select(F.col("node").alias("b"), F.col("up").alias("y"))
+        up = both.groupBy("a").agg(F.min(first("b", seed)).alias("m")).select(F.col("a").alias("node"), F.least("m", first("a", seed))["up"].alias("up")).checkpoint()
+        labels = up.withColumnRenamed("up", "label") if labels is None else labels.join(
+            up.withColumnRenamed("node", "label"), "label", "left").select("node", F.coalesce("up", "label").alias("label")).checkpoint()
+        left, right = up.toDF("a", "x"), up.toDF("b", "y")
         edges = edges.join(left, "a").join(right, "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
-    labels = maps[0].select("node", F.col("up").alias("component"))
-    for m in maps[1:]:
-        labels = labels.join(m.select(F.col("node").alias("component"), "up"), "component", "left").select("node", F.coalesce("up", "component").alias("component"))
-    return labels
+    return labels.join(labels.groupBy("label").agg(F.min("node").alias("component")), "label").select("node", "component").checkpoint()
 
 
 def _candidates(prefixes: DataFrame) -> DataFrame:
-    """``a, b``: each set joined to the smallest set that shares a prefix shingle with it (``set, first`` given)."""
-    rows = prefixes.select("set", F.explode("first").alias("shingle"))
+    """``a, b`` of the sets (``set, need, first``) with enough shared shingles in their prefix.
+
+    ``b`` is the smallest set with such a shingle, so sets that share one are joined through it.
+    """
+    rows = prefixes.select("set", "need", F.explode("first").alias("shingle"))
     shared = (rows.groupBy("shingle").agg(F.min("set").alias("b"), F.max("set").alias("top")).where("b < top")
               .select("shingle", "b").checkpoint())
-    return rows.join(broadcast_if_small(shared, 2_000_000), "shingle").select(F.col("set").alias("a"), "b").distinct().checkpoint()
+    met = rows.join(broadcast_if_small(shared, 2_000_000), "shingle").distinct().checkpoint()
+    enough = met.groupBy("set").agg(F.count(F.lit(1)).alias("n"), F.max("need").alias("need")).where("n >= need").select("set")
+    return met.join(enough, "set").select(F.col("set").alias("a"), "b").distinct().checkpoint()
 
 
 def similar_pairs(sets: list[np.ndarray], percent: int, columns: int = 4096) -> np.ndarray:
@@ -185,31 +200,43 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spark = docs.sparkSession
     checkpoint_root(spark)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    hot = spark.sparkContext.broadcast(frequent_shingles(texts, "text", width))
     kind = docs.schema[id_col].dataType.simpleString()
+    hot = spark.sparkContext.broadcast(_frequent(repeated_shingles(texts, "text", width), 10))
+    key = lambda s: int.from_bytes(blake2b(s.tobytes(), digest_size=8).digest(), "little", signed=True)
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(len(s), int.from_bytes(blake2b(s.tobytes(), digest_size=8).digest(), "little", signed=True),
-                     prefix(s, hot.value, SEEDS[0], percent).view(np.int64) if len(s) else []) for _, s in _sets(batch, "text", width)]
-            n, key, first = zip(*rows) if rows else ([], [], [])
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(n, pa.int64()), pa.array(key, pa.int64()), pa.array(first, pa.list_(pa.int64()))],
-                                             names=["id", "n_shingles", "set", "first"])
+            rows = [(len(s), key(s), common_prefix(len(s), percent), prefix(s, hot.value, SEEDS[0], percent).view(np.int64) if len(s) else [])
+                    for _, s in _sets(batch, "text", width)]
+            n, sets, need, first = zip(*rows) if rows else ([], [], [], [])
+            yield pa.RecordBatch.from_arrays([batch["id"], *(pa.array(x, pa.int64()) for x in (n, sets, need)), pa.array(first, pa.list_(pa.int64()))],
+                                             names=["id", "n_shingles", "set", "need", "first"])
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(int.from_bytes(blake2b(s.tobytes(), digest_size=8).digest(), "little", signed=True), s.tobytes(),
-                     prefix(s, hot.value, SEEDS[1], percent).view(np.int64)) for _, s in _sets(batch, "text", width) if len(s)]
-            key, shingles, first = zip(*rows) if rows else ([], [], [])
-            yield pa.RecordBatch.from_arrays([pa.array(key, pa.int64()), pa.array(shingles, pa.binary()), pa.array(first, pa.list_(pa.int64()))],
-                                             names=["set", "shingles", "first"])
+            rows = [(key(s), s.tobytes()) for _, s in _sets(batch, "text", width) if len(s)]
+            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())], names=["set", "shingles"])
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _counted(np.frombuffer(b"".join(batch["shingles"].to_pylist()), np.uint64), 1)
+
+    def second(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [np.frombuffer(s, np.uint64) for s in batch["shingles"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["set"], pa.array([common_prefix(len(s), percent) for s in sets], pa.int64()),
+                                              pa.array([prefix(s, exact.value, SEEDS[1], percent).view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                                             names=["set", "need", "first"])
 
-    profiles = texts.mapInArrow(profile, f"id {kind}, n_shingles long, set long, first array<long>").checkpoint()
+    profiles = texts.mapInArrow(profile, f"id {kind}, n_shingles long, set long, need long, first array<long>").checkpoint()
     one = _candidates(profiles.where("n_shingles > 0"))
+    owners = (profiles.join(broadcast_if_small(one.select(F.col("a").alias("set")).distinct(), 2_000_000), "set")
+              .groupBy("set").agg(F.min("id").alias("id")).select("id").checkpoint())
+    sets = texts.join(broadcast_if_small(owners, 2_000_000), "id", "left_semi").mapInArrow(full, "set long, shingles binary").checkpoint()
+    # Few sets are left, so the second order can go by exact counts among them.
+    exact = spark.sparkContext.broadcast(_frequent(sets.mapInArrow(counted, "shingle long, n long"), 2))
     groups_one = components(one)
-    owners = profiles.join(groups_one.select(F.col("node").alias("set")), "set", "left_semi").groupBy("set").agg(F.min("id").alias("id")).select("id").checkpoint()
-    sets = texts.join(broadcast_if_small(owners, 2_000_000), "id", "left_semi").mapInArrow(full, "set long, shingles binary, first array<long>").checkpoint()
-    groups_two = components(_candidates(sets))
+    groups_two = components(_candidates(sets.mapInArrow(second, "set long, need long, first array<long>")))
     both = groups_one.select(F.col("node").alias("set"), F.col("component").alias("g1")).join(
         groups_two.select(F.col("node").alias("set"), F.col("component").alias("g2")), "set")
     linked = link_groups(sets.select("set", "shingles"), both.select("set", F.xxhash64("g1", "g2").alias("group")), percent)

@@ -2,7 +2,7 @@
 
 A suffix array of a large corpus cannot be sorted in one place, and needs not be whole.  Suffixes start
 only where a hash of their first bytes is the least for some stretch of text: any two equal passages of
-the asked length then start a suffix at the same spot inside.  Suffixes whose first bytes occur in one
+the asked length then start a suffix at the same spot inside.  Suffixes whose surroundings occur in one
 document alone are left out.  The others are range-partitioned by their first bytes with sampled
 splitters, sorted, and compared with those that begin alike, also across batches.
 """
@@ -15,10 +15,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logmill.llm.words import _power, blocks, mix
+from logmill.operators.planning import broadcast_if_small
+from logmill.session import checkpoint_root
 
 LEAD = 16
 BASE = 0x9E3779B97F4A7C15 | 1
@@ -31,15 +33,15 @@ def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def suffix_starts(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Chosen suffix starts and the hash of their first bytes.
+def suffix_starts(data: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
+    """Chosen suffix starts.
 
     Each passage of ``length`` bytes in one text contains the start, and first bytes, of a suffix that is
     chosen by the passage alone.
     """
     n = len(data) - LEAD + 1
     if n <= 0:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
+        return np.empty(0, np.int64)
     lead = np.zeros(n, np.uint64)
     for i in range(0, LEAD, 8):
         part = np.zeros(n, np.uint64)
@@ -48,7 +50,7 @@ def suffix_starts(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[n
         lead = mix(lead ^ part) + np.uint64(BASE)
     width = length - LEAD + 1
     if n < width:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
+        return np.empty(0, np.int64)
     # Least hash of each run of ``width`` starts, by doubling.
     least, size = lead, 1
     while 2 * size <= width:
@@ -63,12 +65,28 @@ def suffix_starts(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[n
     most = np.maximum(most[:n], most[width - size:width - size + n])
     starts = np.flatnonzero(lead <= most)
     ends = offsets[np.searchsorted(offsets, starts, "right")]
-    starts = starts[starts + LEAD <= ends]
-    return starts, lead[starts]
+    return starts[starts + LEAD <= ends]
+
+
+def surroundings(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the half passage after each start and of the one before it, and which of them lie in one text.
+
+    A passage that contains a suffix start contains at least one of the two, so a suffix matters only if
+    one of its halves recurs.  The first row of both results is for the half after.
+    """
+    half = (length - LEAD) // 2
+    doc = np.searchsorted(offsets, starts, "right") - 1
+    padded = np.concatenate([np.zeros(half, np.uint8), data, np.zeros(half + LEAD, np.uint8)])
+    around = np.lib.stride_tricks.sliding_window_view(padded, LEAD + 2 * half)[starts]
+    out = np.zeros((2, len(starts)), np.uint64)
+    for row, at in enumerate((half, 0)):
+        for k in range(at, at + LEAD + half):
+            out[row] = out[row] * np.uint64(BASE) + around[:, k] + np.uint64(1)
+    return mix(out), np.stack([starts + LEAD + half <= offsets[doc + 1], starts - half >= offsets[doc]])
 
 
 def recurring(docs: DataFrame, length: int, bits: int) -> np.ndarray:
-    """A bitmap over first-byte hashes: set where they occur in two documents or more.
+    """A bitmap over hashes of half passages: set where one occurs in two documents or more.
 
     It has 2**``bits`` bits whatever the corpus.  A bit may also be set by chance, which only costs time.
     """
@@ -79,8 +97,9 @@ def recurring(docs: DataFrame, length: int, bits: int) -> np.ndarray:
         for batch in batches:
             for a, b in blocks(batch, "text"):
                 data, offsets = _bytes(batch["text"].slice(a, b - a))
-                starts, lead = suffix_starts(data, offsets, length)
-                doc = np.searchsorted(offsets, starts, "right")
+                starts = suffix_starts(data, offsets, length)
+                halves, inside = surroundings(data, offsets, starts, length)
+                lead, doc = halves[inside], np.broadcast_to(np.searchsorted(offsets, starts, "right"), inside.shape)[inside]
                 order = np.lexsort((doc, lead))
                 lead, doc = lead[order], doc[order]
                 new = np.ones(len(lead), bool)
@@ -107,7 +126,7 @@ def recurring(docs: DataFrame, length: int, bits: int) -> np.ndarray:
     return np.frombuffer(b"".join(whole.get(i, bytes((1 << bits) // slices // 8)) for i in range(slices)), np.uint8)
 
 
-def repeated_spans(docs: DataFrame, length: int = 50, bits: int = 27) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = 50, bits: int = 28) -> DataFrame:
     """``id, start, end`` (bytes) of stretches that a document with a smaller id holds too; they may overlap.
 
     ``docs`` has ``id`` and ``text``.  Every byte of a ``length``-byte string that also starts in a smaller
@@ -120,9 +139,10 @@ def repeated_spans(docs: DataFrame, length: int = 50, bits: int = 27) -> DataFra
         for batch in batches:
             for a, b in blocks(batch, "text"):
                 data, offsets = _bytes(batch["text"].slice(a, b - a))
-                starts, lead = suffix_starts(data, offsets, length)
-                bit = (lead >> np.uint64(64 - bits)).astype(np.int64)
-                starts = starts[(marks.value[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1]
+                starts = suffix_starts(data, offsets, length)
+                halves, inside = surroundings(data, offsets, starts, length)
+                bit = (halves >> np.uint64(64 - bits)).astype(np.int64)
+                starts = starts[(((marks.value[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1) & inside).any(axis=0)]
                 doc = np.searchsorted(offsets, starts, "right") - 1
                 padded = np.concatenate([np.zeros(reach, np.uint8), data, np.zeros(length, np.uint8)])
                 around = np.lib.stride_tricks.sliding_window_view(padded, reach + length)[starts]
@@ -184,14 +204,29 @@ def _covered(rows: pa.Table, length: int) -> pa.RecordBatch:
                                       names=["id", "start", "end"])
 
 
+def _merged(spans: Column) -> Column:
+    """Sorted stretches with those that touch made one: each opens where no earlier one reaches."""
+    reach = F.array().cast("array<struct<start:int,end:int>>")
+
+    def step(a: Column, s: Column) -> Column:
+        last = F.try_element_at(a, F.lit(-1))
+        joined = F.concat(F.slice(a, F.lit(1), F.greatest(F.size(a) - 1, F.lit(0))), F.array(F.struct(last["start"].alias("start"), F.greatest(last["end"], s["end"]).alias("end"))))
+        return F.when(s["start"] <= last["end"], joined).otherwise(F.concat(a, F.array(s)))
+
+    return F.aggregate(spans, reach, step)
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50) -> DataFrame:
     """``id, n_bytes, n_removed, n_spans, kept_sha256, kept``: one row per input row, ``kept`` the remaining bytes.
 
     The first document in order of id keeps a passage.  A null text counts as empty; a text without an id
     takes part in no comparison.
     """
+    checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    spans = repeated_spans(texts.where("id is not null"), length).groupBy("id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    found = repeated_spans(texts.where("id is not null"), length).groupBy("id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("s"))
+    spans = found.select("id", _merged(F.col("s")).alias("s")).select("id", F.col("s.start").alias("starts"), F.col("s.end").alias("ends")).checkpoint()
+    checked = broadcast_if_small(spans, 2_000_000) if (spans.agg(F.sum(F.size("starts"))).first()[0] or 0) < 5_000_000 else spans
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -209,4 +244,4 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             out = pd.DataFrame(rows, columns=[id_col, "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
             yield out.astype({id_col: "Int64"})
 
-    return texts.join(spans, "id", "left").mapInPandas(cut, f"`{id_col}` long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+    return texts.join(checked, "id", "left").mapInPandas(cut, f"`{id_col}` long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
