@@ -34,6 +34,9 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--out", required=True)
         s.add_argument("--rejects", default=None, help="rejects dataset (default: <out>_rejects)")
         s.add_argument("--site-prefix", default=None)
+        s.add_argument("--exact", action="store_true", help="only a path of exactly two segments names content")
+        s.add_argument("--zone", default="UTC", help="zone of the days of raw lines")
+        s.add_argument("--format", default="parquet", choices=("parquet", "orc"))
 
     s = sub.add_parser("reports", help="daily video reports replaced in three database tables")
     s.add_argument("--access", required=True)
@@ -42,6 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--jdbc-password", default=None)
     s.add_argument("--jdbc-driver", default=None)
     s.add_argument("--day", default=None, help="yyyyMMdd; every day when omitted")
+    s.add_argument("--format", default="parquet", choices=("parquet", "orc"))
 
     for name, help_text in (("pvuv", "page views and unique visitors per minute as text lines"),
                             ("wordcount", "word counts as (word,count) text lines"),
@@ -67,14 +71,14 @@ def main(argv: list[str] | None = None) -> int:
             ranges = scan_parquet(spark, args.ranges)
             access_jobs.clean_log_job(
                 scan_text(spark, args.src), ranges, args.out, args.rejects or f"{args.out.rstrip('/')}_rejects",
-                args.site_prefix or SITE_PREFIX, raw=args.job == "etl",
+                args.site_prefix or SITE_PREFIX, raw=args.job == "etl", fmt=args.format, exact=args.exact, zone=args.zone,
             )
         elif args.job == "reports":
             from logmill.plans import access_jobs
 
             props = {k: v for k, v in (("user", args.jdbc_user), ("password", args.jdbc_password),
                                        ("driver", args.jdbc_driver)) if v}
-            access_jobs.daily_reports_job(spark, args.access, args.jdbc_url, args.day, props)
+            access_jobs.daily_reports_job(spark, args.access, args.jdbc_url, args.day, props, args.format)
         elif args.job == "pvuv":
             from logmill.operators import pageviews
             from logmill.sinks.files import text_line, write_text

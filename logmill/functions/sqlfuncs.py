@@ -10,7 +10,7 @@
 
 from __future__ import annotations
 
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import Context, Decimal, ROUND_HALF_UP
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,13 +60,14 @@ def round_half_up_value(x: float | None, scale: int) -> float | None:
         return None
     if x in (float("inf"), float("-inf")):
         return x
-    return float(Decimal(x).quantize(Decimal(1).scaleb(-scale), rounding=ROUND_HALF_UP))
+    return float(Decimal(x).quantize(Decimal(1).scaleb(-scale), rounding=ROUND_HALF_UP, context=Context(prec=310 + max(scale, 0))))
 
 
 def _make_round_udf():
     # Built inside a function so the UDF is shipped by value and executors need not import this package.
     def rounder(x: pd.Series, scale: pd.Series) -> pd.Series:
         from decimal import ROUND_HALF_UP as HALF_UP
+        from decimal import Context
         from decimal import Decimal as D
 
         def one(v, s):
@@ -74,7 +75,8 @@ def _make_round_udf():
                 return None
             if v in (float("inf"), float("-inf")):
                 return v
-            return float(D(v).quantize(D(1).scaleb(-int(s)), rounding=HALF_UP))
+            # A double has at most 309 digits before the point.
+            return float(D(v).quantize(D(1).scaleb(-int(s)), rounding=HALF_UP, context=Context(prec=310 + max(int(s), 0))))
 
         return pd.Series([one(v, s) for v, s in zip(x, scale)], dtype="float64")
 
@@ -119,6 +121,10 @@ _mean_udaf = _make_mean_udaf()
 
 
 def register_mean_function(spark: SparkSession, name: str = MEAN_FUNCTION) -> str:
-    """Register ``name(x DOUBLE) -> DOUBLE`` as an aggregate for SQL, with :func:`mergeable_mean`'s meaning."""
+    """Register ``name(x DOUBLE) -> DOUBLE`` as an aggregate for SQL, with :func:`mergeable_mean`'s meaning.
+
+    Each group goes to one Python call whole, so it suits small groups only; large ones take
+    :func:`mergeable_mean`.
+    """
     spark.udf.register(name, _mean_udaf)
     return name

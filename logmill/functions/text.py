@@ -74,13 +74,15 @@ def token(arr: Column, index: int) -> Column:
 def double_text(c) -> Column:
     """A double as the shortest plain decimal text that reads back as the same value (``1000.0``).
 
-    Spark writes magnitudes of 10^7 and above, or below 10^-3, in scientific form (``1.0E7``); those
-    are rewritten through an exact decimal with trailing zeros removed, keeping one digit after the
-    point.  Values beyond the decimal range keep the scientific form.
+    Spark writes magnitudes of 10^7 and above, or below 10^-3, in scientific form (``1.0E7``); for those
+    the same digits are written out, with zeros in place of the exponent.
     """
-    c = _col(c)
-    s = c.cast("string")
-    exact = s.try_cast("decimal(38,18)").cast("string")
-    trimmed = F.regexp_replace(exact, r"0+\z", "")
-    plain = F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
-    return F.when(s.contains("E") & exact.isNotNull(), plain).otherwise(s)
+    s = _col(c).cast("string")
+    part = lambda i: F.regexp_extract(s, r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)\z", i)
+    digits = F.concat(part(2), F.regexp_replace(part(3), r"0+\z", ""))
+    power = part(4).try_cast("int")
+    whole = F.rpad(digits, power + 1, F.lit("0"))
+    rest = F.substring(digits, power + 2, F.length(digits))
+    large = F.concat(whole, F.lit("."), F.when(rest == "", F.lit("0")).otherwise(rest))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    return F.when(power.isNull(), s).otherwise(F.concat(part(1), F.when(power < 0, small).otherwise(large)))

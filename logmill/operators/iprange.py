@@ -67,13 +67,14 @@ def disjoint_segments(ranges: DataFrame) -> DataFrame:
     return covered.groupBy("_block", "_seg_lo", "_seg_hi").agg(F.max("_rank").getField("city").alias("_city"))
 
 
-def lookup_table(ip_ranges: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """The join side of :func:`enrich_city`: ``_r_block, _r_lo, _r_hi, _r_city``, broadcast when small.
+def lookup_tables(ip_ranges: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> list[DataFrame]:
+    """The join sides of :func:`enrich_city`: ``_r_block, _r_lo, _r_hi, _r_city``, each small enough to broadcast.
 
     One job over the range table counts its block rows and tests, block by block, whether any range
     starts before an earlier one ends.  Without overlaps the block rows are the lookup table as they
     are; with overlaps the table is cut into disjoint segments (:func:`disjoint_segments`) and saved to
-    the checkpoint folder first.  Either way the table is broadcast only under ``max_broadcast_rows``.
+    the checkpoint folder first.  A table of more than
+    ``max_broadcast_rows`` is cut into slices of addresses, so the log is never shuffled for the lookup.
     """
     blocks = range_blocks(ip_ranges)
     earlier = Window.partitionBy("_block").orderBy("_lo", "_hi").rowsBetween(Window.unboundedPreceding, -1)
@@ -94,7 +95,13 @@ def lookup_table(ip_ranges: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCA
             F.col("ip_end").alias("_r_hi"), F.col("city").alias("_r_city"),
         )
         n = stats["n"]
-    return F.broadcast(table) if n <= max_broadcast_rows else table
+    slices = -(-n // max_broadcast_rows) or 1
+    cuts = sorted(set(table.approxQuantile("_r_block", [i / slices for i in range(1, slices)], 0.1 / slices))) if slices > 1 else []
+    if not cuts:
+        return [F.broadcast(table)]
+    block = F.col("_r_block")
+    inner = [table.where((block > a) & (block <= b)) for a, b in zip(cuts, cuts[1:])]
+    return [F.broadcast(t) for t in [table.where(block <= cuts[0]), *inner, table.where(block > cuts[-1])]]
 
 
 def enrich_city(
@@ -111,14 +118,16 @@ def enrich_city(
     :func:`ip_range_problems`), the covering range with the greatest start wins, so every input row
     gives exactly one output row.
     """
-    right = lookup_table(ip_ranges, max_broadcast_rows)
     left = df.withColumn("_ipnum", ipv4_to_long(F.col(ip_col))).withColumn(
         "_block", F.shiftright("_ipnum", BLOCK_BITS)
     )
     cond = (F.col("_block") == F.col("_r_block")) & F.col("_ipnum").between(F.col("_r_lo"), F.col("_r_hi"))
     out_cols = [c for c in df.columns if c != city_col]
-    joined = left.join(right, cond, "left")
-    return joined.select(*[F.col(c) for c in out_cols], F.coalesce(F.col("_r_city"), F.lit(default)).alias(city_col))
+    cities = []
+    for i, right in enumerate(lookup_tables(ip_ranges, max_broadcast_rows)):
+        cities.append(f"_city_{i}")
+        left = left.join(right, cond, "left").withColumnRenamed("_r_city", cities[-1]).drop("_r_block", "_r_lo", "_r_hi")
+    return left.select(*[F.col(c) for c in out_cols], F.coalesce(*cities, F.lit(default)).alias(city_col))
 
 
 def ip_range_problems(ranges: DataFrame) -> DataFrame:

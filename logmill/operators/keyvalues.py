@@ -87,28 +87,18 @@ def sum_valid_integers(lines: DataFrame, col: str = "value") -> DataFrame:
     """``total, valid, invalid, rejects`` over token 1 of each line (lines of one token ignored).
 
     A field is valid when it wholly matches an optional ``-`` and digits.  ``rejects`` lists the
-    distinct invalid fields in code-point order; the distinct set is formed by a distributed
-    ``groupBy`` before the single final row is assembled.
+    distinct invalid fields in code-point order, assembled in one row after a distributed ``groupBy``.  A
+    valid integer that does not fit 64 bits is an error.
     """
     toks = split_keep(F.col(col), " ")
     staged = materialize_row(lines.select(F.size(toks).alias("_n"), token(toks, 1).alias("field")))
     fields = staged.where(F.col("_n") >= 2).select("field")
     valid = F.col("field").rlike(MINUS_INT_PATTERN)
-    # Valid fields are only summed (partial aggregation, nothing per field is shuffled); invalid fields
-    # are made distinct by a distributed groupBy before the single result row collects them.
-    valid_part = fields.where(valid).select(
-        F.lit(None).cast("string").alias("field"),
-        parse_long(F.col("field"), MINUS_INT_PATTERN).alias("_v"),
-        F.lit(1).cast("bigint").alias("_valid"),
-        F.lit(0).cast("bigint").alias("_invalid"),
-    )
-    invalid_part = fields.where(~valid).groupBy("field").agg(F.count(F.lit(1)).alias("_invalid")).select(
-        "field", F.lit(None).cast("bigint").alias("_v"), F.lit(0).cast("bigint").alias("_valid"), "_invalid"
-    )
-    both = valid_part.unionByName(invalid_part)
-    return both.agg(
-        F.coalesce(F.sum("_v"), F.lit(0)).cast("bigint").alias("total"),
-        F.coalesce(F.sum("_valid"), F.lit(0)).cast("bigint").alias("valid"),
-        F.coalesce(F.sum("_invalid"), F.lit(0)).cast("bigint").alias("invalid"),
-        F.sort_array(F.collect_list("field")).alias("rejects"),
-    )
+    number = parse_long(F.col("field"), MINUS_INT_PATTERN)
+    checked = F.when(valid, F.coalesce(number, F.raise_error(F.concat(F.lit("integer beyond 64 bits: "), F.col("field"))).cast("bigint")))
+    # All valid fields share one group, so each task sends one row for them and one per distinct reject.
+    groups = fields.select(F.when(~valid, F.col("field")).alias("reject"), checked.alias("_v")).groupBy("reject").agg(
+        F.sum("_v").alias("_total"), F.count("_v").alias("_valid"), F.count("reject").alias("_invalid"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    return groups.agg(total("_total").alias("total"), total("_valid").alias("valid"), total("_invalid").alias("invalid"),
+                      F.sort_array(F.collect_list("reject")).alias("rejects"))

@@ -18,8 +18,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     job (or one database query), and beyond the bound the planner keeps a sort-merge join, which
     adaptive execution may still turn into a broadcast at run time.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def materialize_row(df: DataFrame) -> DataFrame:

@@ -59,13 +59,12 @@ def salt_of(*cols: Column, salts: int) -> Column:
 def salted_word_count(lines: DataFrame, col: str = "value", salts: int = 10, sort: bool = True) -> DataFrame:
     """Two-stage word count: per (word, salt), then per word.  Equal to :func:`word_count`.
 
-    The salt is a separate column hashed from the line and the token's position, so hyphens or other
-    characters inside words never interfere, and the result does not depend on partitioning.
+    The salt is a separate column hashed from a row number and the token's position, so equal lines
+    spread too, and the line itself is not carried along with its words.
     """
-    toks = lines.select(
-        F.col(col).alias("_line"), F.posexplode(split_drop_trailing(F.col(col), " ")).alias("_pos", "word")
-    )
-    salted = toks.select("word", salt_of(F.col("_line"), F.col("_pos"), salts=salts).alias("_salt"))
+    rows = lines.select(F.monotonically_increasing_id().alias("_row"), split_drop_trailing(F.col(col), " ").alias("_words"))
+    toks = rows.select("_row", F.posexplode("_words").alias("_pos", "word"))
+    salted = toks.select("word", salt_of(F.col("_row"), F.col("_pos"), salts=salts).alias("_salt"))
     partial = salted.groupBy("word", "_salt").agg(F.count(F.lit(1)).alias("_n"))
     counts = partial.groupBy("word").agg(F.sum("_n").cast("bigint").alias("count"))
     return counts.orderBy(F.col("count").desc(), F.col("word")) if sort else counts

@@ -194,7 +194,8 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select("line", "reason")
 
 
-def classify_raw_log(lines: DataFrame, value_col: str = "value", site_prefix: str = SITE_PREFIX, zone: str = "UTC") -> DataFrame:
+def classify_raw_log(lines: DataFrame, value_col: str = "value", site_prefix: str = SITE_PREFIX, zone: str = "UTC",
+                     exact: bool = False) -> DataFrame:
     """Raw server lines through formatting and validation in one pass.
 
     Each line is formatted as :func:`format_access_log` does and the result is validated as
@@ -217,6 +218,7 @@ def classify_raw_log(lines: DataFrame, value_col: str = "value", site_prefix: st
         staged,
         "_fields",
         site_prefix,
+        exact,
         line_col="_line",
         time_override_col="_no_time",
         fields_override_col="_short",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logmill.operators import keyvalues, text
 from logmill.plans.tables import table
+from logmill.session import checkpoint_root
 from logmill.sinks import files as file_sinks
 from logmill.sources import files as file_sources
 
@@ -57,7 +58,8 @@ def running_total(spark: SparkSession, folder: str) -> DataFrame:
 
 def word_count_job(spark: SparkSession, src: str, out_path: str) -> DataFrame:
     """Count the words of the text files under ``src`` and write ``(word,count)`` lines to ``out_path``."""
-    counts = text.word_count(file_sources.scan_text(spark, src))
+    checkpoint_root(spark)
+    counts = text.word_count(file_sources.scan_text(spark, src)).checkpoint()
     file_sinks.write_text(counts, out_path, file_sinks.tuple_line(["word", "count"]))
     return counts
 

@@ -9,7 +9,7 @@ from logmill.operators import pageviews
 from logmill.operators.relational import join_metrics
 from logmill.plans.tables import table
 from logmill.sinks import files as file_sinks
-from logmill.session import work_path
+from logmill.session import checkpoint_root, work_path
 
 
 def clean_page_views(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,7 +19,8 @@ def clean_page_views(spark: SparkSession, folder: str) -> DataFrame:
 
 def pv_uv(spark: SparkSession, folder: str) -> DataFrame:
     """``minute, pv, uv`` per minute, also written as tab-separated text lines."""
-    out = pageviews.pv_uv(pageviews.clean_page_views(table(spark, folder, "page_view_lines")))
+    checkpoint_root(spark)
+    out = pageviews.pv_uv(pageviews.clean_page_views(table(spark, folder, "page_view_lines"))).checkpoint()
     file_sinks.write_text(out, work_path(spark, "pv-uv"), file_sinks.text_line(["minute", "pv", "uv"]))
     return out
 

@@ -109,10 +109,9 @@ def scan_orc_access(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def access_day_upsert(spark: SparkSession, folder: str, days: tuple[str, ...] = ("20260304", "20260305")) -> DataFrame:
-    """Replace two days of the formatted-log dataset with the raw-log rows of those days, twice."""
+    """Replace two days of the formatted-log dataset with the raw-log rows of those days."""
     _, path = _clean_lines_to_dataset(spark, folder)
     batch = access_from_raw(spark, folder).where(F.col("day").isin(*days))
-    access_jobs.upsert_days(batch, path)
     return access_jobs.upsert_days(batch, path)
 
 

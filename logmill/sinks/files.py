@@ -60,8 +60,10 @@ def write_parquet_partitioned(
 
 
 def write_csv(df: DataFrame, path: str, by: str | Sequence[str] | None = None, mode: str = "error",
-              rebalance: bool = True) -> None:
-    """CSV with a header, optionally partitioned by ``by``.
+              rebalance: bool = True, header: bool = True) -> None:
+    """CSV, optionally partitioned by ``by``, with every value as it is: spaces, quotes and line breaks stay.
+
+    Values with line breaks need a reader with ``multi_line``.
 
     A partitioned write is rebalanced on the partition columns first (see
     :func:`write_parquet_partitioned`), so each partition gets a few sized files.
@@ -70,10 +72,10 @@ def write_csv(df: DataFrame, path: str, by: str | Sequence[str] | None = None, m
         cols = [by] if isinstance(by, str) else list(by)
         if rebalance:
             df = df.hint("rebalance", *cols)
-        writer = df.write.mode(mode).option("header", True).partitionBy(*cols)
+        writer = df.write.partitionBy(*cols)
     else:
-        writer = df.write.mode(mode).option("header", True)
-    writer.csv(path)
+        writer = df.write
+    writer.mode(mode).options(header=header, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
 
 
 def write_json(df: DataFrame, path: str, mode: str = "error", keep_nulls: bool = False) -> None:

@@ -40,14 +40,18 @@ def scan_delimited(spark: SparkSession, path: str, sep: str, schema: T.StructTyp
     return parse_delimited(scan_text(spark, path), sep, schema)
 
 
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType | str, header: bool = False) -> DataFrame:
-    """CSV with a fixed schema (headerless by default); partition folders add their columns."""
-    return spark.read.schema(schema).option("header", header).csv(path)
+def scan_csv(spark: SparkSession, path: str, schema: T.StructType | str, header: bool = False,
+             multi_line: bool = False) -> DataFrame:
+    """CSV with a fixed schema (headerless by default); partition folders add their columns.
+
+    ``multi_line`` reads values that hold line breaks; each file then goes to one task whole.
+    """
+    return spark.read.schema(schema).options(header=header, escape='"', multiLine=multi_line).csv(path)
 
 
 def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """CSV with a header row and column types inferred from the data (one extra pass over the files)."""
-    return spark.read.option("header", True).option("inferSchema", True).csv(path)
+    return spark.read.option("header", True).option("inferSchema", True).option("escape", '"').csv(path)
 
 
 def scan_json(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:

@@ -116,9 +116,11 @@ def json_relay_values(records: DataFrame, now_ms: int | Column | None = None,
         now_ms if isinstance(now_ms, Column) else F.lit(int(now_ms))
     )
     v = F.trim(F.col("value"), F.lit(" \t\r\n"))
-    is_object = F.startswith(v, F.lit("{")) & F.json_object_keys(v).isNotNull()
-    kept = records.where(F.col("value").isNotNull() & is_object)
-    parts = [clock.cast("string")] + [F.coalesce(F.get_json_object(F.col("value"), f"$.{f}"), F.lit("null")) for f in fields]
+    # Spark's JSON functions stop after the first value, so the text is also tested inside an array and an object.
+    whole = (F.json_array_length(F.concat(F.lit("["), v, F.lit(",0]"))) == 2) & F.json_object_keys(F.concat(F.lit('{"x":'), v, F.lit("}"))).isNotNull()
+    parsed = F.try_parse_json(v)
+    kept = records.where(F.col("value").isNotNull() & F.startswith(v, F.lit("{")) & whole & parsed.isNotNull())
+    parts = [clock.cast("string")] + [F.coalesce(F.try_variant_get(parsed, f"$.{f}", "string"), F.lit("null")) for f in fields]
     return kept.select(F.concat_ws("\t", *parts).alias("value"))
 
 
@@ -222,9 +224,10 @@ def write_stream_files(stream: DataFrame, path: str, checkpoint: str, fmt: str =
 
 
 def stream_json_relay(records: DataFrame, checkpoint: str, brokers: str | None = None, topic: str | None = None,
-                      path: str | None = None, now_ms: int | None = None, trigger: Mapping | None = None) -> StreamingQuery:
+                      path: str | None = None, now_ms: int | None = None, trigger: Mapping | None = None,
+                      fields: tuple[str, ...] = ("date_dt", "relater_name")) -> StreamingQuery:
     """Relay JSON records as tab-joined text to a topic (or, with ``path``, to a file table)."""
-    values = json_relay_values(records, now_ms)
+    values = json_relay_values(records, now_ms, fields)
     if path:
         return write_stream_files(values, path, checkpoint, trigger=trigger)
     return write_stream_kafka(values, brokers, topic, checkpoint, trigger or {"processingTime": "1 second"})

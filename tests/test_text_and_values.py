@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 
 from logmill.operators import keyvalues, nested, pageviews, text
 
@@ -48,10 +49,21 @@ def test_clean_word_count_example(spark):
 
 
 def test_token_histogram_merges_tables(spark):
-    first = _lines(spark, ["hadoop,spark,hbase"] * 3 + ["hhhh,spark,hbase", "hadoop,hive,a", None])
-    second = _lines(spark, ["hadoop,spark,ttt", "y,spark,hbase", "tag, ,"])
-    got = _as_dict(text.token_histogram(first, second), "token", "count")
-    assert got == {"spark": 6, "hadoop": 5, "hbase": 5, "hhhh": 1, "hive": 1, "a": 1, "ttt": 1, "y": 1, "tag": 1}
+    # A blank and an empty token, a repeated one, and a padded one that stays as it is.
+    first, second = _lines(spark, ["red,green", "red,red,", None]), _lines(spark, ["green, ,blue", " red"])
+    assert _as_dict(text.token_histogram(first, second), "token", "count") == {"red": 3, "green": 2, "blue": 1, " red": 1}
+
+
+def test_salts_spread_equal_lines(spark, monkeypatch):
+    seen = []
+    own = text.salt_of
+    monkeypatch.setattr(text, "salt_of", lambda *c, salts: seen.append(c) or own(*c, salts=salts))
+    lines = _lines(spark, ["same"] * 1000)
+    assert _as_dict(text.salted_word_count(lines, salts=10), "word", "count") == {"same": 1000}
+    from pyspark.sql import functions as F
+
+    ids = lines.select(F.monotonically_increasing_id().alias("_row"), F.lit(0).alias("_pos"))
+    assert ids.select(own(*seen[0], salts=10)).distinct().count() == 10
 
 
 def test_top_values_keep_duplicates(spark):
@@ -78,10 +90,12 @@ def test_running_total_across_segments(spark):
 
 
 def test_sum_valid_integers(spark):
-    lines = _lines(spark, [f"k {v}" for v in ["1", "2a", "3", "4b", "5", "6", "7cd", "8", "9", "+1", "2a"]] + ["k", "k  1"])
+    # Valid: a plain, a negative and a zero-padded number.  A double space leaves an empty field; "k" has none.
+    lines = _lines(spark, ["k 17", "k -4", "k 0007", "k 0x1", "k +3", "k +3", "k 12.0", "k  5", "k"])
     r = keyvalues.sum_valid_integers(lines).collect()[0]
-    assert (r.total, r.valid, r.invalid) == (32, 6, 6)
-    assert r.rejects == ["", "+1", "2a", "4b", "7cd"]
+    assert (r.total, r.valid, r.invalid, r.rejects) == (20, 3, 5, ["", "+3", "0x1", "12.0"])
+    with pytest.raises(Exception, match="beyond 64 bits"):
+        keyvalues.sum_valid_integers(_lines(spark, ["k 99999999999999999999"])).collect()
 
 
 def test_page_views_fixture(spark):

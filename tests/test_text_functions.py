@@ -60,10 +60,13 @@ def test_parse_long_rejects_padding_and_overflow(spark):
 def test_double_text_is_plain_decimal(spark):
     from logmill.functions.text import double_text
 
-    vals = [1000.0, 5555.55, 1e7, 123456789.25, 0.0001, -2.5e-5, 0.5, 1e300]
+    vals = [1000.0, 81.25, 1e7, 123456789.25, 0.0001, -2.5e-5, 0.5, 1e300]
     got = [r[0] for r in spark.createDataFrame([(v,) for v in vals], "x double").select(double_text(F.col("x"))).collect()]
-    assert got[:7] == ["1000.0", "5555.55", "10000000.0", "123456789.25", "0.0001", "-0.000025", "0.5"]
-    assert float(got[7]) == 1e300
+    assert got[:7] == ["1000.0", "81.25", "10000000.0", "123456789.25", "0.0001", "-0.000025", "0.5"]
+    assert got[7] == "1" + "0" * 300 + ".0"
+    edge = [1e-19, 1e20, 0.00012345678901234567, -1.2345e10, float("nan")]
+    got = [r[0] for r in spark.createDataFrame([(v,) for v in edge], "x double").select(double_text(F.col("x"))).collect()]
+    assert got == ["0." + "0" * 18 + "1", "1" + "0" * 20 + ".0", "0.00012345678901234567", "-12345000000.0", "NaN"]
 
 
 def test_ipv4_parse_matches_pattern(spark):
@@ -73,7 +76,7 @@ def test_ipv4_parse_matches_pattern(spark):
 
     pat = re.compile(IPV4_PATTERN.replace(r"\z", r"\Z"))
     ips = ["10.1.0.7", "0.0.0.0", "255.255.255.255", "256.1.1.1", "10.0.0.256", " 10.1.0.7", "10.1.0.7 ", "-",
-           "1.2.3", "1.2.3.4.5", "1..2.3", "+1.2.3.4", "01.002.0003.4", "1.2.3.4\n", "١.2.3.4", "", "12345678901.1.1.1"]
+           "1.2.3", "1.2.3.4.5", "1..2.3", "+1.2.3.4", "01.002.0003.4", "1.2.3.4\n", "١.2.3.4", "", "12345678901.1.1.1", "00000000010.1.0.7"]
     got = [r[0] for r in spark.createDataFrame([(i,) for i in ips], "ip string").select(ipv4_to_long(F.col("ip"))).collect()]
     for ip, value in zip(ips, got):
         m = pat.match(ip)

@@ -6,9 +6,18 @@ from pyspark.sql import functions as F
 
 from logmill.operators import iprange, weblog
 
-# Made-up formatted log line and range for these tests.
-BASE = "2017-05-11 14:09:14\thttp://www.example.com/video/4500\t304\t10.1.0.7"
-RANGES = [(167837696, 167903231, "north")]  # 10.1.0.0/16
+RANGES = [(184549376, 184614911, "harbour")]  # 11.0.0.0/16
+SITE = "http://www.example.com/"
+
+
+def line(time="2026-02-28 23:59:59", url=SITE + "video/81", traffic="90", ip="11.0.200.9"):
+    """A formatted log line; each test sets the field it is about."""
+    return "\t".join([time, url, traffic, ip])
+
+
+def raw(clock="05/Mar/2026:07:08:09 +0800", ip="11.0.200.9"):
+    """A raw server line with the given clock."""
+    return f'{ip} - - [{clock}] "GET /v HTTP/1.1" 200 512 "www.example.com" "{SITE}video/81"'
 
 
 def _ranges(spark):
@@ -24,39 +33,35 @@ def _one(spark, line, exact=False):
     return weblog.accepted_access(c, _ranges(spark)).collect()[0]
 
 
-def test_base_line(spark):
-    r = _one(spark, BASE)
-    assert (r.content_type, r.content_id, r.traffic, r.city, r.day) == ("video", 4500, 304, "north", "20170511")
+def test_fields_of_an_accepted_line(spark):
+    r = _one(spark, line())
+    assert (r.content_type, r.content_id, r.traffic, r.city, r.day) == ("video", 81, 90, "harbour", "20260228")
 
 
 def test_path_variants(spark):
-    trailing = _one(spark, BASE.replace("video/4500", "video/4500/"))
-    assert (trailing.content_type, trailing.content_id) == ("video", 4500)
-    three = _one(spark, BASE.replace("video/4500", "video/4500/0"))
-    assert (three.content_type, three.content_id) == ("video", 4500)
-    strict = _one(spark, BASE.replace("video/4500", "video/4500/0"), exact=True)
-    assert (strict.content_type, strict.content_id) == ("", 0)
-    one = _one(spark, BASE.replace("video/4500", "about"))
-    assert (one.content_type, one.content_id) == ("", 0)
+    kind = lambda path, exact=False: (lambda r: (r.content_type, r.content_id))(_one(spark, line(url=SITE + path), exact))
+    assert kind("video/81/") == ("video", 81)
+    assert kind("article/5/2") == ("article", 5)
+    assert kind("article/5/2", exact=True) == ("", 0)
+    assert kind("help") == ("", 0)
 
 
 def test_reject_reasons(spark):
-    assert _one(spark, BASE.replace("video/4500", "video/abc")) == "content_id"
-    assert _one(spark, BASE.replace("video/4500", "video/4500?x=1")) == "content_id"
-    assert _one(spark, BASE.replace("http://www.example.com/video/4500", "-")) == "url"
-    assert _one(spark, BASE.replace("\t304\t", "\t-\t")) == "traffic"
-    assert _one(spark, BASE.replace("\t304\t", "\t 304\t")) == "traffic"
-    assert _one(spark, BASE.replace("2017-05-11 14:09:14", "2017")) == "time"
-    assert _one(spark, BASE.rsplit("\t", 1)[0]) == "fields"
+    assert _one(spark, line(url=SITE + "video/new")) == "content_id"
+    assert _one(spark, line(url=SITE + "video/81?from=mail")) == "content_id"
+    assert _one(spark, line(url="-")) == "url"
+    assert _one(spark, line(traffic="-")) == "traffic"
+    assert _one(spark, line(traffic=" 90")) == "traffic"
+    assert _one(spark, line(time="2026")) == "time"
+    assert _one(spark, "2026-02-28 23:59:59\tu\t1") == "fields"
     # The first failing test wins: a bad traffic field hides a bad URL.
-    assert _one(spark, "2017\t-\t-\tx") == "traffic"
+    assert _one(spark, line("2026", "-", "-", "x")) == "traffic"
 
 
 def test_signed_traffic_and_unknown_city(spark):
-    r = _one(spark, BASE.replace("\t304\t", "\t+304\t").replace("10.1.0.7", "10.2.0.0"))
-    assert (r.traffic, r.city) == (304, "unknown")
-    bad_ip = _one(spark, BASE.replace("10.1.0.7", "10.1.0.256"))
-    assert bad_ip.city == "unknown"
+    r = _one(spark, line(traffic="+7", ip="11.1.0.0"))
+    assert (r.traffic, r.city) == (7, "unknown")
+    assert _one(spark, line(ip="11.0.0.256")).city == "unknown"
 
 
 def test_accepted_plus_rejected_is_input(spark, data_dir):
@@ -66,46 +71,23 @@ def test_accepted_plus_rejected_is_input(spark, data_dir):
     assert accepted.count() + weblog.rejected_lines(c).count() == lines.count()
 
 
-# Made-up raw server log line.
-RAW = ('10.1.0.7 - - [10/Nov/2016:00:01:02 +0800] "GET /api HTTP/1.1" 200 813 "www.example.com" '
-       '"http://www.example.com/video/45"')
-
-
 def test_format_raw_line_in_two_zones(spark):
-    lines = spark.createDataFrame([(RAW,)], "value string")
+    lines = spark.createDataFrame([(raw(),)], "value string")
     utc = weblog.format_access_log(lines, zone="UTC").collect()[0]
-    assert (utc.time, utc.url, utc.traffic, utc.ip) == ("2016-11-09 16:01:02", "http://www.example.com/video/45", "813", "10.1.0.7")
-    local = weblog.format_access_log(lines, zone="Asia/Shanghai").collect()[0]
-    assert local.time == "2016-11-10 00:01:02"
-
-
-def test_format_ignores_session_zone(spark):
-    lines = spark.createDataFrame([(RAW,)], "value string")
-    old = spark.conf.get("spark.sql.session.timeZone")
-    try:
-        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
-        assert weblog.format_access_log(lines).collect()[0].time == "2016-11-09 16:01:02"
-    finally:
-        spark.conf.set("spark.sql.session.timeZone", old)
+    assert (utc.time, utc.url, utc.traffic, utc.ip) == ("2026-03-04 23:08:09", SITE + "video/81", "512", "11.0.200.9")
+    assert weblog.format_access_log(lines, zone="Asia/Shanghai").collect()[0].time == "2026-03-05 07:08:09"
 
 
 def test_bad_clocks_give_null_time(spark):
-    bad = [
-        RAW.replace("10/Nov/2016", "31/Feb/2016"),
-        RAW.replace("10/Nov/2016", "1/Nov/2016"),
-        RAW.replace("10/Nov/2016", "10/nov/2016"),
-        RAW.replace("00:01:02", "24:01:02"),
-        RAW.replace("[10/Nov/2016:00:01:02 +0800]", "[??/???/????:00:01:02 +0800]"),
-    ]
-    lines = spark.createDataFrame([(b,) for b in bad], "value string")
+    bad = ["30/Feb/2026:07:08:09 +0800", "5/Mar/2026:07:08:09 +0800", "05/MAR/2026:07:08:09 +0800", "05/Mar/2026:25:08:09 +0800", "never"]
+    lines = spark.createDataFrame([(raw(b + " x" * (" " not in b)),) for b in bad], "value string")
     assert [r.time for r in weblog.format_access_log(lines).collect()] == [None] * len(bad)
 
 
 def test_short_raw_lines_are_dropped_or_rejected(spark):
-    lines = spark.createDataFrame([("10.0.0.1 - - [10/Nov/2016:00:01:02",), ("",)], "value string")
+    lines = spark.createDataFrame([("11.0.0.1 - -",), ("",)], "value string")
     assert weblog.format_access_log(lines).count() == 0
-    reasons = [r.reason for r in weblog.classify_raw_log(lines).collect()]
-    assert reasons == ["fields", "fields"]
+    assert [r.reason for r in weblog.classify_raw_log(lines).collect()] == ["fields", "fields"]
 
 
 def test_range_problems(spark):
@@ -131,11 +113,11 @@ def test_city_join_is_not_nested_loop(spark, data_dir):
 
 
 def test_extract_content_alone(spark):
-    urls = ["http://www.example.com/video/4500/", "http://www.example.com/video/4500/0", "http://www.example.com/about",
+    urls = ["http://www.example.com/video/81/", "http://www.example.com/video/81/0", "http://www.example.com/about",
             "http://www.example.com/video/x", "http://other.example.org/video/1"]
     df = spark.createDataFrame([(u,) for u in urls], "url string")
     loose = [(r.content_type, r.content_id, r.content_ok) for r in weblog.extract_content(df).collect()]
-    assert loose == [("video", 4500, True), ("video", 4500, True), ("", 0, True), ("video", None, False), (None, None, False)]
+    assert loose == [("video", 81, True), ("video", 81, True), ("", 0, True), ("video", None, False), (None, None, False)]
     strict = [(r.content_type, r.content_id) for r in weblog.extract_content(df, exact=True).collect()]
     assert strict[1] == ("", 0)
 
@@ -143,25 +125,26 @@ def test_extract_content_alone(spark):
 def test_normalize_log_time_column(spark):
     from logmill.functions.timefmt import normalize_log_time
 
-    df = spark.createDataFrame([("[10/Nov/2016:00:01:02 +0800]",), ("[10/Nov/2016:00:01:02 -0130]",)], "t string")
+    # East and west of UTC, and an offset that no place uses.
+    clocks = ["[05/Mar/2026:07:08:09 +0800]", "[31/Dec/2025:23:00:00 -0130]", "[02/Jan/2026:01:00:00 +2500]"]
+    df = spark.createDataFrame([(c,) for c in clocks], "t string")
     got = [r[0] for r in df.select(normalize_log_time(F.col("t"))).collect()]
-    assert got == ["2016-11-09 16:01:02", "2016-11-10 01:31:02"]
+    assert got == ["2026-03-04 23:08:09", "2026-01-01 00:30:00", "2026-01-01 00:00:00"]
 
 
-def test_clock_text_inside_a_daylight_saving_gap_of_the_session_zone(spark):
-    # 02:30 on 2016-03-13 does not exist in New York; the UTC text must still be 02:30.
-    line = RAW.replace("[10/Nov/2016:00:01:02 +0800]", "[13/Mar/2016:10:30:00 +0800]")
-    lines = spark.createDataFrame([(line,)], "value string")
+def test_clock_text_does_not_pass_through_the_session_zone(spark):
+    # 02:30 on 8 March 2026 does not exist in New York; the UTC text must still be 02:30.
+    lines = spark.createDataFrame([(raw("08/Mar/2026:10:30:00 +0800"),)], "value string")
     old = spark.conf.get("spark.sql.session.timeZone")
     try:
         spark.conf.set("spark.sql.session.timeZone", "America/New_York")
-        assert weblog.format_access_log(lines).collect()[0].time == "2016-03-13 02:30:00"
+        assert weblog.format_access_log(lines).collect()[0].time == "2026-03-08 02:30:00"
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
 
 
 def test_overlapping_ranges_give_one_city_per_address(spark):
-    # Made-up ranges: an outer /16 with a nested range, plus a range crossing a block boundary.
+    # An outer /16 with a nested range, plus a range crossing a block boundary.
     rows = [(167837696, 167903231, "outer"), (167837796, 167837805, "inner"), (167903200, 167969000, "cross")]
     ranges = spark.createDataFrame(rows, "ip_start long, ip_end long, city string")
     ips = ["10.1.0.99", "10.1.0.100", "10.1.0.109", "10.1.0.110", "10.1.255.255", "10.2.0.5", "10.3.1.0", "x"]
@@ -173,25 +156,13 @@ def test_overlapping_ranges_give_one_city_per_address(spark):
     ])
 
 
-def test_large_range_table_falls_back_to_sort_merge_join(spark, data_dir):
+def test_large_range_table_leaves_the_log_in_place(spark, data_dir):
     folder = data_dir / "sf0.01"
     lines = spark.read.parquet(str(folder / "access_lines.parquet"))
     ranges = spark.read.parquet(str(folder / "ip_ranges.parquet"))
     ips = lines.select(F.get(F.split("value", "\t", -1), 3).alias("ip")).where(F.col("ip").isNotNull())
-    small = iprange.enrich_city(ips, ranges)
-    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    old_aqe = spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None)
-    try:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-        spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
-        large = iprange.enrich_city(ips, ranges, max_broadcast_rows=0)
-        rows = large.collect()
-        plan = large._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
-        if old_aqe is None:
-            spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
-        else:
-            spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", old_aqe)
-    assert "SortMergeJoin" in plan
-    assert sorted(rows) == sorted(small.collect())
+    sliced = iprange.enrich_city(ips, ranges, max_broadcast_rows=1000)
+    rows = sliced.collect()
+    plan = sliced._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") > 1 and "SortMergeJoin" not in plan and "hashpartitioning(_block" not in plan
+    assert sorted(rows) == sorted(iprange.enrich_city(ips, ranges).collect())
