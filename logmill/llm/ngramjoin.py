@@ -45,10 +45,10 @@ def _frequent(counts: DataFrame, least: int, most: int = 1_000_000) -> tuple[np.
     """
     sums = counts.groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= least).checkpoint()
     total = sums.agg(F.sum("n")).first()[0] or 0
-    hot = sums.where(F.col("n") >= total / most).toPandas()
-    hashes = hot["shingle"].to_numpy(np.int64).view(np.uint64)
+    hot = sums.where(F.col("n") >= total / most).toArrow()
+    hashes = hot["shingle"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
-    return hashes[order], hot["n"].to_numpy(np.int64)[order]
+    return hashes[order], hot["n"].to_numpy()[order]
 
 
 def _counted(shingles: np.ndarray, least: int) -> pa.RecordBatch:
