@@ -86,11 +86,12 @@ def common_prefix(n: int, percent: int) -> int:
 def components(edges: DataFrame) -> DataFrame:
     """``node, component`` of an undirected graph given as ``a, b``; the component is its smallest node.
 
-    Each round points every node to the neighbour (or itself) that a fresh hash puts first, and goes on
-    with the graph of those.  A random order shrinks chains as fast as stars, so the rounds are few.
+    Each round points every node to the first of its neighbours and itself, and goes on with the graph of
+    those.  First is the smallest in the first two rounds, which fold stars around their smallest node at
+    once, and later what a fresh hash puts first, which also shrinks long chains fast.
     """
     checkpoint_root(edges.sparkSession)
-    first = lambda c, seed: F.struct(F.xxhash64(c, F.lit(seed)).alias("h"), F.col(c).alias("up"))
+    first = lambda c, seed: F.struct((F.xxhash64(c, F.lit(seed)) if seed > 1 else F.col(c)).alias("h"), F.col(c).alias("up"))
     labels = None
     for seed in count():
         edges = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b" if labels is not None else "true").distinct().checkpoint()
@@ -235,11 +236,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = texts.join(broadcast_if_small(owners, 2_000_000), "id", "left_semi").mapInArrow(full, "set long, shingles binary").checkpoint()
     # Few sets are left, so the second order can go by exact counts among them.
     exact = spark.sparkContext.broadcast(_frequent(sets.mapInArrow(counted, "shingle long, n long"), 2))
-    groups_one = components(one)
-    groups_two = components(_candidates(sets.mapInArrow(second, "set long, need long, first array<long>")))
-    both = groups_one.select(F.col("node").alias("set"), F.col("component").alias("g1")).join(
-        groups_two.select(F.col("node").alias("set"), F.col("component").alias("g2")), "set")
-    linked = link_groups(sets.select("set", "shingles"), both.select("set", F.xxhash64("g1", "g2").alias("group")), percent)
+    groups = components(_candidates(sets.mapInArrow(second, "set long, need long, first array<long>")))
+    linked = link_groups(sets, groups.toDF("set", "group"), percent)
     whole = profiles.select("id", "n_shingles", "set").join(linked, profiles["set"] == linked["node"], "left").select(
         "id", "n_shingles", F.coalesce("component", "set").alias("part"))
     first = whole.where("n_shingles > 0").groupBy("part").agg(F.min("id").alias("least"))
