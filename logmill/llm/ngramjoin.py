@@ -25,11 +25,22 @@ from pyspark.sql import functions as F
 
 from logmill.llm.words import SPACE, blocks, hash_words, mix, windows
 from logmill.operators.planning import broadcast_if_small
-from logmill.session import checkpoint_root
+from logmill.session import work_path
 
 SEEDS = (0x51ED270B, 0x2545F491)
 
 
+def saved(df: DataFrame, rows: int | None = None) -> DataFrame:
+    """``df`` written to the shared working folder and read back, in few tasks if it has at most ``rows`` and these are few.
+
+    This ends its lineage as a checkpoint does, but the planner also learns the true size.  A checkpoint
+    keeps the estimate, which in loops with joins grows until planning alone takes all memory.
+    """
+    path = work_path(df.sparkSession, "step")
+    (df if rows is None else df.coalesce(1 + rows // 500_000)).write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _sets(batch: pa.RecordBatch, column: str, width: int) -> Iterator[tuple[int, np.ndarray]]:
     """Row number and sorted distinct shingle hashes of each text."""
     for a, b in blocks(batch, column):
@@ -43,7 +54,7 @@ def _frequent(counts: DataFrame, least: int, most: int = 1_000_000) -> tuple[np.
 
     The list has at most ``most`` entries: the least count is raised until the total divided by it fits.
     """
-    sums = counts.groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= least).checkpoint()
+    sums = counts.groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= least).transform(saved)
     total = sums.agg(F.sum("n")).first()[0] or 0
     hot = sums.where(F.col("n") >= total / most).toArrow()
     hashes = hot["shingle"].to_numpy().view(np.uint64)
@@ -86,24 +97,28 @@ def common_prefix(n: int, percent: int) -> int:
 def components(edges: DataFrame) -> DataFrame:
     """``node, component`` of an undirected graph given as ``a, b``; the component is its smallest node.
 
-    Each round points every node to the first of its neighbours and itself, and goes on with the graph of
-    those.  First is the smallest in the first two rounds, which fold stars around their smallest node at
-    once, and later what a fresh hash puts first, which also shrinks long chains fast.
+    Each round points every node to the first of its neighbours and itself, then follows the pointer once
+    more, and goes on with the graph of the nodes reached.  First is the smallest in the first round, which
+    folds stars around their smallest node at once, and later what a fresh hash puts first, which also
+    shrinks long chains fast.
     """
-    checkpoint_root(edges.sparkSession)
-    first = lambda c, seed: F.struct((F.xxhash64(c, F.lit(seed)) if seed > 1 else F.col(c)).alias("h"), F.col(c).alias("up"))
-    labels = None
+    first = lambda c, seed: F.struct((F.xxhash64(c, F.lit(seed)) if seed else F.col(c)).alias("h"), F.col(c).alias("up"))
+    labels, n = None, None
     for seed in count():
-        edges = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b" if labels is not None else "true").distinct().checkpoint()
-        if labels is not None and edges.isEmpty():
+        ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        edges = saved((ordered if labels is None else ordered.where("a <> b")).distinct(), n)
+        n = edges.count()
+        if labels is not None and not n:
             break
+        nodes = 2 * n if labels is None else nodes
         both = edges.union(edges.select("b", "a"))
-        up = both.groupBy("a").agg(F.min(first("b", seed)).alias("m")).select(F.col("a").alias("node"), F.least("m", first("a", seed))["up"].alias("up")).checkpoint()
-        labels = up.withColumnRenamed("up", "label") if labels is None else labels.join(
-            up.withColumnRenamed("node", "label"), "label", "left").select("node", F.coalesce("up", "label").alias("label")).checkpoint()
-        left, right = up.toDF("a", "x"), up.toDF("b", "y")
-        edges = edges.join(left, "a").join(right, "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
-    return labels.join(labels.groupBy("label").agg(F.min("node").alias("component")), "label").select("node", "component").checkpoint()
+        up = saved(both.groupBy("a").agg(F.min(first("b", seed)).alias("m")).select(F.col("a").alias("node"), F.least("m", first("a", seed))["up"].alias("up")), 2 * n)
+        far = up.join(up.toDF("up", "far"), "up").select("node", F.col("far").alias("up"))
+        labels = far.toDF("node", "label") if labels is None else labels.join(far.toDF("label", "up"), "label", "left").select(
+            "node", F.coalesce("up", "label").alias("label"))
+        edges = edges.join(far.toDF("a", "x"), "a").join(far.toDF("b", "y"), "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
+    labels = saved(labels, nodes)
+    return saved(labels.join(labels.groupBy("label").agg(F.min("node").alias("component")), "label").select("node", "component"), nodes)
 
 
 def _candidates(prefixes: DataFrame) -> DataFrame:
@@ -113,10 +128,10 @@ def _candidates(prefixes: DataFrame) -> DataFrame:
     """
     rows = prefixes.select("set", "need", F.explode("first").alias("shingle"))
     shared = (rows.groupBy("shingle").agg(F.min("set").alias("b"), F.max("set").alias("top")).where("b < top")
-              .select("shingle", "b").checkpoint())
-    met = rows.join(broadcast_if_small(shared, 2_000_000), "shingle").distinct().checkpoint()
+              .select("shingle", "b").transform(saved))
+    met = rows.join(broadcast_if_small(shared, 2_000_000), "shingle").distinct().transform(saved)
     enough = met.groupBy("set").agg(F.count(F.lit(1)).alias("n"), F.max("need").alias("need")).where("n >= need").select("set")
-    return met.join(enough, "set").select(F.col("set").alias("a"), "b").distinct().checkpoint()
+    return met.join(enough, "set").select(F.col("set").alias("a"), "b").distinct().transform(saved)
 
 
 def similar_pairs(sets: list[np.ndarray], percent: int, columns: int = 4096) -> np.ndarray:
@@ -173,23 +188,23 @@ def link_groups(sets: DataFrame, groups: DataFrame, percent: int, block: int = 4
     every = F.explode(F.sequence(F.lit(0), F.col("slots") - 1))
     sizes = groups.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     placed = groups.join(sizes, "group").withColumn("slots", at_most(F.col("n"))).select(
-        "set", "group", "n", "slots", F.pmod(F.xxhash64("set"), F.col("slots")).cast("int").alias("slot"), F.lit(False).alias("guest")).checkpoint()
+        "set", "group", "n", "slots", F.pmod(F.xxhash64("set"), F.col("slots")).cast("int").alias("slot"), F.lit(False).alias("guest")).transform(saved)
     large = placed.where("slots > 1")
     # About ``hubs`` members of each large group stand in all of its blocks.
     hub = large.where(F.pmod(F.xxhash64("set", F.lit(1)), F.col("n")) < hubs).withColumn("own", F.col("slot")).withColumn("slot", every).where("slot <> own")
-    spots = placed.unionByName(hub.drop("own")).select("set", "group", "slot", "guest").checkpoint()
-    edges = _links(sets.join(broadcast_if_small(spots, 2_000_000), "set"), percent, ["group", "slot"]).checkpoint()
+    spots = placed.unionByName(hub.drop("own")).select("set", "group", "slot", "guest").transform(saved)
+    edges = _links(sets.join(broadcast_if_small(spots, 2_000_000), "set"), percent, ["group", "slot"]).transform(saved)
     joined = components(edges)
     if large.isEmpty():
         return joined
-    known = large.join(joined.withColumnRenamed("node", "set"), "set", "left").withColumn("part", F.coalesce("component", "set")).checkpoint()
+    known = large.join(joined.withColumnRenamed("node", "set"), "set", "left").withColumn("part", F.coalesce("component", "set")).transform(saved)
     main = known.groupBy("group", "part").agg(F.count(F.lit(1)).alias("n")).groupBy("group").agg(F.max_by("part", F.struct("n", "part")).alias("main"))
     apart = known.join(main, "group").where("part <> main").select("set", "group", "slots")
     sheets = apart.groupBy("group").agg(at_most(F.count(F.lit(1))).alias("sheets"))
     guests = apart.join(sheets, "group").select("set", "group", every.alias("slot"), F.pmod(F.xxhash64("set", F.lit(2)), F.col("sheets")).cast("int").alias("sheet"), F.lit(True).alias("guest"))
     hosts = large.join(sheets, "group").select("set", "group", "slot", F.explode(F.sequence(F.lit(0), F.col("sheets") - 1)).alias("sheet"), "guest")
-    spots = hosts.unionByName(guests).checkpoint()
-    return components(edges.union(_links(sets.join(broadcast_if_small(spots, 2_000_000), "set"), percent, ["group", "slot", "sheet"])))
+    spots = hosts.unionByName(guests).transform(saved)
+    return components(joined.toDF("a", "b").union(_links(sets.join(broadcast_if_small(spots, 2_000_000), "set"), percent, ["group", "slot", "sheet"])))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 75) -> DataFrame:
@@ -199,7 +214,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     without an id takes its component's id.
     """
     spark = docs.sparkSession
-    checkpoint_root(spark)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
     hot = spark.sparkContext.broadcast(_frequent(repeated_shingles(texts, "text", width), 10))
@@ -229,11 +243,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                                               pa.array([prefix(s, exact.value, SEEDS[1], percent).view(np.int64) for s in sets], pa.list_(pa.int64()))],
                                              names=["set", "need", "first"])
 
-    profiles = texts.mapInArrow(profile, f"id {kind}, n_shingles long, set long, need long, first array<long>").checkpoint()
+    profiles = texts.mapInArrow(profile, f"id {kind}, n_shingles long, set long, need long, first array<long>").transform(saved)
     one = _candidates(profiles.where("n_shingles > 0"))
     owners = (profiles.join(broadcast_if_small(one.select(F.col("a").alias("set")).distinct(), 2_000_000), "set")
-              .groupBy("set").agg(F.min("id").alias("id")).select("id").checkpoint())
-    sets = texts.join(broadcast_if_small(owners, 2_000_000), "id", "left_semi").mapInArrow(full, "set long, shingles binary").checkpoint()
+              .groupBy("set").agg(F.min("id").alias("id")).select("id").transform(saved))
+    sets = texts.join(broadcast_if_small(owners, 2_000_000), "id", "left_semi").mapInArrow(full, "set long, shingles binary").transform(saved)
     # Few sets are left, so the second order can go by exact counts among them.
     exact = spark.sparkContext.broadcast(_frequent(sets.mapInArrow(counted, "shingle long, n long"), 2))
     groups = components(_candidates(sets.mapInArrow(second, "set long, need long, first array<long>")))
