@@ -72,8 +72,9 @@ def repeated_shingles(docs: DataFrame, text_col: str, width: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in blocks(batch, text_col, 32_000_000):
-                words, _ = hash_words(batch[text_col].slice(a, b - a), SPACE)
-                yield _counted(windows(words, width), 2)
+                part = batch.slice(a, b - a)
+                words = [hash_words(part[text_col].slice(c, d - c), SPACE)[0] for c, d in blocks(part, text_col)]
+                yield _counted(windows(np.concatenate(words), width), 2)
 
     return docs.select(text_col).mapInArrow(run, "shingle long, n long")
 
