@@ -13,7 +13,7 @@ these, and only what stays apart is compared with every block.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 from itertools import count
 
@@ -34,11 +34,17 @@ def saved(df: DataFrame, rows: int | None = None) -> DataFrame:
     """``df`` written to the shared working folder and read back, in few tasks if it has at most ``rows`` and these are few.
 
     This ends its lineage as a checkpoint does, but the planner also learns the true size.  A checkpoint
-    keeps the estimate, which in loops with joins grows until planning alone takes all memory.
+    keeps the estimate, which in loops with joins grows until planning alone takes all memory.  What was
+    shuffled for the table is of no further use and is removed once it is written.
     """
-    path = work_path(df.sparkSession, "step")
-    (df if rows is None else df.coalesce(1 + rows // 500_000)).write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, cleanup = df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    path, before = work_path(spark, "step"), spark.conf.get(cleanup)
+    spark.conf.set(cleanup, "true")
+    try:
+        (df if rows is None else df.coalesce(1 + rows // 500_000)).write.parquet(path)
+    finally:
+        spark.conf.set(cleanup, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def _sets(batch: pa.RecordBatch, column: str, width: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -62,23 +68,6 @@ def _frequent(counts: DataFrame, least: int, most: int = 1_000_000) -> tuple[np.
     return hashes[order], hot["n"].to_numpy()[order]
 
 
-def _counted(shingles: np.ndarray, least: int) -> pa.RecordBatch:
-    found, n = np.unique(shingles, return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(found[n >= least].view(np.int64)), pa.array(n[n >= least])], names=["shingle", "n"])
-
-
-def repeated_shingles(docs: DataFrame, text_col: str, width: int) -> DataFrame:
-    """``shingle, n`` of those that stand more than once in a block of texts, over all documents."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a, b in blocks(batch, text_col, 32_000_000):
-                part = batch.slice(a, b - a)
-                words = [hash_words(part[text_col].slice(c, d - c), SPACE)[0] for c, d in blocks(part, text_col)]
-                yield _counted(windows(np.concatenate(words), width), 2)
-
-    return docs.select(text_col).mapInArrow(run, "shingle long, n long")
-
-
 def prefix(shingles: np.ndarray, hot: tuple[np.ndarray, np.ndarray], seed: int, percent: int) -> np.ndarray:
     """The first shingles of a set under one order: rare before frequent, then by a seeded hash."""
     n = len(shingles)
@@ -90,11 +79,6 @@ def prefix(shingles: np.ndarray, hot: tuple[np.ndarray, np.ndarray], seed: int,
     return shingles[np.lexsort((rank, seen))[:n - -(-percent * n // 100) + 1 + n // 10]]
 
 
-def common_prefix(n: int, percent: int) -> int:
-    """How many prefix shingles a set of ``n`` must have in common with any partner that is similar enough."""
-    return -(-percent * n // 100) // 10 + 1
-
-
 def components(edges: DataFrame) -> DataFrame:
     """``node, component`` of an undirected graph given as ``a, b``; the component is its smallest node.
 
@@ -122,17 +106,84 @@ def components(edges: DataFrame) -> DataFrame:
     return saved(labels.join(labels.groupBy("label").agg(F.min("node").alias("component")), "label").select("node", "component"), nodes)
 
 
-def _candidates(prefixes: DataFrame) -> DataFrame:
-    """``a, b`` of the sets (``set, need, first``) with enough shared shingles in their prefix.
+def _tally(a: np.ndarray, b: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs and the sum of their weights."""
+    if not len(a):
+        return a, b, weight
+    order = np.lexsort((b, a))
+    a, b = a[order], b[order]
+    first = np.flatnonzero(np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])]))
+    return a[first], b[first], np.add.reduceat(weight[order], first)
 
-    ``b`` is the smallest set with such a shingle, so sets that share one are joined through it.
+
+def meetings(rows: DataFrame, first: Callable[[pa.RecordBatch], Iterator[tuple[int, np.ndarray]]], slices: int, paired: bool) -> DataFrame:
+    """``a, b, n``: set ``a`` has ``n`` prefix shingles in common with others, of which ``b`` is one.
+
+    ``first`` gives the key and prefix of each set of a batch.  Unless ``paired``, ``b`` is ``a``.  A set that
+    stands in several tasks may be counted more than once.
+
+    Shingles travel as packed arrays, one for each of the ``slices`` of their hashes.  A task sends a shingle
+    once, however many of its sets have it, so one that is in most sets costs no more than a row per task.
     """
-    rows = prefixes.select("set", "need", F.explode("first").alias("shingle"))
-    shared = (rows.groupBy("shingle").agg(F.min("set").alias("b"), F.max("set").alias("top")).where("b < top")
-              .select("shingle", "b").transform(saved))
-    met = rows.join(broadcast_if_small(shared, 2_000_000), "shingle").distinct().transform(saved)
-    enough = met.groupBy("set").agg(F.count(F.lit(1)).alias("n"), F.max("need").alias("need")).where("n >= need").select("set")
-    return met.join(enough, "set").select(F.col("set").alias("a"), "b").distinct().transform(saved)
+    def pack(held: dict[int, np.ndarray]) -> pa.RecordBatch:
+        shingles = np.concatenate(list(held.values()))
+        sets = np.repeat(np.fromiter(held, np.int64, len(held)), [len(s) for s in held.values()])
+        code = ((shingles >> np.uint64(32)) % np.uint64(slices)) << np.uint64(32) | shingles & np.uint64(0xFFFFFFFE)
+        order = np.argsort(code)
+        code, sets = code[order], sets[order]
+        start = np.flatnonzero(np.concatenate([[True], code[1:] != code[:-1]]))
+        size, least = np.diff(np.append(start, len(code))), np.minimum.reduceat(sets, start)
+        met = np.repeat(size > 1, size)
+        a, b, n = _tally(sets[met], np.repeat(least, size)[met] if paired else sets[met], np.ones(met.sum(), np.int64))
+        # The lowest bit tells that the set was counted here.
+        sent = code[start] | (size > 1).astype(np.uint64)
+        part = (sent >> np.uint64(32)).astype(np.int32)
+        cuts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
+        split = lambda x: [v.tobytes() for v in np.split(x, cuts[1:])]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.append(part[cuts], part[len(part) // 2])), pa.array(split(sent.astype(np.uint32)) + [n.tobytes()], pa.binary()),
+             pa.array(split(least) + [a.tobytes()], pa.binary()), pa.array([None] * len(cuts) + [b.tobytes()], pa.binary())], names=["slice", "codes", "sets", "others"])
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = {}, 0
+        for batch in batches:
+            for key, shingles in first(batch):
+                if len(shingles) and key not in held:
+                    held[key] = shingles
+                    size += len(shingles)
+                if size > 2_000_000:
+                    yield pack(held)
+                    held, size = {}, 0
+        if held:
+            yield pack(held)
+
+    def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        result = lambda a, b, n: pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(n)], names=["a", "b", "n"])
+        codes, sets = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
+        for batch in batches:
+            for c, s, o in zip(*(batch[name].to_pylist() for name in ("codes", "sets", "others"))):
+                if o is None:
+                    codes.append(np.frombuffer(c, np.uint32))
+                    sets.append(np.frombuffer(s, np.int64))
+                else:
+                    yield result(*(np.frombuffer(x, np.int64) for x in (s, o, c)))
+        code, owner = np.concatenate(codes), np.concatenate(sets)
+        if len(code):
+            order = np.argsort(code >> 1, kind="stable")
+            code, owner = code[order], owner[order]
+            start = np.flatnonzero(np.concatenate([[True], code[1:] >> 1 != code[:-1] >> 1]))
+            size, least = np.diff(np.append(start, len(code))), np.minimum.reduceat(owner, start)
+            met = np.repeat((np.maximum.reduceat(code & 1, start) > 0) | (least < np.maximum.reduceat(owner, start)), size)
+            yield result(*_tally(owner[met], np.repeat(least, size)[met] if paired else owner[met], 1 - (code[met] & 1).astype(np.int64)))
+
+    packed = rows.mapInArrow(send, "slice int, codes binary, sets binary, others binary")
+    return packed.repartitionById(slices, "slice").mapInArrow(receive, "a long, b long, n long")
+
+
+def _enough(met: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """Rows of ``sizes`` (``set, n_shingles``) whose set has as many shared shingles in its prefix as a partner would need."""
+    counts = met.groupBy(F.col("a").alias("set")).agg(F.sum("n").alias("n")).transform(saved)
+    return sizes.join(broadcast_if_small(counts, 2_000_000), "set").where(f"n >= ({percent} * n_shingles + 99) div 100 div 10 + 1")
 
 
 def similar_pairs(sets: list[np.ndarray], percent: int, columns: int = 4096) -> np.ndarray:
@@ -217,16 +268,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
-    hot = spark.sparkContext.broadcast(_frequent(repeated_shingles(texts, "text", width), 10))
     key = lambda s: int.from_bytes(blake2b(s.tobytes(), digest_size=8).digest(), "little", signed=True)
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(len(s), key(s), common_prefix(len(s), percent), prefix(s, hot.value, SEEDS[0], percent).view(np.int64) if len(s) else [])
-                    for _, s in _sets(batch, "text", width)]
-            n, sets, need, first = zip(*rows) if rows else ([], [], [], [])
-            yield pa.RecordBatch.from_arrays([batch["id"], *(pa.array(x, pa.int64()) for x in (n, sets, need)), pa.array(first, pa.list_(pa.int64()))],
-                                             names=["id", "n_shingles", "set", "need", "first"])
+            for a, b in blocks(batch, "text", 16_000_000):
+                part = batch.slice(a, b - a)
+                sets = [s for _, s in _sets(part, "text", width)]
+                found, n = np.unique(np.concatenate(sets), return_counts=True)
+                # The first row of a block tells which shingles several of its texts have.
+                lists = [pa.array([x[n > 1].astype(np.int64)] + [None] * (b - a - 1), pa.list_(pa.int64())) for x in (found.view(np.int64), n)]
+                yield pa.RecordBatch.from_arrays([part["id"], pa.array([len(s) for s in sets], pa.int64()), pa.array([key(s) for s in sets], pa.int64()), *lists],
+                                                 names=["id", "n_shingles", "set", "shingle", "n"])
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -235,23 +288,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _counted(np.frombuffer(b"".join(batch["shingles"].to_pylist()), np.uint64), 1)
+            found, n = np.unique(np.frombuffer(b"".join(batch["shingles"].to_pylist()), np.uint64), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["shingle", "n"])
 
-    def second(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [np.frombuffer(s, np.uint64) for s in batch["shingles"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["set"], pa.array([common_prefix(len(s), percent) for s in sets], pa.int64()),
-                                              pa.array([prefix(s, exact.value, SEEDS[1], percent).view(np.int64) for s in sets], pa.list_(pa.int64()))],
-                                             names=["set", "need", "first"])
-
-    profiles = texts.mapInArrow(profile, f"id {kind}, n_shingles long, set long, need long, first array<long>").transform(saved)
-    one = _candidates(profiles.where("n_shingles > 0"))
-    owners = (profiles.join(broadcast_if_small(one.select(F.col("a").alias("set")).distinct(), 2_000_000), "set")
+    def one(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        return ((key(s), prefix(s, hot.value, SEEDS[0], percent)) for _, s in _sets(batch, "text", width))
+
+    def two(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        return ((k, prefix(np.frombuffer(s, np.uint64), exact.value, SEEDS[1], percent)) for k, s in zip(batch["set"].to_pylist(), batch["shingles"].to_pylist()))
+
+    profiles = texts.mapInArrow(profile, f"id {kind}, n_shingles long, set long, shingle array<long>, n array<long>").transform(saved)
+    repeated = profiles.where("shingle is not null").select(F.inline(F.arrays_zip("shingle", "n")))
+    hot = spark.sparkContext.broadcast(_frequent(repeated, 10))
+    slices = max(int(spark.conf.get("spark.sql.shuffle.partitions")), (profiles.agg(F.sum("n_shingles")).first()[0] or 0) // 10_000_000)
+    owners = (_enough(meetings(texts.select("text"), one, slices, False), profiles.select("id", "set", "n_shingles"), percent)
               .groupBy("set").agg(F.min("id").alias("id")).select("id").transform(saved))
     sets = texts.join(broadcast_if_small(owners, 2_000_000), "id", "left_semi").mapInArrow(full, "set long, shingles binary").transform(saved)
     # Few sets are left, so the second order can go by exact counts among them.
     exact = spark.sparkContext.broadcast(_frequent(sets.mapInArrow(counted, "shingle long, n long"), 2))
-    groups = components(_candidates(sets.mapInArrow(second, "set long, need long, first array<long>")))
+    left = _enough(meetings(sets, two, slices, False), sets.select("set", F.expr("length(shingles) div 8 as n_shingles")), percent).select("set").distinct().transform(saved)
+    sets = sets.join(broadcast_if_small(left, 2_000_000), "set", "left_semi").transform(saved)
+    groups = components(meetings(sets, two, slices, True).select("a", "b"))
     linked = link_groups(sets, groups.toDF("set", "group"), percent)
     whole = profiles.select("id", "n_shingles", "set").join(linked, profiles["set"] == linked["node"], "left").select(
         "id", "n_shingles", F.coalesce("component", "set").alias("part"))
