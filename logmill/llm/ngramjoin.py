@@ -68,15 +68,69 @@ def _frequent(counts: DataFrame, least: int, most: int = 1_000_000) -> tuple[np.
     return hashes[order], hot["n"].to_numpy()[order]
 
 
-def prefix(shingles: np.ndarray, hot: tuple[np.ndarray, np.ndarray], seed: int, percent: int) -> np.ndarray:
-    """The first shingles of a set under one order: rare before frequent, then by a seeded hash."""
-    n = len(shingles)
-    rank = mix(shingles ^ np.uint64(seed))
-    seen = np.zeros(n, np.int64)
-    if len(hot[0]):
-        at = np.minimum(np.searchsorted(hot[0], shingles), len(hot[0]) - 1)
-        seen = np.where(hot[0][at] == shingles, hot[1][at], 0)
-    return shingles[np.lexsort((rank, seen))[:n - -(-percent * n // 100) + 1 + n // 10]]
+def prefix(shingles: np.ndarray, seen: np.ndarray, seed: int, length: int) -> np.ndarray:
+    """The first shingles of a set under one order: rare before frequent (``seen``), then by a seeded hash."""
+    return shingles[np.lexsort((mix(shingles ^ np.uint64(seed)), seen))[:length]]
+
+
+def looked_up(shingles: np.ndarray, hot: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The count of each shingle in the list ``hot`` of hashes and counts, 0 where it has none."""
+    if not len(hot[0]):
+        return np.zeros(len(shingles), np.int64)
+    at = np.minimum(np.searchsorted(hot[0], shingles), len(hot[0]) - 1)
+    return np.where(hot[0][at] == shingles, hot[1][at], 0)
+
+
+def with_counts(sets: DataFrame, slices: int) -> DataFrame:
+    """``sets, sizes, shingles, counts``: the sets (``set, shingles``) in bundles, with the number of sets that have each shingle.
+
+    Bundles ask for the counts of their distinct shingles, packed by slice of the hash, and get them back in
+    the same order, so neither the driver nor a task holds the whole list.
+    """
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in blocks(batch, "shingles", 2_000_000):
+                rows = batch["shingles"].slice(a, b - a).to_pylist()
+                columns = [np.asarray(batch["set"].slice(a, b - a)).tobytes(), np.array([len(r) // 8 for r in rows]).tobytes(), b"".join(rows)]
+                yield pa.RecordBatch.from_arrays([pa.array([c], pa.binary()) for c in columns], names=["sets", "sizes", "shingles"])
+
+    def distinct(shingles: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct shingles by slice, their slices and counts, and the place of each given one among them."""
+        found, place, n = np.unique(np.frombuffer(shingles, np.uint64), return_inverse=True, return_counts=True)
+        part = ((found >> np.uint64(32)) % np.uint64(slices)).astype(np.int32)
+        order = np.argsort(part, kind="stable")
+        moved = np.empty(len(order), np.int64)
+        moved[order] = np.arange(len(order))
+        return found[order], part[order], n[order], moved[place]
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, shingles in zip(batch["bundle"].to_pylist(), batch["shingles"].to_pylist()):
+                found, part, n, _ = distinct(shingles)
+                cuts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
+                split = lambda x: pa.array([v.astype(np.uint32).tobytes() for v in np.split(x, cuts[1:])], pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array([key] * len(cuts)), pa.array(part[cuts]), split(found & np.uint64(0xFFFFFFFF)), split(n)],
+                                                 names=["bundle", "slice", "codes", "n"])
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches, pa.schema([("bundle", pa.int64()), ("slice", pa.int32()), ("codes", pa.binary()), ("n", pa.binary())]))
+        codes, n = (np.frombuffer(b"".join(table[c].to_pylist()), np.uint32) for c in ("codes", "n"))
+        if len(codes):
+            _, place = np.unique(codes, return_inverse=True)
+            total = np.minimum(np.bincount(place, n), 2**32 - 1).astype(np.uint32)[place]
+            ends = np.cumsum([len(c) // 4 for c in table["codes"].to_pylist()])
+            yield pa.RecordBatch.from_arrays([table["bundle"].combine_chunks(), table["slice"].combine_chunks(), pa.array([v.tobytes() for v in np.split(total, ends[:-1])], pa.binary())],
+                                             names=["bundle", "slice", "n"])
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = [np.frombuffer(b"".join(x["n"] for x in a), np.uint32)[distinct(s)[3]].tobytes() for a, s in zip(batch["answers"].to_pylist(), batch["shingles"].to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch["sets"], batch["sizes"], batch["shingles"], pa.array(counts, pa.binary())], names=["sets", "sizes", "shingles", "counts"])
+
+    bundles = (sets.mapInArrow(bundle, "sets binary, sizes binary, shingles binary").withColumn("bundle", F.monotonically_increasing_id()).transform(saved))
+    answers = (bundles.select("bundle", "shingles").mapInArrow(ask, "bundle long, slice int, codes binary, n binary").repartitionById(slices, "slice")
+               .mapInArrow(answer, "bundle long, slice int, n binary").groupBy("bundle").agg(F.array_sort(F.collect_list(F.struct("slice", "n"))).alias("answers")))
+    return bundles.join(answers, "bundle").mapInArrow(spread, "sets binary, sizes binary, shingles binary, counts binary")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -286,16 +340,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             rows = [(key(s), s.tobytes()) for _, s in _sets(batch, "text", width) if len(s)]
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())], names=["set", "shingles"])
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found, n = np.unique(np.frombuffer(b"".join(batch["shingles"].to_pylist()), np.uint64), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["shingle", "n"])
-
     def one(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-        return ((key(s), prefix(s, hot.value, SEEDS[0], percent)) for _, s in _sets(batch, "text", width))
+        return ((key(s), prefix(s, looked_up(s, hot.value), SEEDS[0], len(s) * (100 - percent) // 100 + 1 + len(s) // 10)) for _, s in _sets(batch, "text", width))
 
     def two(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-        return ((k, prefix(np.frombuffer(s, np.uint64), exact.value, SEEDS[1], percent)) for k, s in zip(batch["set"].to_pylist(), batch["shingles"].to_pylist()))
+        for sets, sizes, shingles, counts in zip(*(batch[c].to_pylist() for c in ("sets", "sizes", "shingles", "counts"))):
+            ends = np.cumsum(np.frombuffer(sizes, np.int64))[:-1]
+            for k, s, n in zip(np.frombuffer(sets, np.int64).tolist(), np.split(np.frombuffer(shingles, np.uint64), ends), np.split(np.frombuffer(counts, np.uint32), ends)):
+                yield k, prefix(s, n, SEEDS[1], len(s) * (100 - percent) // 100 + 1)
 
     profiles = texts.mapInArrow(profile, f"id {kind}, n_shingles long, set long, shingle array<long>, n array<long>").transform(saved)
     repeated = profiles.where("shingle is not null").select(F.inline(F.arrays_zip("shingle", "n")))
@@ -305,10 +357,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
               .groupBy("set").agg(F.min("id").alias("id")).select("id").transform(saved))
     sets = texts.join(broadcast_if_small(owners, 2_000_000), "id", "left_semi").mapInArrow(full, "set long, shingles binary").transform(saved)
     # Few sets are left, so the second order can go by exact counts among them.
-    exact = spark.sparkContext.broadcast(_frequent(sets.mapInArrow(counted, "shingle long, n long"), 2))
-    left = _enough(meetings(sets, two, slices, False), sets.select("set", F.expr("length(shingles) div 8 as n_shingles")), percent).select("set").distinct().transform(saved)
-    sets = sets.join(broadcast_if_small(left, 2_000_000), "set", "left_semi").transform(saved)
-    groups = components(meetings(sets, two, slices, True).select("a", "b"))
+    groups = components(meetings(with_counts(sets, slices), two, slices, True).select("a", "b"))
     linked = link_groups(sets, groups.toDF("set", "group"), percent)
     whole = profiles.select("id", "n_shingles", "set").join(linked, profiles["set"] == linked["node"], "left").select(
         "id", "n_shingles", F.coalesce("component", "set").alias("part"))
