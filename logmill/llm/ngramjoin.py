@@ -49,7 +49,7 @@ def saved(df: DataFrame, rows: int | None = None) -> DataFrame:
 
 def _sets(batch: pa.RecordBatch, column: str, width: int) -> Iterator[tuple[int, np.ndarray]]:
     """Row number and sorted distinct shingle hashes of each text."""
-    for a, b in blocks(batch, column):
+    for a, b in blocks(batch, column, 1_000_000):
         words, bounds = hash_words(batch[column].slice(a, b - a), SPACE)
         for i in range(b - a):
             yield a + i, np.unique(windows(words[bounds[i]:bounds[i + 1]], width))
@@ -81,11 +81,26 @@ def looked_up(shingles: np.ndarray, hot: tuple[np.ndarray, np.ndarray]) -> np.nd
     return np.where(hot[0][at] == shingles, hot[1][at], 0)
 
 
-def with_counts(sets: DataFrame, slices: int) -> DataFrame:
-    """``sets, sizes, shingles, counts``: the sets (``set, shingles``) in bundles, with the number of sets that have each shingle.
+def _distinct(shingles: bytes, slices: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct shingles by slice, their slices and counts, and the place of each given one among them."""
+    found, place, n = np.unique(np.frombuffer(shingles, np.uint64), return_inverse=True, return_counts=True)
+    part = ((found >> np.uint64(32)) % np.uint64(slices)).astype(np.int32)
+    order = np.argsort(part, kind="stable")
+    moved = np.empty(len(order), np.int64)
+    moved[order] = np.arange(len(order))
+    return found[order], part[order], n[order], moved[place]
+
+
+def counts_of(shingles: bytes, answers: list[dict], slices: int) -> np.ndarray:
+    """The count of each shingle of a bundle, from the answers in order of slice."""
+    return np.frombuffer(b"".join(a["n"] for a in answers), np.uint32)[_distinct(shingles, slices)[3]]
+
+
+def with_answers(sets: DataFrame, slices: int) -> DataFrame:
+    """``sets, sizes, shingles, answers``: the sets (``set, shingles``) in bundles, with the number of sets that have each shingle.
 
     Bundles ask for the counts of their distinct shingles, packed by slice of the hash, and get them back in
-    the same order, so neither the driver nor a task holds the whole list.
+    the same order, so neither the driver nor a task holds the whole list.  ``counts_of`` reads the answers.
     """
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,19 +109,10 @@ def with_counts(sets: DataFrame, slices: int) -> DataFrame:
                 columns = [np.asarray(batch["set"].slice(a, b - a)).tobytes(), np.array([len(r) // 8 for r in rows]).tobytes(), b"".join(rows)]
                 yield pa.RecordBatch.from_arrays([pa.array([c], pa.binary()) for c in columns], names=["sets", "sizes", "shingles"])
 
-    def distinct(shingles: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct shingles by slice, their slices and counts, and the place of each given one among them."""
-        found, place, n = np.unique(np.frombuffer(shingles, np.uint64), return_inverse=True, return_counts=True)
-        part = ((found >> np.uint64(32)) % np.uint64(slices)).astype(np.int32)
-        order = np.argsort(part, kind="stable")
-        moved = np.empty(len(order), np.int64)
-        moved[order] = np.arange(len(order))
-        return found[order], part[order], n[order], moved[place]
-
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, shingles in zip(batch["bundle"].to_pylist(), batch["shingles"].to_pylist()):
-                found, part, n, _ = distinct(shingles)
+                found, part, n, _ = _distinct(shingles, slices)
                 cuts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
                 split = lambda x: pa.array([v.astype(np.uint32).tobytes() for v in np.split(x, cuts[1:])], pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array([key] * len(cuts)), pa.array(part[cuts]), split(found & np.uint64(0xFFFFFFFF)), split(n)],
@@ -122,15 +128,10 @@ def with_counts(sets: DataFrame, slices: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([table["bundle"].combine_chunks(), table["slice"].combine_chunks(), pa.array([v.tobytes() for v in np.split(total, ends[:-1])], pa.binary())],
                                              names=["bundle", "slice", "n"])
 
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = [np.frombuffer(b"".join(x["n"] for x in a), np.uint32)[distinct(s)[3]].tobytes() for a, s in zip(batch["answers"].to_pylist(), batch["shingles"].to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch["sets"], batch["sizes"], batch["shingles"], pa.array(counts, pa.binary())], names=["sets", "sizes", "shingles", "counts"])
-
     bundles = (sets.mapInArrow(bundle, "sets binary, sizes binary, shingles binary").withColumn("bundle", F.monotonically_increasing_id()).transform(saved))
     answers = (bundles.select("bundle", "shingles").mapInArrow(ask, "bundle long, slice int, codes binary, n binary").repartitionById(slices, "slice")
                .mapInArrow(answer, "bundle long, slice int, n binary").groupBy("bundle").agg(F.array_sort(F.collect_list(F.struct("slice", "n"))).alias("answers")))
-    return bundles.join(answers, "bundle").mapInArrow(spread, "sets binary, sizes binary, shingles binary, counts binary")
+    return bundles.join(answers, "bundle")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -205,7 +206,7 @@ def meetings(rows: DataFrame, first: Callable[[pa.RecordBatch], Iterator[tuple[i
                 if len(shingles) and key not in held:
                     held[key] = shingles
                     size += len(shingles)
-                if size > 2_000_000:
+                if size > 1_000_000:
                     yield pack(held)
                     held, size = {}, 0
         if held:
@@ -326,7 +327,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in blocks(batch, "text", 16_000_000):
+            for a, b in blocks(batch, "text", 8_000_000):
                 part = batch.slice(a, b - a)
                 sets = [s for _, s in _sets(part, "text", width)]
                 found, n = np.unique(np.concatenate(sets), return_counts=True)
@@ -344,9 +345,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return ((key(s), prefix(s, looked_up(s, hot.value), SEEDS[0], len(s) * (100 - percent) // 100 + 1 + len(s) // 10)) for _, s in _sets(batch, "text", width))
 
     def two(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-        for sets, sizes, shingles, counts in zip(*(batch[c].to_pylist() for c in ("sets", "sizes", "shingles", "counts"))):
+        for sets, sizes, shingles, answers in zip(*(batch[c].to_pylist() for c in ("sets", "sizes", "shingles", "answers"))):
             ends = np.cumsum(np.frombuffer(sizes, np.int64))[:-1]
-            for k, s, n in zip(np.frombuffer(sets, np.int64).tolist(), np.split(np.frombuffer(shingles, np.uint64), ends), np.split(np.frombuffer(counts, np.uint32), ends)):
+            for k, s, n in zip(np.frombuffer(sets, np.int64).tolist(), np.split(np.frombuffer(shingles, np.uint64), ends), np.split(counts_of(shingles, answers, slices), ends)):
                 yield k, prefix(s, n, SEEDS[1], len(s) * (100 - percent) // 100 + 1)
 
     profiles = texts.mapInArrow(profile, f"id {kind}, n_shingles long, set long, shingle array<long>, n array<long>").transform(saved)
@@ -357,7 +358,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
               .groupBy("set").agg(F.min("id").alias("id")).select("id").transform(saved))
     sets = texts.join(broadcast_if_small(owners, 2_000_000), "id", "left_semi").mapInArrow(full, "set long, shingles binary").transform(saved)
     # Few sets are left, so the second order can go by exact counts among them.
-    groups = components(meetings(with_counts(sets, slices), two, slices, True).select("a", "b"))
+    groups = components(meetings(with_answers(sets, slices), two, slices, True).select("a", "b"))
     linked = link_groups(sets, groups.toDF("set", "group"), percent)
     whole = profiles.select("id", "n_shingles", "set").join(linked, profiles["set"] == linked["node"], "left").select(
         "id", "n_shingles", F.coalesce("component", "set").alias("part"))
