@@ -49,21 +49,28 @@ class Codec:
         if not self.long.search(text):
             return np.asarray(self.bpe.encode_to_numpy(text, allowed_special="all"), dtype=np.uint32)
         parts, at = [], 0
-        for m in self._long_pieces(text):
-            parts += [self.bpe.encode_to_numpy(text[at:m[0]], allowed_special="all"), self.encode_piece(text[m[0]:m[1]])]
-            at = m[1]
+        for start, end, after_space in self._long_pieces(text):
+            # The last white-space character before a word is a piece of its own, which the text before the word does not show.
+            for part in (text[at:start - after_space], text[start - after_space:start]):
+                parts.append(self.bpe.encode_to_numpy(part, allowed_special="all"))
+            parts.append(self.encode_piece(text[start:end]))
+            at = end
         parts.append(self.bpe.encode_to_numpy(text[at:], allowed_special="all"))
         return np.concatenate(parts).astype(np.uint32)
 
-    def _long_pieces(self, text: str) -> Iterator[tuple[int, int]]:
-        """Start and end of each piece that the vocabulary's own cutting leaves longer than a leaf."""
+    def _long_pieces(self, text: str) -> Iterator[tuple[int, int, bool]]:
+        """Start and end of each piece that the vocabulary's own cutting leaves longer than a leaf.
+
+        The third value tells whether the piece begins with a non-space right after white space.
+        """
         import regex
 
-        names = "|".join(map(re.escape, self.special))
+        names, after_space = "|".join(map(re.escape, self.special)), regex.compile(r"(?<=\s)(?=\S)")
         at = 0
         for part in re.split(f"({names})", text) if names else [text]:
             if part not in self.special:
-                yield from ((at + m.start(), at + m.end()) for m in regex.finditer(PIECES, part) if m.end() - m.start() > self.leaf)
+                yield from ((at + m.start(), at + m.end(), bool(after_space.match(part, m.start())))
+                            for m in regex.finditer(PIECES, part) if m.end() - m.start() > self.leaf)
             at += len(part)
 
     def encode_piece(self, piece: str) -> np.ndarray:
