@@ -17,9 +17,20 @@ from logmill.llm.columns import NO_SPANS, gated, in_order, redact, regex_spans
 
 ASSIGN = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 
+_KEY = r"[A-Z0-9 ]{0,30}PRIVATE KEY(?: BLOCK)?-----"
+#: What may stand between the lines of a key: white space, quoting and comment marks, escaped line ends.
+_BETWEEN = r"""(?:\\[nrt]|[\s\\"'+/>|#*,;])*+"""
+#: A key from its first line to its last.  Where the last is missing, the key ends with its header fields and
+#: base64: long runs anywhere, shorter ones where they end a line or a quoted one.
+PRIVATE_KEY = (
+    rf"-----BEGIN {_KEY}(?:(?:[^-]|-(?!----(?:BEGIN|END) ))*+-----END {_KEY}"
+    rf"|(?:{_BETWEEN}(?:Proc-Type|DEK-Info|Version|Comment|Hash|Charset|MessageID):(?:(?!\\[nr])[^\r\n])*+)*+"
+    rf"""(?:{_BETWEEN}[A-Za-z0-9+/=]{{16,}}+|{_BETWEEN}[A-Za-z0-9+/=]++(?=[ \t"'+,;]*+(?:\\|[\r\n]|\z))"""
+    rf"""|(?:\\[nr]|[\r\n]){_BETWEEN}[A-Za-z0-9+/=]++(?=["']\s*+[^:\s]))*+)""")
+
 #: Kind, pattern and texts one of which must occur, of credentials with a fixed shape.
 SHAPED = [
-    ("private_key", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----", ["PRIVATE KEY-----"]),
+    ("private_key", PRIVATE_KEY, ["PRIVATE KEY-----", "PRIVATE KEY BLOCK-----"]),
     ("jwt", r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", ["eyJ"]),
     ("code_host", r"\b(?:gh[pousr]_[A-Za-z0-9]{36}|glpat-[A-Za-z0-9_-]{20})\b", ["ghp_", "gho_", "ghu_", "ghs_", "ghr_", "glpat-"]),
     ("chat", r"\bxox[abprs]-[A-Za-z0-9-]{10,}", ["xox"]),
@@ -28,7 +39,7 @@ SHAPED = [
     ("url_login", r"://[^\s:/@]{1,64}:[^\s:/@]{3,128}@", ["://"]),
 ]
 BASE_KINDS = ("assign", "access", "hex")
-RULES_VERSION = "2"
+RULES_VERSION = "3"
 
 
 def find_secrets(text: Column) -> Column:
