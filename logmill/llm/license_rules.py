@@ -66,7 +66,8 @@ apache-2 | unless required by applicable law | unless required by applicable law
 apache-1.1 | apache software foundation | this product includes software developed by the apache software foundation
 gpl-2+ | either version 2 | under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version
 gpl-3+ | either version 3 | under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version
-gpl-2 | version 2 of the license | under the terms of the gnu general public license version 2( only)?
+gpl-2+ | gnu general public license version 2 or | under the terms of the gnu general public license version 2 or (at your option )?(any )?later( version)?
+gpl-2 | gnu general public license version 2 | under the terms of the gnu general public license version 2( only)?
 gpl-2 | version 2 | gnu general public license version 2 june 1991
 gpl-3 | version 3 | gnu general public license version 3 29 june 2007
 lgpl-2.1+ | version 2 1 of the license | gnu lesser general public license as published by the free software foundation either version 2 1 of the license or at your option any later version
@@ -84,15 +85,15 @@ unlicense | free and unencumbered software | this is free and unencumbered softw
 unlicense | anyone is free to copy | anyone is free to copy modify publish use compile sell or distribute this software
 zlib | this software is provided as is | this software is provided as is without any express or implied warranty in no event will the authors be held liable
 zlib | must not be misrepresented | the origin of this software must not be misrepresented you must not claim that you wrote the original software
-bsl-1 | permission is hereby granted free | boost software license version 1 0 august 17th 2003
+bsl-1 | boost software license | boost software license version 1 0 august 17th 2003
 wtfpl | what the fuck | do what the fuck you want to public license
-cc0 | waives all of their rights | to the extent possible under law .{1,160}? waive[sd] all (copyright|of their rights|rights)
+cc0 | to the extent possible under law | to the extent possible under law .{1,160}? waive[sd] all (copyright|of their rights|rights)
 cc-by | attribution 4 0 international | creative commons attribution 4 0 international( public)? license
-cc-by-sa | attribution sharealike | creative commons attribution share ?alike [1-4] [05]( international| unported)?( public)? license
-cc-by-nc | noncommercial | creative commons attribution non ?commercial [1-4] [05]( international| unported)?( public)? license
-cc-by-nd | noderiv | creative commons attribution no ?deriv(ative)?s [1-4] [05]( international| unported)?( public)? license
-cc-by-nc-sa | noncommercial sharealike | creative commons attribution non ?commercial share ?alike [1-4] [05]( international| unported)?( public)? license
-cc-by-nc-nd | noncommercial noderiv | creative commons attribution non ?commercial no ?deriv(ative)?s [1-4] [05]( international| unported)?( public)? license
+cc-by-sa | creative commons attribution | creative commons attribution share ?alike [1-4] [05]( international| unported)?( public)? license
+cc-by-nc | creative commons attribution | creative commons attribution non ?commercial [1-4] [05]( international| unported)?( public)? license
+cc-by-nd | creative commons attribution | creative commons attribution no ?deriv(ative)?s [1-4] [05]( international| unported)?( public)? license
+cc-by-nc-sa | creative commons attribution | creative commons attribution non ?commercial share ?alike [1-4] [05]( international| unported)?( public)? license
+cc-by-nc-nd | creative commons attribution | creative commons attribution non ?commercial no ?deriv(ative)?s [1-4] [05]( international| unported)?( public)? license
 ofl-1.1 | sil open font | this font software is licensed under the sil open font license version 1 1
 artistic-2 | artistic license 2 0 | everyone is permitted to copy and distribute verbatim copies of this license document .{1,200}? artistic license 2 0
 postgresql | a written agreement is hereby granted | permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted
@@ -139,7 +140,7 @@ ogl-uk-3 | nationalarchives gov uk | nationalarchives gov uk doc open government
 """
 
 NOTICES = """
-mit | mit licen[cs]e | (released |licen[cs]ed |available |distributed )?under (the )?(terms of the )?mit licen[cs]e
+mit | mit licen | (released |licen[cs]ed |available |distributed )?under (the )?(terms of the )?mit licen[cs]e
 apache-2 | apache | (released |licen[cs]ed |available |distributed )?under (the )?(terms of the )?apache (licen[cs]e )?(version |v )?2( 0)?( licen[cs]e)?
 bsd-2 | bsd | under (the )?(terms of the )?(2 clause|simplified|freebsd) bsd licen[cs]e
 bsd-3 | bsd | under (the )?(terms of the )?(3 clause|new|modified|revised) bsd licen[cs]e
@@ -236,7 +237,7 @@ openrail | openrail | (creativeml |bigscience )?openrail( m)?( licen[cs]e)?
 llama | community licen | llama [1-9]( [0-9])? community licen[cs]e
 gfdl | gfdl | gfdl
 unlicense | the unlicense | the unlicense
-beerware | beer ware | beer ?ware licen[cs]e
+beerware | beer | beer ?ware licen[cs]e
 qpl-1 | q public licen | q public licen[cs]e
 osl-3 | open software licen | open software licen[cs]e
 afl-3 | academic free licen | academic free licen[cs]e
