@@ -4,7 +4,8 @@ The index is built once and serves any number of benchmarks.  Documents are inde
 word of a segment, the places where it stands.  A benchmark passage is then looked up in every segment by
 its rarest words: their places, shifted back by their offset in the passage, give the few positions where
 the passage could begin, and the places of the other words confirm it.  The index finds exact phrases,
-and near matches, where the rarest words of a passage stand close together in any order.
+and near matches, where most of the passage's rarest words stand close together in any order.  Those are the
+rarest of the whole index, so a near match does not depend on how documents are dealt into segments.
 """
 
 from __future__ import annotations
@@ -88,22 +89,56 @@ class Segment:
                 yield int(begins[k] + i - run[k]), int(begins[k] + i)
             run = np.where(hit, run + 1, 0)
 
-    def near(self, places: list[np.ndarray], words: np.ndarray, terms: int, reach: int) -> Iterator[tuple[int, int]]:
-        """Stretches (first place, end) that hold the passage's ``terms`` rarest words within ``reach`` words of the rarest."""
-        rare = sorted({int(w): len(p) for w, p in zip(words, places)}.items(), key=lambda x: x[1])[:terms]
-        if len(rare) < terms or rare[0][1] == 0:
-            return
-        lists = dict(zip(words.tolist(), places))
-        base = lists[rare[0][0]].astype(np.int64)
-        low, high, good = base.copy(), base.copy(), np.ones(len(base), bool)
-        for w, _ in rare[1:]:
-            p = lists[w].astype(np.int64)
-            at = np.searchsorted(p, base)
-            before, after = p[np.maximum(at - 1, 0)], p[np.minimum(at, len(p) - 1)]
-            nearest = np.where(abs(before - base) <= abs(after - base), before, after)
-            good &= abs(nearest - base) <= reach
-            low, high = np.minimum(low, nearest), np.maximum(high, nearest)
-        yield from zip(low[good].tolist(), (high[good] + 1).tolist())
+    def near(self, places: list[np.ndarray], borders: np.ndarray, reach: int) -> Iterator[tuple[int, int]]:
+        """Stretches (first place, end) of one document that hold most of some words within ``reach`` words of one of them.
+
+        ``places`` are those of each word, rarest first; ``borders`` the first place of each document and the
+        end of the last.
+        """
+        most = len(places) // 2 + 1
+        found = set()
+        # Most of the words cannot all lie among the last ones, so one of the first is always there.
+        for k, own in enumerate(places[:len(places) - most + 1]):
+            if sum(len(p) > 0 for p in places) < most or not len(own):
+                continue
+            base = own.astype(np.int64)
+            document = np.searchsorted(borders, base, "right")
+            low, high, n = base.copy(), base.copy(), np.ones(len(base), np.int64)
+            for p in (p.astype(np.int64) for i, p in enumerate(places) if i != k and len(p)):
+                at = np.searchsorted(p, base)
+                sides = np.stack([p[np.maximum(at - 1, 0)], p[np.minimum(at, len(p) - 1)]])
+                away = np.where(np.searchsorted(borders, sides, "right") == document, abs(sides - base), reach + 1)
+                nearest, hit = np.where(away[0] <= away[1], *sides), away.min(axis=0) <= reach
+                n += hit
+                low, high = np.where(hit, np.minimum(low, nearest), low), np.where(hit, np.maximum(high, nearest), high)
+            found.update(zip(low[n >= most].tolist(), (high[n >= most] + 1).tolist()))
+        yield from sorted(found)
+
+
+def rarest_words(index: DataFrame, items: list[tuple[str, np.ndarray]], terms: int) -> list[np.ndarray]:
+    """Of each passage the ``terms`` distinct words with the fewest places in the whole index, rarest first.
+
+    A passage with fewer distinct words has none.
+    """
+    wanted = np.unique(np.concatenate([words for _, words in items])) if items else np.empty(0, np.uint64)
+    shared = index.sparkSession.sparkContext.broadcast(wanted)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(shared.value), np.int64)
+        for batch in batches:
+            for row in batch.to_pylist():
+                known, own = np.frombuffer(row["terms"], np.uint64), np.diff(np.frombuffer(row["ends"], np.int32), prepend=0)
+                _, at, of = np.intersect1d(shared.value, known, assume_unique=True, return_indices=True)
+                total[at] += own[of]
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["word", "n"])
+
+    counts = np.zeros(len(wanted), np.int64)
+    for word, n in index.select("terms", "ends").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n")).collect():
+        counts[word] = n
+    shared.unpersist()
+    own = (np.unique(words) for _, words in items)
+    return [w[np.argsort(counts[np.searchsorted(wanted, w)], kind="stable")[:terms]] if len(w) >= terms else w[:0] for w in own]
 
 
 def search(index: DataFrame, items: list[tuple[str, np.ndarray]], width: int = 10, near_terms: int = 4, reach: int = 30) -> DataFrame:
@@ -112,7 +147,8 @@ def search(index: DataFrame, items: list[tuple[str, np.ndarray]], width: int = 1
     A passage of fewer than ``width`` words matches as a whole.  Starts and ends count the document's
     words from 0, end exclusive.
     """
-    shared = index.sparkSession.sparkContext.broadcast(items)
+    rare = rarest_words(index, items, near_terms)
+    shared = index.sparkSession.sparkContext.broadcast([(*item, few) for item, few in zip(items, rare)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,9 +156,10 @@ def search(index: DataFrame, items: list[tuple[str, np.ndarray]], width: int = 1
                 part, found = Segment(row["terms"], row["ends"], row["places"]), []
                 sizes = np.array(row["n_words"], np.int64)
                 firsts = np.concatenate([[0], np.cumsum(sizes + 1)[:-1]]) if len(sizes) else np.zeros(0, np.int64)
-                for item_id, words in shared.value:
+                borders = np.append(firsts, sizes.sum() + len(sizes))
+                for item_id, words, few in shared.value:
                     places = part.postings(words)
-                    for kind, hits in (("phrase", part.phrases(places, min(width, len(words)))), ("near", part.near(places, words, near_terms, reach))):
+                    for kind, hits in (("phrase", part.phrases(places, min(width, len(words)))), ("near", part.near(part.postings(few), borders, reach))):
                         for a, b in hits:
                             d = int(np.searchsorted(firsts, a, "right")) - 1
                             if b - firsts[d] <= sizes[d]:
