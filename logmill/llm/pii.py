@@ -59,10 +59,9 @@ def _contexts(text: Column, spans: Column, reach: int) -> Column:
     def words(s: Column) -> Column:
         low = F.greatest(s["start"] - reach, F.lit(0))
         sides = [(low, s["start"] - low), (s["end"], F.lit(reach))]
-        found = [let(text.substr((at + 1).cast("int"), n.cast("int")), lambda part, at=at: F.transform(
-            regex_spans(part, WORD, "term", 9), lambda w: F.struct(
-                (at + w["start"]).alias("start"), (at + w["end"]).alias("end"), F.lower(w["value"]).alias("term"))))
-            for at, n in sides]
+        place = lambda at: lambda part: F.transform(regex_spans(part, WORD, "term", 9), lambda w: F.struct(
+            (at + w["start"]).alias("start"), (at + w["end"]).alias("end"), F.lower(w["value"]).alias("term")))
+        found = [let(text.substr((at + 1).cast("int"), n.cast("int")), place(at)) for at, n in sides]
         # The outermost word of each side may be cut off.
         inner = F.concat(F.slice(found[0], 2, F.greatest(F.size(found[0]) - 1, F.lit(0))),
                          F.slice(found[1], 1, F.greatest(F.size(found[1]) - 1, F.lit(0))))
@@ -74,20 +73,22 @@ def _contexts(text: Column, spans: Column, reach: int) -> Column:
     return F.flatten(F.transform(spans, words))
 
 
-def disclosing_terms(found: DataFrame, docs: DataFrame, text_col: str, least_docs: int = 3) -> DataFrame:
-    """``entity, term, disclosure`` of each pair seen together in at least ``least_docs`` documents.
+def disclosing_terms(found: DataFrame, docs: DataFrame, text_col: str) -> DataFrame:
+    """``entity, term, disclosure`` of each pair seen together.
 
-    All counts are numbers of documents over the whole corpus.
+    All counts are numbers of documents over the whole corpus.  How likely the entity is beside the term is
+    estimated with one more document, in which it is as likely as anywhere: a pair seen once then counts for
+    less than one that always recurs.
     """
     pairs = found.select(F.explode(F.array_distinct(F.transform("_near", lambda c: F.struct(c["entity"], c["term"])))).alias("p"))
-    together = pairs.groupBy("p.entity", "p.term").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= least_docs)
+    together = pairs.groupBy("p.entity", "p.term").agg(F.count(F.lit(1)).alias("both"))
     entities = found.select(F.explode(F.array_distinct(F.transform("_near", lambda c: c["entity"]))).alias("entity"))
     terms = docs.select(F.explode(F.array_distinct(F.split(F.lower(text_col), r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))).alias("term"))
     n = docs.agg(F.count(F.lit(1)).cast("double").alias("n"))
     counted = (together.join(entities.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")), "entity")
                .join(terms.groupBy("term").agg(F.count(F.lit(1)).alias("n_term")), "term").join(F.broadcast(n)))
-    information = F.log(F.col("n") / F.col("n_entity"))
-    mutual = F.log(F.col("n") * F.col("both") / (F.col("n_entity") * F.col("n_term")))
+    share = F.col("n_entity") / F.col("n")
+    information, mutual = -F.log(share), F.log((F.col("both") + share) / (F.col("n_term") + 1) / share)
     return counted.select("entity", "term", F.coalesce(F.try_divide(mutual, information), F.lit(0.0)).alias("disclosure"))
 
 
