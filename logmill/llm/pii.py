@@ -1,4 +1,4 @@
-"""Personal data: exact patterns, then sanitisation of the words around them by information theory.
+"""Personal data: exact patterns, then sanitisation of the words beside them by information theory.
 
 Masking a phone number is not enough when the words beside it give its owner away.  The corpus itself
 tells which words do: a term discloses an entity when the two occur together far more often than chance.
@@ -23,6 +23,7 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone")
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def _digits(value: Column) -> Column:
@@ -54,45 +55,56 @@ def find_personal_data(text: Column) -> Column:
     )
 
 
-def _contexts(text: Column, spans: Column, reach: int) -> Column:
-    """``entity, term, start, end`` of the whole words within ``reach`` characters of each span."""
-    def words(s: Column) -> Column:
-        low = F.greatest(s["start"] - reach, F.lit(0))
-        sides = [(low, s["start"] - low), (s["end"], F.lit(reach))]
-        place = lambda at: lambda part: F.transform(regex_spans(part, WORD, "term", 9), lambda w: F.struct(
-            (at + w["start"]).alias("start"), (at + w["end"]).alias("end"), F.lower(w["value"]).alias("term")))
-        found = [let(text.substr((at + 1).cast("int"), n.cast("int")), place(at)) for at, n in sides]
-        # The outermost word of each side may be cut off.
-        inner = F.concat(F.slice(found[0], 2, F.greatest(F.size(found[0]) - 1, F.lit(0))),
-                         F.slice(found[1], 1, F.greatest(F.size(found[1]) - 1, F.lit(0))))
-        entity = F.concat_ws(":", s["kind"], F.when(s["kind"].isin("card", "phone"), _digits(s["value"])).otherwise(F.lower(s["value"])))
-        outside = F.filter(inner, lambda w: ~F.exists(spans, lambda o: (o["start"] < w["end"]) & (w["start"] < o["end"])))
-        return F.transform(outside, lambda w: F.struct(
-            entity.alias("entity"), w["term"].alias("term"), w["start"].alias("start"), w["end"].alias("end")))
+def _terms(text: Column) -> Column:
+    """The distinct words of a text in lower case."""
+    return F.array_remove(F.array_distinct(F.split(F.lower(text), NOT_WORD)), "")
 
-    return F.flatten(F.transform(spans, words))
 
+def _entity(span: Column) -> Column:
+    """Kind and value of personal data, the same for all its spellings."""
+    return F.concat_ws(":", span["kind"], F.when(span["kind"].isin("card", "phone"), _digits(span["value"])).otherwise(F.lower(span["value"])))
 
-def disclosing_terms(found: DataFrame, docs: DataFrame, text_col: str) -> DataFrame:
-    """``entity, term, disclosure`` of each pair seen together.
 
-    All counts are numbers of documents over the whole corpus.  How likely the entity is beside the term is
-    estimated with one more document, in which it is as likely as anywhere: a pair seen once then counts for
-    less than one that always recurs.
+def _disclosure(both: Column) -> Column:
+    """How far a term in ``n_term`` of ``n`` documents gives away an entity in ``n_entity``, ``both`` of them shared.
+
+    How likely the entity is beside the term is estimated with one more document, in which it is as likely as
+    anywhere: a pair seen once then counts for less than one that always recurs.
     """
-    pairs = found.select(F.explode(F.array_distinct(F.transform("_near", lambda c: F.struct(c["entity"], c["term"])))).alias("p"))
-    together = pairs.groupBy("p.entity", "p.term").agg(F.count(F.lit(1)).alias("both"))
-    entities = found.select(F.explode(F.array_distinct(F.transform("_near", lambda c: c["entity"]))).alias("entity"))
-    terms = docs.select(F.explode(F.array_distinct(F.split(F.lower(text_col), r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))).alias("term"))
-    n = docs.agg(F.count(F.lit(1)).cast("double").alias("n"))
-    counted = (together.join(entities.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")), "entity")
-               .join(terms.groupBy("term").agg(F.count(F.lit(1)).alias("n_term")), "term").join(F.broadcast(n)))
     share = F.col("n_entity") / F.col("n")
-    information, mutual = -F.log(share), F.log((F.col("both") + share) / (F.col("n_term") + 1) / share)
-    return counted.select("entity", "term", F.coalesce(F.try_divide(mutual, information), F.lit(0.0)).alias("disclosure"))
+    return F.coalesce(F.try_divide(F.log((both + share) / (F.col("n_term") + 1) / share), -F.log(share)), F.lit(0.0))
+
+
+def disclosing_terms(found: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+    """``_row, term, disclosure``: the words of each document in ``found`` that disclose an entity in it by ``least`` or more.
+
+    All counts are numbers of documents over the whole corpus, ``docs``.  Entities that occur in the same
+    documents are disclosed alike, so they are measured once, as a group.
+    """
+    seen = found.select("_row", F.explode(F.array_distinct(F.transform("base", lambda s: _entity(s)))).alias("entity"))
+    places = seen.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"), F.bit_xor(F.xxhash64("_row")).alias("group"),
+                                        F.bit_xor(F.xxhash64("_row", F.lit(1))).alias("group2"))
+    groups = seen.join(places, "entity").select("_row", "group", "group2", "n_entity").distinct()
+    n = docs.agg(F.count(F.lit(1)).cast("double").alias("n"))
+    n_term = docs.select(F.explode(_terms(F.col("_text"))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    # Frequent words cannot disclose rare entities, however often they meet.
+    pairs = (found.select("_row", F.explode(_terms(F.col("_text"))).alias("term")).join(n_term, "term")
+             .join(groups.join(F.broadcast(n)), "_row").where(_disclosure(F.least("n_entity", "n_term")) >= least).checkpoint())
+    both = pairs.groupBy("group", "group2", "term").agg(F.count(F.lit(1)).alias("both"))
+    return (pairs.join(both, ["group", "group2", "term"]).withColumn("disclosure", _disclosure(F.col("both")))
+            .where(F.col("disclosure") >= least).groupBy("_row", "term").agg(F.max("disclosure").alias("disclosure")))
+
+
+def _term_spans(text: Column, base: Column, kinds: Column) -> Column:
+    """Spans of every occurrence of the words in the map ``kinds``, outside the personal data itself."""
+    words = F.filter(regex_spans(text, WORD, "term", 9), lambda w: F.map_contains_key(kinds, F.lower(w["value"])))
+    outside = F.filter(words, lambda w: ~F.exists(base, lambda o: (o["start"] < w["end"]) & (w["start"] < o["end"])))
+    return F.transform(outside, lambda w: F.struct(
+        w["start"].alias("start"), w["rank"].alias("rank"), w["end"].alias("end"),
+        F.element_at(kinds, F.lower(w["value"])).alias("kind"), F.lower(w["value"]).alias("value")))
 
 
-def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", reach: int = 60,
+def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    generalise: float = 0.8, remove: float = 0.95) -> DataFrame:
     """``id, base, terms``: spans of personal data and of the words that disclose it, one row per input row.
 
@@ -101,14 +113,13 @@ def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     checkpoint_root(docs.sparkSession)
     texts = docs.select(id_col, F.coalesce(text_col, F.lit("")).alias("_text"))
     found = (texts.withColumn("base", find_personal_data(F.col("_text")))
-             .select(F.col(id_col), "base", F.when(F.size("base") > 0, _contexts(F.col("_text"), F.col("base"), reach)).alias("_near"))
+             .select(id_col, "base", F.when(F.size("base") > 0, F.col("_text")).alias("_text"))
              .withColumn("_row", F.monotonically_increasing_id()).checkpoint())
-    strong = disclosing_terms(found.where("_near is not null"), texts, "_text").where(F.col("disclosure") >= generalise)
-    near = found.where(F.size("_near") > 0).select("_row", F.explode("_near").alias("c")).select("_row", "c.*")
-    spans = near.join(strong, ["entity", "term"]).groupBy("_row").agg(F.array_distinct(F.collect_list(F.struct(
-        "start", F.lit(9).alias("rank"), "end", F.when(F.col("disclosure") >= remove, "drop").otherwise("term").alias("kind"),
-        F.col("term").alias("value")))).cast(NO_SPANS).alias("terms"))
-    return found.join(spans, "_row", "left").select(id_col, "base", F.coalesce("terms", F.array().cast(NO_SPANS)).alias("terms"))
+    strong = disclosing_terms(found.where("_text is not null"), texts, generalise)
+    kinds = strong.groupBy("_row").agg(F.map_from_entries(F.collect_list(F.struct(
+        "term", F.when(F.col("disclosure") >= remove, "drop").otherwise("term")))).alias("_kinds"))
+    spans = F.when(F.col("_kinds").isNotNull(), _term_spans(F.col("_text"), F.col("base"), F.col("_kinds")))
+    return found.join(kinds, "_row", "left").select(id_col, "base", F.coalesce(spans, F.array().cast(NO_SPANS)).alias("terms"))
 
 
 def sanitise(text: Column, spans: Column) -> Column:

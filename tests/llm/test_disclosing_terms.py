@@ -23,3 +23,10 @@ def test_entities_of_one_or_two_documents(spark):
     once, *twice = marked(spark, [ONCE, TWICE, TWICE + " again"])
     assert once == [("term", "Ottokar")]
     assert all(("term", "Mathilda") in t or ("drop", "Mathilda") in t for t in twice)
+
+
+def test_every_occurrence_in_the_document(spark):
+    far, edge = marked(spark, [f"Ottokar wrote. {COMMON} {COMMON} please ask at +44 20 7946 0958 today. {COMMON} {COMMON} ottokar",
+                               "Mathilda +44 20 7946 0123"])
+    assert far == [("term", "Ottokar"), ("term", "wrote"), ("term", "ottokar")]
+    assert edge == [("term", "Mathilda")]
