@@ -7,12 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmill.llm import bpe, contamination, licenses, ngramjoin, pii, quality, repeats, secrets, tokencounts, warc
+from logmill.llm import alignment, bpe, contamination, licenses, ngramjoin, pii, quality, repeats, secrets, tokencounts, warc, whitening
 from logmill.llm.columns import count_kind, in_order, span_list
 from logmill.plans.tables import table
 from logmill.session import work_path
 
 VOCABULARY = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
 
 
 def vocabulary() -> str:
@@ -101,3 +102,16 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Number and digest of every document's tokens, and the digest of the text decoded from them."""
     return bpe.encode_documents(table(spark, folder, "documents"), vocabulary(), with_ids=False)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the eight strongest principal components, in standard deviations."""
+    found = whitening.whiten(table(spark, folder, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("bigint"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how usual these matches are."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], PIECES), "rb") as f:
+        model = f.read()
+    return alignment.alignment_strength(table(spark, folder, "documents"), vocabulary(), model)
