@@ -2,9 +2,13 @@
 
 Sort the shingles of every document by one global order.  Two documents that are similar enough must then
 share a shingle among the first few of each (the prefix), whatever the order is.  One order alone lets
-many chance pairs through, so a pair is verified only if it passes under every order.  The prefixes are a
-tenth longer than need be, and in return must have about a tenth of the set in common, which drops the
-many documents that share a passage only.  Frequent shingles come last in all orders.
+many chance pairs through, so a pair is verified only if it passes under every order.  All orders put rare
+shingles first, by exact counts over all texts still in question.
+
+The first order sees every document and only tells shingles that stand in one text from the rest: most
+documents have enough of their own, and meet nobody.  In the second, prefixes are a tenth longer than need
+be, and in return must have about a tenth of the set in common, which drops the many documents that share a
+passage only.  The third gives the pairs.
 
 No group of documents is ever paired out in full.  Documents with equal sets are one entry.  Candidates
 form groups; a large group is cut into blocks that share a few members, most of it links up through
@@ -20,6 +24,7 @@ from itertools import count
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,30 +60,74 @@ def _sets(batch: pa.RecordBatch, column: str, width: int) -> Iterator[tuple[int,
             yield a + i, np.unique(windows(words[bounds[i]:bounds[i + 1]], width))
 
 
-def _frequent(counts: DataFrame, least: int, most: int = 1_000_000) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and counts, in order of hash, of the shingles (``shingle, n``) that are counted most often.
-
-    The list has at most ``most`` entries: the least count is raised until the total divided by it fits.
-    """
-    sums = counts.groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= least).transform(saved)
-    total = sums.agg(F.sum("n")).first()[0] or 0
-    hot = sums.where(F.col("n") >= total / most).toArrow()
-    hashes = hot["shingle"].to_numpy().view(np.uint64)
-    order = np.argsort(hashes)
-    return hashes[order], hot["n"].to_numpy()[order]
-
-
 def prefix(shingles: np.ndarray, seen: np.ndarray, seed: int, length: int) -> np.ndarray:
     """The first shingles of a set under one order: rare before frequent (``seen``), then by a seeded hash."""
     return shingles[np.lexsort((mix(shingles ^ np.uint64(seed)), seen))[:length]]
 
 
-def looked_up(shingles: np.ndarray, hot: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """The count of each shingle in the list ``hot`` of hashes and counts, 0 where it has none."""
-    if not len(hot[0]):
-        return np.zeros(len(shingles), np.int64)
-    at = np.minimum(np.searchsorted(hot[0], shingles), len(hot[0]) - 1)
-    return np.where(hot[0][at] == shingles, hot[1][at], 0)
+def shared_enough(texts: DataFrame, key: Callable[[np.ndarray], int], width: int, percent: int, slices: int) -> DataFrame:
+    """``set``: keys of the sets that have enough shingles in common with others to be similar to any.
+
+    Rarest first is the order that drops most: shingles that stand in one text only come first, and a set with
+    too many of them for its similarity meets nobody.  Bundles of texts send their shingles to the slices of the
+    hashes, where all texts' shingles of a slice meet, and learn how many of each set's stand alone.  Equal sets
+    of different bundles count as others, which lets more through and never less.
+    """
+    def pack(held: dict[int, np.ndarray], bundle: int) -> pa.RecordBatch:
+        shingles, sizes = np.concatenate(list(held.values())), np.array([len(s) for s in held.values()])
+        part = (shingles >> np.uint64(32)) % np.uint64(slices)
+        order = np.argsort(part.astype(np.min_scalar_type(slices)), kind="stable")
+        used, n = np.unique(part, return_counts=True)
+        place = np.searchsorted(used, part) * len(sizes) + np.repeat(np.arange(len(sizes)), sizes)
+        each = np.bincount(place, minlength=len(used) * len(sizes)).astype(np.uint32).reshape(len(used), -1)
+        codes = np.split(shingles[order].astype(np.uint32), np.cumsum(n)[:-1])
+        column = lambda arrays, last: pa.array([*[x.tobytes() for x in arrays], last.tobytes()], pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array([*used.tolist(), int(used[0])], pa.int32()), pa.array([bundle] * (len(used) + 1)), column(codes, np.fromiter(held, np.int64, len(held))),
+                                           column(each, sizes), pa.array([False] * len(used) + [True])], names=["slice", "bundle", "codes", "sizes", "keys"])
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size, bundle = {}, 0, TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for _, shingles in _sets(batch, "text", width):
+                if len(shingles) and (k := key(shingles)) not in held:
+                    held[k] = shingles
+                    size += len(shingles)
+                if size > 2_000_000:
+                    yield pack(held, bundle)
+                    held, size, bundle = {}, 0, bundle + 1
+        if held:
+            yield pack(held, bundle)
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = []
+        for batch in batches:
+            found = list(zip(*(batch[c].to_pylist() for c in ("bundle", "codes", "sizes", "keys"))))
+            rows += [r[:3] for r in found if not r[3]]
+            own = [r for r in found if r[3]]
+            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in own], pa.int64()), *[pa.array([r[i] for r in own], pa.binary()) for i in (1, 2)], pa.array([None] * len(own), pa.binary())], names=names)
+        codes = np.concatenate([np.empty(0, np.uint32), *[np.frombuffer(r[1], np.uint32) for r in rows]])
+        order = np.argsort(codes)
+        same = np.diff(codes[order]) == 0
+        alone = np.empty(len(codes), np.int64)
+        alone[order] = ~(np.append(same, False) | np.append(False, same))[:len(codes)]
+        sums, at = np.append(0, np.cumsum(alone)), 0
+        for bundle, _, sizes in rows:
+            ends = at + np.cumsum(np.frombuffer(sizes, np.uint32), dtype=np.int64)
+            n = np.diff(sums[np.append(at, ends)]).astype(np.uint32).tobytes()
+            at = int(ends[-1])
+            yield pa.RecordBatch.from_arrays([pa.array([bundle]), *[pa.array([None], pa.binary())] * 2, pa.array([n], pa.binary())], names=names)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for keys, sizes, alone in zip(*(batch[c].to_pylist() for c in names[1:])):
+                sizes, alone = np.frombuffer(sizes, np.int64), np.sum([np.frombuffer(n, np.uint32) for n in alone], axis=0, dtype=np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(keys, np.int64)[100 * (sizes - alone) >= percent * sizes])], names=["set"])
+
+    names = ["bundle", "sets", "sizes", "alone"]
+    sent = texts.select("text").mapInArrow(send, "slice int, bundle long, codes binary, sizes binary, keys boolean")
+    counted = sent.repartitionById(slices, "slice").mapInArrow(meet, "bundle long, sets binary, sizes binary, alone binary")
+    return (counted.groupBy("bundle").agg(F.max("sets").alias("sets"), F.max("sizes").alias("sizes"), F.collect_list("alone").alias("alone"))
+            .mapInArrow(choose, "set long").distinct())
 
 
 def _distinct(shingles: bytes, slices: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -327,38 +376,33 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in blocks(batch, "text", 8_000_000):
-                part = batch.slice(a, b - a)
-                sets = [s for _, s in _sets(part, "text", width)]
-                found, n = np.unique(np.concatenate(sets), return_counts=True)
-                # The first row of a block tells which shingles several of its texts have.
-                lists = [pa.array([x[n > 1].astype(np.int64)] + [None] * (b - a - 1), pa.list_(pa.int64())) for x in (found.view(np.int64), n)]
-                yield pa.RecordBatch.from_arrays([part["id"], pa.array([len(s) for s in sets], pa.int64()), pa.array([key(s) for s in sets], pa.int64()), *lists],
-                                                 names=["id", "n_shingles", "set", "shingle", "n"])
+            sets = [(len(s), key(s)) for _, s in _sets(batch, "text", width)]
+            yield pa.RecordBatch.from_arrays([batch["id"], *[pa.array([s[i] for s in sets], pa.int64()) for i in (0, 1)]], names=["id", "n_shingles", "set"])
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [(key(s), s.tobytes()) for _, s in _sets(batch, "text", width) if len(s)]
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())], names=["set", "shingles"])
 
-    def one(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-        return ((key(s), prefix(s, looked_up(s, hot.value), SEEDS[0], len(s) * (100 - percent) // 100 + 1 + len(s) // 10)) for _, s in _sets(batch, "text", width))
-
-    def two(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-        for sets, sizes, shingles, answers in zip(*(batch[c].to_pylist() for c in ("sets", "sizes", "shingles", "answers"))):
-            ends = np.cumsum(np.frombuffer(sizes, np.int64))[:-1]
-            for k, s, n in zip(np.frombuffer(sets, np.int64).tolist(), np.split(np.frombuffer(shingles, np.uint64), ends), np.split(counts_of(shingles, answers, slices), ends)):
-                yield k, prefix(s, n, SEEDS[1], len(s) * (100 - percent) // 100 + 1)
+    def by_order(seed: int, longer: int) -> Callable[[pa.RecordBatch], Iterator[tuple[int, np.ndarray]]]:
+        """Prefixes under the order of ``seed``, ``longer`` percent of the set more than need be."""
+        def prefixes(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+            for sets, sizes, shingles, answers in zip(*(batch[c].to_pylist() for c in ("sets", "sizes", "shingles", "answers"))):
+                ends = np.cumsum(np.frombuffer(sizes, np.int64))[:-1]
+                for k, s, n in zip(np.frombuffer(sets, np.int64).tolist(), np.split(np.frombuffer(shingles, np.uint64), ends), np.split(counts_of(shingles, answers, slices), ends)):
+                    yield k, prefix(s, n, seed, len(s) * (100 - percent) // 100 + 1 + len(s) * longer // 100)
+        return prefixes
 
-    profiles = texts.mapInArrow(profile, f"id {kind}, n_shingles long, set long, shingle array<long>, n array<long>").transform(saved)
-    repeated = profiles.where("shingle is not null").select(F.inline(F.arrays_zip("shingle", "n")))
-    hot = spark.sparkContext.broadcast(_frequent(repeated, 10))
+    profiles = texts.mapInArrow(profile, f"id {kind}, n_shingles long, set long").transform(saved)
     slices = max(int(spark.conf.get("spark.sql.shuffle.partitions")), (profiles.agg(F.sum("n_shingles")).first()[0] or 0) // 10_000_000)
-    owners = (_enough(meetings(texts.select("text"), one, slices, False), profiles.select("id", "set", "n_shingles"), percent)
-              .groupBy("set").agg(F.min("id").alias("id")).select("id").transform(saved))
+    passing = shared_enough(texts, key, width, percent, slices).transform(saved)
+    owners = profiles.join(broadcast_if_small(passing, 2_000_000), "set", "left_semi").groupBy("set").agg(F.min("id").alias("id")).select("id").transform(saved)
     sets = texts.join(broadcast_if_small(owners, 2_000_000), "id", "left_semi").mapInArrow(full, "set long, shingles binary").transform(saved)
-    # Few sets are left, so the second order can go by exact counts among them.
-    groups = components(meetings(with_answers(sets, slices), two, slices, True).select("a", "b"))
+    # What is left is far less than the corpus, so its shingles can be put in order by exact counts.
+    sizes = sets.select("set", F.expr("length(shingles) div 8").alias("n_shingles"))
+    passing = _enough(meetings(with_answers(sets, slices), by_order(SEEDS[0], 10), slices, False), sizes, percent).select("set").transform(saved)
+    sets = sets.join(broadcast_if_small(passing, 2_000_000), "set", "left_semi").transform(saved)
+    groups = components(meetings(with_answers(sets, slices), by_order(SEEDS[1], 0), slices, True).select("a", "b"))
     linked = link_groups(sets, groups.toDF("set", "group"), percent)
     whole = profiles.select("id", "n_shingles", "set").join(linked, profiles["set"] == linked["node"], "left").select(
         "id", "n_shingles", F.coalesce("component", "set").alias("part"))
