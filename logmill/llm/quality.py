@@ -1,9 +1,10 @@
 """Quality rules whose limits come from the corpus: quantile sketches per language and source.
 
 Fixed cutoffs suit one language or one source and fail the next.  Here each group of documents sets its
-own limits: a KLL sketch per feature and (language, source) gives quartiles, and a document is rejected
-when a feature lies far above the usual spread of its group.  Sketches merge, so a group with too few
-documents borrows the merged sketch of its language.  Everything is a column expression.
+own limits: a KLL sketch per feature and (language, source) tells what is usual there, and a document is
+rejected when a feature lies far above that.  Sketches merge, so each language and the whole corpus have
+limits too, and a group leans on them the more, the fewer documents it has.  Everything is a column
+expression.
 """
 
 from __future__ import annotations
@@ -12,13 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logmill.llm.columns import let
+from logmill.operators.planning import broadcast_if_small, materialize_row
 from logmill.session import checkpoint_root
 
 SPACE = " \t\n\x0b\f\r"
 SPACES = r"[\x20\x09-\x0D]+"
 
-#: Feature -> least distance above the upper quartile that counts as unusual.
-MARGINS = {"symbol_share": 0.04, "upper_share": 0.2, "repeated_line_share": 0.55}
+#: Feature -> the quantile up to which values are usual, how many times its distance from the median may be
+#: added to it, and what may be added in any case, so that a single symbol or line never decides.
+USUAL = {"symbol_share": (0.8, 5, 0.02), "upper_share": (0.8, 5, 0.02), "repeated_line_share": (0.99, 2, 0.05)}
 
 
 def _repeated_words(words: Column) -> Column:
@@ -68,29 +71,43 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
         share("n_dup_lines", "n_lines").alias("repeated_line_share"), few_or_repeated.alias("base_failed"))).drop("_f")
 
 
-def group_limits(measured: DataFrame, lang_col: str = "lang", source_col: str = "source",
-                 spread: float = 3.0, least_docs: int = 200) -> DataFrame:
-    """One row per (language, source) with a limit for each feature.
+def group_limits(measured: DataFrame, lang_col: str = "lang", source_col: str = "source", steady: int = 50) -> DataFrame:
+    """One row per (language, source) with a limit for each feature; a missing language or source counts as an empty one.
 
-    A limit is the upper quartile plus ``spread`` times the distance between the quartiles, but at least
-    the feature's margin above the upper quartile.  Groups of fewer than ``least_docs`` documents use the
-    merged sketches of their language.  A missing language or source counts as an empty one.
+    Only documents within the base rules count.  A limit is a weighted mean: with n documents, a group's own
+    limit weighs n and that of its language ``steady``; a language leans on the whole corpus in the same way.
+    So limits move little by little as a group grows.
     """
     keys = measured.select(F.coalesce(lang_col, F.lit("")).alias("_lang"), F.coalesce(source_col, F.lit("")).alias("_source"), "_q")
+    fine = ~F.col("_q.base_failed")
     sketches = keys.groupBy("_lang", "_source").agg(
-        F.count(F.lit(1)).alias("_n"), *[F.kll_sketch_agg_double(f"_q.{c}").alias(c) for c in MARGINS])
-    by_lang = sketches.groupBy("_lang").agg(*[F.kll_merge_agg_double(c).alias(f"{c}_all") for c in MARGINS])
-    own = F.col("_n") >= least_docs
-    quartile = lambda c, q: F.kll_sketch_get_quantile_double(F.when(own, F.col(c)).otherwise(F.col(f"{c}_all")), F.lit(q))
-    limit = lambda c: quartile(c, 0.75) + F.greatest(spread * (quartile(c, 0.75) - quartile(c, 0.25)), F.lit(MARGINS[c]))
-    return sketches.join(by_lang, "_lang").select("_lang", "_source", *[limit(c).alias(f"{c}_limit") for c in MARGINS])
+        F.count_if(fine).alias("_n"), *[F.kll_sketch_agg_double(F.when(fine, F.col(f"_q.{c}")), 2000).alias(c) for c in USUAL])
+
+    def merged(df: DataFrame, *by: str) -> DataFrame:
+        return df.groupBy(*by).agg(F.sum("_n").alias("_n"), *[F.kll_merge_agg_double(c).alias(c) for c in USUAL])
+
+    def own(c: str) -> Column:
+        level, stretch, least = USUAL[c]
+        at = lambda q: F.kll_sketch_get_quantile_double(F.col(c), F.lit(q))
+        return F.when(F.col("_n") > 0, at(level) + stretch * (at(level) - at(0.5)) + least)
+
+    def leaning(df: DataFrame, wider: DataFrame, *on: str) -> DataFrame:
+        """Each limit of ``df`` drawn towards that of the wider group."""
+        wide = wider.select(*on, *[F.col(f"{c}_limit").alias(f"{c}_wide") for c in USUAL])
+        both = df.join(wide, list(on)) if on else df.crossJoin(F.broadcast(wide))
+        mean = lambda c: (F.coalesce(F.col("_n") * own(c), F.lit(0.0)) + steady * F.col(f"{c}_wide")) / (F.col("_n") + steady)
+        return both.withColumns({f"{c}_limit": mean(c) for c in USUAL})
+
+    langs = merged(sketches, "_lang")
+    corpus = merged(langs).withColumns({f"{c}_limit": own(c) for c in USUAL})
+    return leaning(sketches, leaning(langs, corpus), "_lang").select("_lang", "_source", *[f"{c}_limit" for c in USUAL])
 
 
 def judge(measured: DataFrame, limits: DataFrame, lang_col: str = "lang", source_col: str = "source") -> DataFrame:
     """``measured`` with ``_kept``: the base verdict holds and no feature exceeds the limit of its group."""
     left = measured.withColumns({"_lang": F.coalesce(lang_col, F.lit("")), "_source": F.coalesce(source_col, F.lit(""))})
     fine = ~F.col("_q.base_failed")
-    for c in MARGINS:
+    for c in USUAL:
         fine = fine & ~F.coalesce(F.col(f"_q.{c}") > F.col(f"{c}_limit"), F.lit(False))
     return left.join(limits, ["_lang", "_source"], "left").withColumn("_kept", fine).drop("_lang", "_source")
 
@@ -100,13 +117,18 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     checkpoint_root(docs.sparkSession)
     measured = measure(docs.select(id_col, "lang", "source", text_col), text_col).drop(text_col).checkpoint()
     return judge(measured, group_limits(measured)).select(
-        id_col, "_q.*", F.col("_kept").alias("kept"), *[f"{c}_limit" for c in MARGINS])
+        id_col, "_q.*", F.col("_kept").alias("kept"), *[f"{c}_limit" for c in USUAL])
 
 
 def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """The documents that pass, every column as it was.
+    """The documents that pass, every column as it was.  A null or empty text has no words and fails; equal rows fare alike.
 
-    Texts are measured twice, for the limits and for the verdict, instead of being stored in between.
+    Texts are measured once for the limits and once for the verdict, instead of being stored in between, and
+    stay where they are: the limits, a row per language and source, go to them.
     """
-    measured = measure(docs, text_col)
-    return judge(measured, group_limits(measured)).where("_kept").select(*docs.columns)
+    checkpoint_root(docs.sparkSession)
+    narrow = docs.select("lang", "source", F.col(text_col).alias("text"))
+    limits = group_limits(materialize_row(measure(narrow).select("lang", "source", "_q"))).checkpoint()
+    whole = docs.select(F.struct(*docs.columns).alias("_doc"), "lang", "source", F.col(text_col).alias("_text"))
+    measured = materialize_row(measure(whole, "_text").select("_doc", "lang", "source", "_q"))
+    return judge(measured, broadcast_if_small(limits)).where("_kept").select("_doc.*")
