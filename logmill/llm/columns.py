@@ -82,16 +82,34 @@ def count_kind(spans: Column, kind: str) -> Column:
     return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("bigint")
 
 
-def redact(text: Column, spans: Column, label: Callable[[Column], Column]) -> Column:
-    """``text`` with every span replaced by ``label(span)``; of overlapping spans the first names the whole run."""
-    def step(a: Column, s: Column) -> Column:
-        fresh = s["start"] >= a["at"]
-        return F.struct(
-            F.greatest(a["at"], s["end"]).alias("at"),
-            F.when(fresh, F.concat(a["parts"], F.array(text.substr((a["at"] + 1).cast("int"), (s["start"] - a["at"]).cast("int")), label(s))))
-            .otherwise(a["parts"]).alias("parts"))
-
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("parts"))
-    whole = let(F.aggregate(F.array_sort(spans), start, step), lambda a: F.concat(
-        F.array_join(a["parts"], ""), text.substr((a["at"] + 1).cast("int"), F.length(text))))
+def running_max(values: Column, block: int = 256) -> Column:
+    """The largest element up to each element of an array, found block by block as in ``running_sum``."""
+    def largest(s: Column) -> Column:
+        blocks = F.sequence(F.lit(0), F.floor((F.size(s) - 1) / block).cast("int"))
+        tops = F.transform(blocks, lambda b: F.array_max(F.slice(s, b * block + 1, F.lit(block))))
+        before = let(tops, lambda t: F.transform(t, lambda _, b: F.array_max(F.slice(t, F.lit(1), b))))
+        return let(before, lambda t: F.transform(s, lambda _, i: F.greatest(
+            F.get(t, F.floor(i / block).cast("int")), F.array_max(F.slice(s, F.floor(i / block).cast("int") * block + 1, i % block + 1)))))
+
+    return let(values, lambda s: F.when(F.size(s) > 0, largest(s)).otherwise(s))
+
+
+def redact(text: Column, spans: Column, label: Callable[[Column], Column], chunk: int = 4096) -> Column:
+    """``text`` with every span replaced by ``label(span)``; of overlapping spans the first names the whole run.
+
+    Finding a position in a string means counting its characters from the start.  So the text is cut into
+    chunks once, and each piece between spans is looked for in its own chunks only.
+    """
+    def pieces(chunks: Column, s: Column, ends: Column) -> Column:
+        def part(a: Column, b: Column) -> Column:
+            first = F.floor(a / chunk).cast("int")
+            near = F.array_join(F.slice(chunks, first + 1, F.floor(b / chunk).cast("int") - first + 1), "")
+            return near.substr((a % chunk + 1).cast("int"), (b - a).cast("int"))
+
+        end = lambda i: F.coalesce(F.get(ends, i - 1), F.lit(0).cast("bigint"))
+        between = F.transform(s, lambda x, i: F.when(x["start"] >= end(i), F.concat(part(end(i), x["start"]), label(x))).otherwise(""))
+        return F.concat(F.array_join(between, ""), part(end(F.size(s)), F.length(text).cast("bigint")))
+
+    cut = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{chunk}}}"), F.lit(0))
+    whole = let(F.array_sort(spans), lambda s: let(running_max(F.transform(s, lambda x: x["end"])), lambda ends: let(cut, lambda c: pieces(c, s, ends))))
     return F.when(F.size(spans) > 0, whole).otherwise(text)

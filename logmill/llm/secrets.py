@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logmill.llm.columns import NO_SPANS, gated, in_order, redact, regex_spans
+from logmill.llm.columns import gated, in_order, redact, regex_spans
 
 ASSIGN = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 
@@ -36,10 +36,12 @@ SHAPED = [
     ("chat", r"\bxox[abprs]-[A-Za-z0-9-]{10,}", ["xox"]),
     ("cloud", r"\bAIza[A-Za-z0-9_-]{35}", ["AIza"]),
     ("payment", r"\b[rs]k_live_[A-Za-z0-9]{16,}", ["k_live_"]),
-    ("url_login", r"://[^\s:/@]{1,64}:[^\s:/@]{3,128}@", ["://"]),
+    ("url_login", r"://[^\s:/@]++:[^\s:/@]{3,}+@", ["://"]),
 ]
 BASE_KINDS = ("assign", "access", "hex")
-RULES_VERSION = "3"
+RULES_VERSION = "4"
+#: Findings as stored: where a secret stands and of which kind it is, never the secret itself.
+FINDINGS = "array<struct<start:bigint,rank:int,end:bigint,kind:string>>"
 
 
 def find_secrets(text: Column) -> Column:
@@ -49,12 +51,13 @@ def find_secrets(text: Column) -> Column:
         gated(text, ["AKIA"], regex_spans(text, "AKIA[A-Z0-9]{12,}", "access", 1)),
         regex_spans(text, "[0-9a-f]{32,}", "hex", 2),
     ]
-    return in_order(*base, *[gated(text, t, regex_spans(text, p, k, 3 + i)) for i, (k, p, t) in enumerate(SHAPED)])
+    found = in_order(*base, *[gated(text, t, regex_spans(text, p, k, 3 + i)) for i, (k, p, t) in enumerate(SHAPED)])
+    return F.transform(found, lambda s: F.struct(*[s[c].alias(c) for c in ("start", "rank", "end", "kind")]))
 
 
 def _ledger(spark, path: str, version: str) -> DataFrame:
     """Contents scanned under ``version``; a ledger that does not exist yet is empty."""
-    schema = f"blob string, findings {NO_SPANS}, rules string, batch string"
+    schema = f"blob string, findings {FINDINGS}, rules string, batch string"
     try:
         seen = spark.read.schema(schema).parquet(path)
     except AnalysisException as e:
@@ -72,9 +75,9 @@ def scan_new(docs: DataFrame, ledger: str, batch: str, text_col: str = "text", v
     """
     spark = docs.sparkSession
     text = F.coalesce(F.col(text_col), F.lit(""))
-    blobs = docs.select(F.sha2(text, 256).alias("blob"), text.alias("text")).dropDuplicates(["blob"])
+    blobs = docs.select(F.sha2(text, 256).alias("blob"), text.alias("text"))
     seen = _ledger(spark, ledger, version).where(F.col("batch") != batch)
-    (blobs.join(seen.select("blob"), "blob", "left_anti").select("blob", find_secrets(F.col("text")).alias("findings"))
+    (blobs.join(seen.select("blob"), "blob", "left_anti").dropDuplicates(["blob"]).select("blob", find_secrets(F.col("text")).alias("findings"))
      .write.mode("overwrite").parquet(f"{ledger}/rules={version}/batch={batch}"))
     return _ledger(spark, ledger, version).select("blob", "findings")
 
