@@ -394,12 +394,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return prefixes
 
     profiles = texts.mapInArrow(profile, f"id {kind}, n_shingles long, set long").transform(saved)
-    slices = max(int(spark.conf.get("spark.sql.shuffle.partitions")), (profiles.agg(F.sum("n_shingles")).first()[0] or 0) // 10_000_000)
-    passing = shared_enough(texts, key, width, percent, slices).transform(saved)
+    slices_for = lambda sizes: max(int(spark.conf.get("spark.sql.shuffle.partitions")), (sizes.agg(F.sum("n_shingles")).first()[0] or 0) // 10_000_000)
+    passing = shared_enough(texts, key, width, percent, slices_for(profiles)).transform(saved)
     owners = profiles.join(broadcast_if_small(passing, 2_000_000), "set", "left_semi").groupBy("set").agg(F.min("id").alias("id")).select("id").transform(saved)
     sets = texts.join(broadcast_if_small(owners, 2_000_000), "id", "left_semi").mapInArrow(full, "set long, shingles binary").transform(saved)
     # What is left is far less than the corpus, so its shingles can be put in order by exact counts.
     sizes = sets.select("set", F.expr("length(shingles) div 8").alias("n_shingles"))
+    slices = slices_for(sizes)
     passing = _enough(meetings(with_answers(sets, slices), by_order(SEEDS[0], 10), slices, False), sizes, percent).select("set").transform(saved)
     sets = sets.join(broadcast_if_small(passing, 2_000_000), "set", "left_semi").transform(saved)
     groups = components(meetings(with_answers(sets, slices), by_order(SEEDS[1], 0), slices, True).select("a", "b"))

@@ -38,7 +38,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def blocks(batch: pa.RecordBatch, column: str, most: int = 4_000_000) -> Iterator[tuple[int, int]]:
+def blocks(batch: pa.RecordBatch | dict[str, pa.Array], column: str, most: int = 4_000_000) -> Iterator[tuple[int, int]]:
     """Row ranges of a batch with about ``most`` bytes of text each; a longer text stands alone."""
     sizes = np.asarray(pa.compute.fill_null(pa.compute.binary_length(batch[column]), 0))
     start, total = 0, 0
@@ -55,8 +55,17 @@ def hash_words(texts: pa.Array, separators: bytes) -> tuple[np.ndarray, np.ndarr
     """Hashes of all words of ``texts`` in order, and the number of words up to each text (length + 1).
 
     Letters A to Z count as lower case; a word is a run of bytes outside ``separators``.  A null has none.
+    About a million bytes are worked on at a time, since that takes some fifty times their memory.
     """
     texts = pa.compute.fill_null(texts, "").cast(pa.large_string())
+    parts = [_hashed(texts.slice(a, b - a), separators) for a, b in blocks({"text": texts}, "text", 1_000_000)]
+    before = np.cumsum([0, *[len(words) for words, _ in parts]])
+    counts = [bounds[1:] + n for (_, bounds), n in zip(parts, before)]
+    return np.concatenate([np.empty(0, np.uint64), *[words for words, _ in parts]]), np.concatenate([np.zeros(1, np.int64), *counts])
+
+
+def _hashed(texts: pa.LargeStringArray, separators: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """``hash_words`` of texts that are few enough to be worked on at once."""
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
     offsets = offsets - offsets[0]
