@@ -20,31 +20,31 @@ PAGE_VIEW_FIELDS = 7
 APPROX_RSD = 0.02
 
 
-def clean_page_views(lines: DataFrame, col: str = "value") -> DataFrame:
-    """``minute, url, guid`` for each valid line (repeats kept).
+def valid_page_views(lines: DataFrame, col: str = "value") -> DataFrame:
+    """``time, url, guid`` for each valid line (repeats kept); ``time`` is unstripped, URL and guid are stripped.
 
     Valid: exactly 7 tab fields after trailing empty fields are dropped, a time longer than 16
     characters once characters up to U+0020 are stripped, and a URL that is non-empty before stripping.
-    ``minute`` is the first 16 characters of the unstripped time; URL and guid are stripped.
     """
     staged = lines.select(split_drop_trailing(F.col(col), "\t").alias("_f"))
     # The fence keeps the validity filter from re-deriving the split once per referenced field.
     fields = materialize_row(staged.select(
         F.size("_f").alias("_n"),
-        token(F.col("_f"), 0).alias("_time"),
+        token(F.col("_f"), 0).alias("time"),
         token(F.col("_f"), 1).alias("_url"),
         token(F.col("_f"), 2).alias("_guid"),
     ))
     valid = (
         (F.col("_n") == PAGE_VIEW_FIELDS)
-        & (F.length(jvm_trim(F.col("_time"))) > 16)
+        & (F.length(jvm_trim(F.col("time"))) > 16)
         & (F.length(F.col("_url")) > 0)
     )
-    return fields.where(valid).select(
-        F.substring("_time", 1, 16).alias("minute"),
-        jvm_trim(F.col("_url")).alias("url"),
-        jvm_trim(F.col("_guid")).alias("guid"),
-    )
+    return fields.where(valid).select("time", jvm_trim(F.col("_url")).alias("url"), jvm_trim(F.col("_guid")).alias("guid"))
+
+
+def clean_page_views(lines: DataFrame, col: str = "value") -> DataFrame:
+    """``minute, url, guid`` of the :func:`valid_page_views`; ``minute`` is the first 16 characters of the unstripped time."""
+    return valid_page_views(lines, col).select(F.substring("time", 1, 16).alias("minute"), "url", "guid")
 
 
 def page_views(views: DataFrame) -> DataFrame:

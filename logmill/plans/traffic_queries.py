@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmill.operators import pageviews
+from logmill.operators import pageviews, routes, visitors
 from logmill.operators.relational import join_metrics
 from logmill.plans.tables import table
 from logmill.sinks import files as file_sinks
@@ -36,3 +36,24 @@ def page_view_counts(spark: SparkSession, folder: str) -> DataFrame:
     return join_metrics(pageviews.page_views(views), pageviews.unique_visitors(views), "minute").select(
         "minute", F.col("pv").cast("bigint"), F.col("uv").cast("bigint")
     )
+
+
+def visitor_sessions(spark: SparkSession, folder: str, gap_minutes: int = 30) -> DataFrame:
+    """Each visitor's page views as sessions parted by more than ``gap_minutes`` without a view."""
+    return visitors.sessions(pageviews.valid_page_views(table(spark, folder, "page_view_lines")), 60 * gap_minutes)
+
+
+def related_videos(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """For each video, the ``k`` others that most of its visitors also opened."""
+    opened = visitors.opened_content(pageviews.valid_page_views(table(spark, folder, "page_view_lines")))
+    return visitors.related_content(opened, k)
+
+
+def visitor_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each day's new visitors come back on each later day."""
+    return visitors.retention(pageviews.valid_page_views(table(spark, folder, "page_view_lines")))
+
+
+def taxi_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Position reports and kilometres covered by each taxi."""
+    return routes.distances(table(spark, folder, "taxi_points"))

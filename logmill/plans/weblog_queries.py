@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmill.functions.text import split_keep, token
-from logmill.operators import iprange, ranking, weblog
+from logmill.operators import health, iprange, ranking, weblog
 from logmill.plans import access_jobs
 from logmill.plans.tables import table
-from logmill.session import work_path
+from logmill.session import checkpoint_root, work_path
 
 
 def access_from_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,3 +133,15 @@ def daily_reports_backfill(spark: SparkSession, folder: str) -> DataFrame:
     _, path = _clean_lines_to_dataset(spark, folder)
     url, props = scratch_database(spark, "reports")
     return access_jobs.daily_reports_job(spark, path, url, None, props)
+
+
+def trending_videos(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` videos of each day whose visits rose most since the day before."""
+    checkpoint_root(spark)
+    visits = ranking.content_visits(access_from_lines(spark, folder), sort=False).checkpoint()
+    return ranking.trending_content(visits, k)
+
+
+def endpoint_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests, server errors and the 95th percentile of response times per hour and requested path."""
+    return health.endpoint_health(table(spark, folder, "weblog_raw"))
