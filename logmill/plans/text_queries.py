@@ -56,10 +56,10 @@ def running_total(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("src_file", "line_no", "key", "value", "running")
 
 
-def word_count_job(spark: SparkSession, src: str, out_path: str) -> DataFrame:
+def word_count_job(spark: SparkSession, src: str, out_path: str, line_end: str | None = None) -> DataFrame:
     """Count the words of the text files under ``src`` and write ``(word,count)`` lines to ``out_path``."""
     checkpoint_root(spark)
-    counts = text.word_count(file_sources.scan_text(spark, src)).checkpoint()
+    counts = text.word_count(file_sources.scan_text(spark, src, line_end)).checkpoint()
     file_sinks.write_text(counts, out_path, file_sinks.tuple_line(["word", "count"]))
     return counts
 

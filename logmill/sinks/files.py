@@ -60,10 +60,11 @@ def write_parquet_partitioned(
 
 
 def write_csv(df: DataFrame, path: str, by: str | Sequence[str] | None = None, mode: str = "error",
-              rebalance: bool = True, header: bool = True) -> None:
+              rebalance: bool = True, header: bool = True, null_value: str = "") -> None:
     """CSV, optionally partitioned by ``by``, with every value as it is: spaces, quotes and line breaks stay.
 
-    Values with line breaks need a reader with ``multi_line``.
+    Values with line breaks need a reader with ``multi_line``.  Where empty and missing values must stay apart,
+    ``null_value`` names the text of missing ones, and the reader must be told.
 
     A partitioned write is rebalanced on the partition columns first (see
     :func:`write_parquet_partitioned`), so each partition gets a few sized files.
@@ -75,7 +76,7 @@ def write_csv(df: DataFrame, path: str, by: str | Sequence[str] | None = None, m
         writer = df.write.partitionBy(*cols)
     else:
         writer = df.write
-    writer.mode(mode).options(header=header, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+    writer.mode(mode).options(header=header, nullValue=null_value, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
 
 
 def write_json(df: DataFrame, path: str, mode: str = "error", keep_nulls: bool = False) -> None:

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def scan_text(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
-    """One row (``value string``) per line of the text files under ``path``."""
-    return spark.read.text(path)
+def scan_text(spark: SparkSession, path: str | Sequence[str], line_end: str | None = None) -> DataFrame:
+    """One row (``value string``) per line of the text files under ``path``.
+
+    Lines end at ``\\n``, ``\\r`` or both, or only at ``line_end`` if given, for lines that hold these themselves.
+    """
+    return spark.read.text(path, lineSep=line_end)
 
 
 def parse_delimited(lines: DataFrame, sep: str, schema: T.StructType | str, col: str = "value") -> DataFrame:
@@ -41,17 +44,21 @@ def scan_delimited(spark: SparkSession, path: str, sep: str, schema: T.StructTyp
 
 
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType | str, header: bool = False,
-             multi_line: bool = False) -> DataFrame:
+             multi_line: bool = False, null_value: str = "") -> DataFrame:
     """CSV with a fixed schema (headerless by default); partition folders add their columns.
 
-    ``multi_line`` reads values that hold line breaks; each file then goes to one task whole.
+    ``multi_line`` reads values that hold line breaks; each file then goes to one task whole.  With ``null_value`` only
+    that text is read as NULL, and empty strings stay; without it, they are NULL too.
     """
-    return spark.read.schema(schema).options(header=header, escape='"', multiLine=multi_line).csv(path)
+    return spark.read.schema(schema).options(header=header, nullValue=null_value, escape='"', multiLine=multi_line).csv(path)
 
 
-def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """CSV with a header row and column types inferred from the data (one extra pass over the files)."""
-    return spark.read.option("header", True).option("inferSchema", True).option("escape", '"').csv(path)
+def scan_csv_inferred(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """CSV with a header row and column types inferred from the data (one extra pass over the files).
+
+    ``multi_line`` is as in :func:`scan_csv`.
+    """
+    return spark.read.options(header=True, inferSchema=True, escape='"', multiLine=multi_line).csv(path)
 
 
 def scan_json(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:

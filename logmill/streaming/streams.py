@@ -109,7 +109,8 @@ def json_relay_values(records: DataFrame, now_ms: int | Column | None = None,
     """``value``: ``now_ms<TAB>field1<TAB>field2`` for each record whose value is a JSON object.
 
     Empty, blank, invalid, array, scalar and ``null`` values are dropped.  String fields give their
-    unescaped text, other values their JSON text, and missing or NULL fields the word ``null``.
+    unescaped text, other values their JSON text, and missing or NULL fields the word ``null``.  Integers of any
+    length stay as they are; other numbers keep their value, but may be written in another form (``1e3`` as ``1000.0``).
     ``now_ms`` defaults to the current time in epoch milliseconds.
     """
     clock = F.unix_millis(F.current_timestamp()) if now_ms is None else (
@@ -118,9 +119,12 @@ def json_relay_values(records: DataFrame, now_ms: int | Column | None = None,
     v = F.trim(F.col("value"), F.lit(" \t\r\n"))
     # Spark's JSON functions stop after the first value, so the text is also tested inside an array and an object.
     whole = (F.json_array_length(F.concat(F.lit("["), v, F.lit(",0]"))) == 2) & F.json_object_keys(F.concat(F.lit('{"x":'), v, F.lit("}"))).isNotNull()
-    parsed = F.try_parse_json(v)
-    kept = records.where(F.col("value").isNotNull() & F.startswith(v, F.lit("{")) & whole & parsed.isNotNull())
-    parts = [clock.cast("string")] + [F.coalesce(F.try_variant_get(parsed, f"$.{f}", "string"), F.lit("null")) for f in fields]
+    strict = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_malformed"}
+    parsed = F.from_json(v, ", ".join(f"`{f}` string" for f in (*fields, "_malformed")), strict)
+    kept = records.where(F.col("value").isNotNull() & F.startswith(v, F.lit("{")) & whole & parsed["_malformed"].isNull())
+    # A fraction would be rounded to a double there; a variant keeps up to 38 digits.
+    exact = lambda f: F.coalesce(F.when(parsed[f].rlike(r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?\z"), F.try_variant_get(F.try_parse_json(v), f"$.{f}", "string")), parsed[f])
+    parts = [clock.cast("string")] + [F.coalesce(exact(f), F.lit("null")) for f in fields]
     return kept.select(F.concat_ws("\t", *parts).alias("value"))
 
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from logmill.plans import access_jobs, weblog_queries
+from logmill.plans import access_jobs, io_queries, weblog_queries
 from logmill.sinks import files as file_sinks
 from logmill.sinks import jdbc as jdbc_sinks
 from logmill.sources import files as file_sources
@@ -36,13 +38,34 @@ def test_a_day_that_lost_its_videos_loses_its_old_rows(spark, tmp_path):
 
 def test_replacing_a_day_in_a_table_of_another_schema(spark):
     url, props = weblog_queries.scratch_database(spark, "other")
-    jdbc_sinks.execute_statement(spark, url, "CREATE SCHEMA reports", props=props)
+    jdbc_sinks.execute_transaction(spark, url, [("CREATE SCHEMA reports", [])], props)
     df = spark.createDataFrame([("d1", 1)], "day string, n int")
     for _ in range(2):
-        jdbc_sinks.replace_days_jdbc(spark, df, url, "reports.daily", ["d1"], props, column_types="day VARCHAR(10)")
+        jdbc_sinks.replace_days_jdbc(spark, {"reports.daily": df}, url, ["d1"], props, column_types="day VARCHAR(10)")
     assert [tuple(r) for r in scan_jdbc(spark, url, "reports.daily", props).collect()] == [("d1", 1)]
 
 
+def test_a_failed_replacement_changes_no_table(spark):
+    url, props = weblog_queries.scratch_database(spark, "together")
+    rows = lambda *n: spark.createDataFrame([("d1", i) for i in n] or [], "day string, n int")
+    put = lambda a, b: jdbc_sinks.replace_days_jdbc(spark, {"a": a, "b": b}, url, ["d1"], props, column_types="day VARCHAR(10)")
+    held = lambda: [sorted(r.n for r in scan_jdbc(spark, url, t, props).collect()) for t in "ab"]
+    put(rows(1, 2), rows(3))
+    jdbc_sinks.execute_transaction(spark, url, [(f"CREATE UNIQUE INDEX once ON b ({jdbc_sinks.quote_identifier(spark, url, 'n')})", [])], props)
+    with pytest.raises(Py4JJavaError):
+        put(rows(7), rows(8, 8))
+    assert held() == [[1, 2], [3]]
+    put(rows(), rows(9))
+    assert held() == [[], [9]]
+    loaded = scan_jdbc(spark, url, "SYS.SYSTABLES", props).where("TABLETYPE = 'T'").count()
+    assert loaded == 2
+
+
+def test_missing_tables_are_told_from_other_errors():
+    assert all(map(jdbc_sinks.means_missing, ["42X05", "42S02", "42P01"]))
+    assert not any(map(jdbc_sinks.means_missing, ["42501", "08001", "28000", None]))
+
+
 def test_csv_keeps_every_value(spark, tmp_path):
     values = [" 12.5", "a\"b", "back\\slash", "two\nlines", "c,d", "tail ", None]
     df = spark.createDataFrame(list(enumerate(values)), "n int, v string")
@@ -57,3 +80,23 @@ def test_relay_takes_whole_objects_only(spark):
     df = spark.createDataFrame([(v,) for v in bad + good], "value string")
     got = {r.value for r in streams.json_relay_values(df, 0, fields=("a", "b")).collect()}
     assert got == {"0\tx\ty\t1", "0\t12345678901234567890.5\tnull", '0\tnull\t{"c":[1,2]}'}
+
+
+def test_relay_keeps_long_numbers_order_and_repeated_names(spark):
+    df = spark.createDataFrame([('{"a":' + "9" * 50 + '}',), ('{"a":{"z":1,"b":2}}',), ('{"a":"x","b":1,"b":1}',)], "value string")
+    assert {r.value for r in streams.json_relay_values(df, 0, fields=("a",)).collect()} == {"0\t" + "9" * 50, '0\t{"z":1,"b":2}', "0\tx"}
+
+
+def test_empty_days_and_hours_are_not_missing_ones(spark, tmp_path):
+    file_sinks.write_parquet_partitioned(_access(spark, [("video", 1, 1, "x", ""), ("video", 1, 1, "x", "20260304")]), str(tmp_path / "access"))
+    assert {r.day for r in access_jobs.read_access(spark, str(tmp_path / "access")).collect()} == {"", "20260304"}
+    points = spark.createDataFrame([(1, ""), (1, None), (1, None), (2, "081500")], "tid long, time string").selectExpr("tid", "'0' as lan", "'0' as len", "time")
+    file_sinks.write_csv(points, str(tmp_path / "points"), header=False, null_value="\\N")
+    got = {tuple(r) for r in io_queries.hourly_top_vehicles_job(spark, str(tmp_path / "points"), str(tmp_path / "top"), null_value="\\N").collect()}
+    assert got == {(1, "", 1, 1), (1, None, 2, 1), (2, "08", 1, 1)}
+
+
+def test_lines_may_hold_line_breaks(spark, tmp_path):
+    lines = ["a\rb c", "d\ne", ""]
+    spark.createDataFrame([(v,) for v in lines], "value string").write.text(str(tmp_path / "text"), lineSep="\x1e\n")
+    assert sorted(r.value for r in file_sources.scan_text(spark, str(tmp_path / "text"), "\x1e\n").collect()) == sorted(lines)
