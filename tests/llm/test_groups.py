@@ -27,3 +27,8 @@ def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 130)] + [(7, 7), (200, 200), (31, 30)]
     got = {r.node: r.component for r in ngramjoin.components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {i: 0 for i in range(21)} | {i: 100 for i in range(100, 130)} | {200: 200, 30: 30, 31: 30}
+
+
+def test_stars_lead_to_the_smallest_node():
+    nodes, least = ngramjoin.stars(np.array([5, 4, 9, 7, 20]), np.array([4, 3, 7, 9, 20]))
+    assert dict(zip(nodes.tolist(), least.tolist())) == {3: 3, 4: 3, 5: 3, 7: 7, 9: 7, 20: 20}
