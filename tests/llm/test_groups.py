@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -32,3 +34,22 @@ def test_components_of_chains_and_stars(spark):
 def test_stars_lead_to_the_smallest_node():
     nodes, least = ngramjoin.stars(np.array([5, 4, 9, 7, 20]), np.array([4, 3, 7, 9, 20]))
     assert dict(zip(nodes.tolist(), least.tolist())) == {3: 3, 4: 3, 5: 3, 7: 7, 9: 7, 20: 20}
+
+
+@pytest.mark.parametrize("paired", [False, True])
+def test_meetings_have_one_row_for_each_set_and_slice(spark, paired):
+    # A chain of sets: each shares one shingle with the next, and neighbouring shingles lie in different slices.
+    shingles = np.arange(1, 42, dtype=np.uint64) * np.uint64(2) | np.arange(41, dtype=np.uint64) % np.uint64(2) << np.uint64(32)
+    rows = spark.createDataFrame([(i, bytearray(shingles[i:i + 2].tobytes())) for i in range(40)], "set long, shingles binary").repartition(3)
+
+    def first(batch):
+        return [(k, np.frombuffer(s, np.uint64)) for k, s in zip(batch["set"].to_pylist(), batch["shingles"].to_pylist())]
+
+    met = ngramjoin.meetings(rows, first, 1, paired).collect()
+    assert sorted(r.a for r in met) == list(range(40))
+    if paired:
+        assert {r.b for r in met} == {0}
+    else:
+        assert all(r.a == r.b and r.n >= (1 if r.a in (0, 39) else 2) for r in met)
+    met = ngramjoin.meetings(rows, first, 2, paired).collect()
+    assert max(Counter(r.a for r in met).values()) <= 2
