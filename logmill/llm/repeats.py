@@ -18,12 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logmill.llm.words import _power, blocks, mix
+from logmill.llm.words import blocks, mix
 from logmill.operators.planning import broadcast_if_small
 from logmill.session import checkpoint_root
 
 LEAD = 16
 BASE = 0x9E3779B97F4A7C15 | 1
+STRETCH = 1 << 15
+BLOCK = 1_000_000
 
 
 def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -33,37 +35,53 @@ def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def suffix_starts(data: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
-    """Chosen suffix starts.
+def _words(data: np.ndarray, at: int, n: int, step: int = 1) -> np.ndarray:
+    """The ``n`` eight-byte numbers that begin at ``at`` and each ``step`` bytes on; they may overlap."""
+    return np.ndarray(n, np.dtype("<u8"), data, at, (step,))
 
-    Each passage of ``length`` bytes in one text contains the start, and first bytes, of a suffix that is
-    chosen by the passage alone.
-    """
+
+def _rows(x: np.ndarray) -> pa.Array:
+    """The rows of a byte matrix as binary values."""
+    return pa.FixedSizeBinaryArray.from_buffers(pa.binary(x.shape[1]), len(x), [None, pa.py_buffer(np.ascontiguousarray(x))]).cast(pa.binary())
+
+
+def _chosen(data: np.ndarray, width: int) -> np.ndarray:
+    """For each start in ``data``, whether its first bytes have the least hash in some run of ``width`` starts."""
     n = len(data) - LEAD + 1
-    if n <= 0:
-        return np.empty(0, np.int64)
-    lead = np.zeros(n, np.uint64)
-    for i in range(0, LEAD, 8):
-        part = np.zeros(n, np.uint64)
-        for k in range(8):
-            part = (part << np.uint64(8)) | data[i + k:i + k + n]
-        lead = mix(lead ^ part) + np.uint64(BASE)
-    width = length - LEAD + 1
-    if n < width:
-        return np.empty(0, np.int64)
-    # Least hash of each run of ``width`` starts, by doubling.
-    least, size = lead, 1
+    mixed = _words(data, 0, n) * np.uint64(BASE)
+    mixed ^= mixed >> np.uint64(32)
+    mixed += _words(data, 8, n)
+    # Half of the hash is enough to choose by: starts that tie are all chosen.
+    lead = (mix(mixed) >> np.uint64(32)).astype(np.uint32)
+    # Least hash of each run, by doubling.
+    runs, least, size = n - width + 1, lead, 1
     while 2 * size <= width:
         least = np.minimum(least[:-size], least[size:])
         size *= 2
-    least = np.minimum(least[:n - width + 1], least[width - size:width - size + n - width + 1])
+    least = np.minimum(least[:runs], least[width - size:width - size + runs])
     # A start is chosen if a run that contains it has it as its least.
-    most, size = np.concatenate([np.zeros(width - 1, np.uint64), least, np.zeros(width - 1, np.uint64)]), 1
+    edge = np.zeros(width - 1, np.uint32)
+    most, size = np.concatenate([edge, least, edge]), 1
     while 2 * size <= width:
         most = np.maximum(most[:-size], most[size:])
         size *= 2
-    most = np.maximum(most[:n], most[width - size:width - size + n])
-    starts = np.flatnonzero(lead <= most)
+    return lead <= np.maximum(most[:n], most[width - size:width - size + n])
+
+
+def suffix_starts(data: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
+    """Chosen suffix starts.
+
+    Each passage of ``length`` bytes in one text contains the start, and first bytes, of a suffix that is
+    chosen by the passage alone.  The bytes are worked on in stretches that fit a processor's cache.
+    """
+    if len(data) < length:
+        return np.empty(0, np.int64)
+    width, found = length - LEAD + 1, []
+    for a in range(0, len(data) - LEAD + 1, STRETCH):
+        # All runs that contain one of these starts.
+        low = max(min(a - width + 1, len(data) - length), 0)
+        found.append(np.flatnonzero(_chosen(data[low:a + STRETCH + length - 1], width)[a - low:a - low + STRETCH]) + a)
+    starts = np.concatenate(found)
     ends = offsets[np.searchsorted(offsets, starts, "right")]
     return starts[starts + LEAD <= ends]
 
@@ -75,16 +93,41 @@ def surroundings(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, leng
     one of its halves recurs.  The first row of both results is for the half after.
     """
     half = (length - LEAD) // 2
+    size = LEAD + half
     doc = np.searchsorted(offsets, starts, "right") - 1
-    padded = np.concatenate([np.zeros(half, np.uint8), data, np.zeros(half + LEAD, np.uint8)])
-    around = np.lib.stride_tricks.sliding_window_view(padded, LEAD + 2 * half)[starts]
     out = np.zeros((2, len(starts)), np.uint64)
-    for row, at in enumerate((half, 0)):
-        for k in range(at, at + LEAD + half):
-            out[row] = out[row] * np.uint64(BASE) + around[:, k] + np.uint64(1)
+    if len(starts):
+        padded = np.concatenate([np.zeros(half, np.uint8), data, np.zeros(half + LEAD, np.uint8)])
+        around = np.lib.stride_tricks.sliding_window_view(padded, size + half)[starts]
+        for row, at in zip(out, (half, 0)):
+            for k in (*range(0, size - 8, 8), size - 8):
+                row ^= _words(around, at + k, len(starts), size + half)
+                row *= np.uint64(BASE)
+                row ^= row >> np.uint64(32)
     return mix(out), np.stack([starts + LEAD + half <= offsets[doc + 1], starts - half >= offsets[doc]])
 
 
+def range_borders(docs: DataFrame, length: int, parts: int) -> np.ndarray:
+    """First bytes of suffixes that part all suffixes into about ``parts`` ranges of like size.
+
+    They come from the suffixes of some texts, so that the others need not be read twice.  They decide only
+    which task compares which suffixes.
+    """
+
+    def leads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in blocks(batch, "text", BLOCK):
+                data, offsets = _bytes(batch["text"].slice(a, b - a))
+                starts = suffix_starts(data, offsets, length)
+                if len(starts):
+                    yield pa.RecordBatch.from_arrays([_rows(np.lib.stride_tricks.sliding_window_view(data, LEAD)[starts])], names=["lead"])
+
+    some = docs.select("text").sample(min(1.0, 20 * parts / max(docs.count(), 1)), seed=1)
+    rows = some.mapInArrow(leads, "lead binary").orderBy(F.rand(1)).limit(100 * parts).collect()
+    found = np.sort(np.array([bytes(r["lead"]) for r in rows], f"S{LEAD}"))
+    return np.unique(found[len(found) * np.arange(1, parts) // parts]) if len(found) else found
+
+
 def recurring(docs: DataFrame, length: int, bits: int) -> np.ndarray:
     """A bitmap over hashes of half passages: set where one occurs in two documents or more.
 
@@ -95,26 +138,27 @@ def recurring(docs: DataFrame, length: int, bits: int) -> np.ndarray:
 
     def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in blocks(batch, "text"):
+            for a, b in blocks(batch, "text", BLOCK):
                 data, offsets = _bytes(batch["text"].slice(a, b - a))
                 starts = suffix_starts(data, offsets, length)
                 halves, inside = surroundings(data, offsets, starts, length)
-                lead, doc = halves[inside], np.broadcast_to(np.searchsorted(offsets, starts, "right"), inside.shape)[inside]
-                order = np.lexsort((doc, lead))
+                lead, doc = halves[inside] >> np.uint64(17) << np.uint64(17), np.broadcast_to(np.searchsorted(offsets, starts, "right"), inside.shape)[inside]
+                order = np.argsort(lead)
                 lead, doc = lead[order], doc[order]
                 new = np.ones(len(lead), bool)
                 new[1:] = lead[1:] != lead[:-1]
                 first = np.flatnonzero(new)
-                # The lowest bit tells that two documents of this block have it.
+                # Of each hash 47 bits travel, and one that tells that two documents of this block have it.
                 several = np.maximum.reduceat(doc, first) > np.minimum.reduceat(doc, first) if len(first) else new
-                keys = (lead[first] & ~np.uint64(1)) | several.astype(np.uint64)
+                keys = lead[first] | several.astype(np.uint64) << np.uint64(16)
                 cuts = np.searchsorted(keys, np.arange(1, slices, dtype=np.uint64) << np.uint64(64 - slices.bit_length() + 1))
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(slices)), pa.array([k.tobytes() for k in np.split(keys, cuts)], pa.binary())], names=["slice", "keys"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(slices)), pa.array([k.view(np.uint8).reshape(-1, 8)[:, 2:].tobytes() for k in np.split(keys, cuts)], pa.binary())], names=["slice", "keys"])
 
     def bitmap(key: tuple, g: pd.DataFrame) -> pd.DataFrame:
-        keys = np.sort(np.concatenate([np.frombuffer(k, np.uint64) for k in g["keys"]]))
-        plain = keys >> np.uint64(1)
-        shared = (keys & np.uint64(1)).astype(bool)
+        sent = np.frombuffer(b"".join(g["keys"]), np.uint8).reshape(-1, 6)
+        keys = np.sort(np.pad(sent, ((0, 0), (2, 0))).view(np.uint64).ravel())
+        plain = keys >> np.uint64(17)
+        shared = (keys >> np.uint64(16) & np.uint64(1)).astype(bool)
         shared[1:] |= plain[1:] == plain[:-1]
         size = (1 << bits) // slices
         out = np.zeros(size, np.uint8)
@@ -134,10 +178,11 @@ def repeated_spans(docs: DataFrame, length: int = 50, bits: int = 28) -> DataFra
     """
     reach = length - LEAD
     marks = docs.sparkSession.sparkContext.broadcast(recurring(docs, length, bits))
+    borders = range_borders(docs, length, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in blocks(batch, "text"):
+            for a, b in blocks(batch, "text", BLOCK):
                 data, offsets = _bytes(batch["text"].slice(a, b - a))
                 starts = suffix_starts(data, offsets, length)
                 halves, inside = surroundings(data, offsets, starts, length)
@@ -146,11 +191,12 @@ def repeated_spans(docs: DataFrame, length: int = 50, bits: int = 28) -> DataFra
                 doc = np.searchsorted(offsets, starts, "right") - 1
                 padded = np.concatenate([np.zeros(reach, np.uint8), data, np.zeros(length, np.uint8)])
                 around = np.lib.stride_tricks.sliding_window_view(padded, reach + length)[starts]
-                fixed = lambda x: pa.FixedSizeBinaryArray.from_buffers(pa.binary(x.shape[1]), len(x), [None, pa.py_buffer(np.ascontiguousarray(x))]).cast(pa.binary())
+                lead = np.ascontiguousarray(around[:, reach:reach + LEAD]).view(f"S{LEAD}").ravel()
                 ids = np.asarray(batch["id"].slice(a, b - a))
                 yield pa.RecordBatch.from_arrays(
-                    [fixed(around[:, reach:]), fixed(around[:, :reach]), pa.array(ids[doc]), pa.array((starts - offsets[doc]).astype(np.int32)),
-                     pa.array(np.minimum(offsets[doc + 1] - starts, length).astype(np.int32))], names=["suffix", "before", "id", "at", "left"])
+                    [_rows(around[:, reach:]), _rows(around[:, :reach]), pa.array(ids[doc]), pa.array((starts - offsets[doc]).astype(np.int32)),
+                     pa.array(np.minimum(offsets[doc + 1] - starts, length).astype(np.int32)),
+                     pa.array(np.searchsorted(borders, lead, "right").astype(np.int32))], names=["suffix", "before", "id", "at", "left", "range"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -169,34 +215,42 @@ def repeated_spans(docs: DataFrame, length: int = 50, bits: int = 28) -> DataFra
         if held:
             yield _covered(pa.Table.from_batches(held), length)
 
-    found = docs.select("id", "text").mapInArrow(suffixes, "suffix binary, before binary, id long, at int, left int")
-    sorted_ = found.repartitionByRange(F.substring("suffix", 1, LEAD)).sortWithinPartitions("suffix")
+    found = docs.select("id", "text").mapInArrow(suffixes, "suffix binary, before binary, id long, at int, left int, range int")
+    sorted_ = found.repartitionById(len(borders) + 1, F.col("range")).sortWithinPartitions("suffix")
     return sorted_.mapInArrow(compare, "id long, start int, end int")
 
 
+def _matrix(column: pa.ChunkedArray) -> np.ndarray:
+    """Binary values of one length as the rows of a byte matrix."""
+    data = column.combine_chunks().cast(pa.large_binary())
+    offsets = np.frombuffer(data.buffers()[1], np.int64)[data.offset:data.offset + len(data) + 1]
+    return np.frombuffer(data.buffers()[2], np.uint8)[offsets[0]:offsets[-1]].reshape(len(data), -1)
+
+
 def _covered(rows: pa.Table, length: int) -> pa.RecordBatch:
     """Stretches of sorted suffixes that a smaller document shares; all suffixes with the same first bytes are there."""
     reach, m = length - LEAD, len(rows)
     ids, at, left = (rows[c].to_numpy() for c in ("id", "at", "left"))
     low, high = np.full(m, length), np.full(m, -1)
     if m:
-        text = np.concatenate([np.frombuffer(b"".join(rows[c].to_pylist()), np.uint8).reshape(m, -1) for c in ("before", "suffix")], axis=1)
-        sums = np.zeros(m, np.uint64)
-        power = _power(BASE, reach + length + 1)
+        # One row for each place, so that a step reads bytes that lie side by side.
+        text = np.concatenate([_matrix(rows[c]).T for c in ("before", "suffix")])
+        sums, top = np.zeros(m, np.uint64), np.uint64(pow(BASE, length, 2**64))
         # The hash of each window of ``length`` bytes follows from that of the window before.
         for k in range(length):
-            sums = sums * np.uint64(BASE) + text[:, k] + np.uint64(1)
+            sums = sums * np.uint64(BASE) + text[k]
         for j in range(reach + 1):
             if j:
-                sums = (sums - (text[:, j - 1] + np.uint64(1)) * power[length - 1]) * np.uint64(BASE) + text[:, j + length - 1] + np.uint64(1)
+                sums = sums * np.uint64(BASE) + text[j + length - 1] - text[j - 1] * top
             valid = np.flatnonzero((at - reach + j >= 0) & (left >= j + LEAD))
             if not len(valid):
                 continue
-            h = mix(sums[valid])
-            order = np.argsort(h)
-            first = np.flatnonzero(np.concatenate([[True], h[order][1:] != h[order][:-1]]))
-            least = np.repeat(np.minimum.reduceat(ids[valid][order], first), np.diff(np.append(first, len(valid))))
-            hit = valid[order[least < ids[valid][order]]]
+            order = np.argsort(sums[valid])
+            valid = valid[order]
+            h, own = sums[valid], ids[valid]
+            new = np.concatenate([[True], h[1:] != h[:-1]])
+            least = np.minimum.reduceat(own, np.flatnonzero(new))[np.cumsum(new) - 1]
+            hit = valid[least < own]
             low[hit], high[hit] = np.minimum(low[hit], j), j
     some = high >= 0
     start = (at - reach)[some]
