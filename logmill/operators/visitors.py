related_videos: count the pairs of two blocks of videos in one task

Symptom: related_videos spilled 705 MB to disk on 400000 page views, because every pair of videos was held and sorted in a few large tasks.
Evidence: A join of 6 tasks passed 46.9 million partly counted pairs on to 12 tasks; both steps spilled, and 367 MB were shuffled.
Fix: Videos are dealt into blocks, and one task counts all pairs between two blocks, so it passes on only the best of each video. The number of blocks follows the number of videos and pairs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2378 -> 1386 s, shuffle 4.07 -> 0.44 GB, spill 2.97 -> 0.00 GB, read 0.23 -> 0.12 GB, longest task 100 -> 18 s, peak JVM execution memory of a task 1384 -> 336 MB; at 6 GB of input CPU 7818 -> 3134 s, shuffle 12.98 -> 2.47 GB, spill 15.06 -> 0.00 GB, read 1.38 -> 0.69 GB, longest task 413 -> 51 s, peak JVM execution memory of a task 3255 -> 470 MB; with hot keys, at 1 GB of input CPU 2672 -> 1172 s, shuffle 4.07 -> 0.44 GB, spill 2.97 -> 0.00 GB, read 0.23 -> 0.12 GB, longest task 116 -> 18 s, peak JVM execution memory of a task 1384 -> 336 MB.

@@ -7,17 +7,20 @@ and second, day or video, and what is left of a busy visitor is cut into pieces
 
 from __future__ import annotations
 
+from math import ceil, sqrt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logmill.functions.text import jvm_trim
 from logmill.operators.ranking import top_n_per_group
 from logmill.operators.weblog import SITE_PREFIX, extract_content
+from logmill.session import checkpoint_root
 
 #: Seconds of a visitor's views that are put in order together.
 SLICE_SECONDS = 3600
-#: Videos of one visitor that are paired with as many others in one group.
-PAIR_BLOCK = 500
+#: Videos whose pairs with as many others are counted in one task.
+PAIR_BLOCK = 1000
 
 
 def _day(time: Column) -> Column:
@@ -88,16 +91,24 @@ def opened_content(views: DataFrame, content_type: str = "video", site_prefix: s
 def related_content(opened: DataFrame, k: int = 5, block: int = PAIR_BLOCK) -> DataFrame:
     """``content_id, related_id, shared, rnk``: per id, the k others with the most visitors in common, ties to the smaller id.
 
-    ``opened`` has distinct ``guid, content_id``.  All visitors count.  The ids of a visitor who opened many are
-    dealt into groups of about ``block``, and each two groups are paired by themselves, so no task pairs out a
-    whole visitor; each pair is counted once and turned round afterwards.
+    ``opened`` has distinct ``guid, content_id``.  All visitors count.  The ids are dealt into blocks, and one task
+    counts all pairs between two blocks.  So its counts are complete, and it passes on only the k best of each id.
+    There are as many blocks as it takes for a task to hold about ``block`` times ``block`` pairs.
     """
-    sizes = opened.groupBy("guid").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("_groups"))
-    dealt = opened.join(sizes, "guid").withColumn("_own", F.pmod(F.xxhash64("content_id"), F.col("_groups")).cast("int"))
-    others = F.explode(F.sequence(F.lit(0), F.col("_groups") - 1))
-    left = dealt.select("guid", F.col("_own").alias("_a"), others.alias("_b"), F.col("content_id").alias("a"))
-    right = dealt.select("guid", F.col("_own").alias("_b"), others.alias("_a"), F.col("content_id").alias("b"))
-    pairs = left.join(right, ["guid", "_a", "_b"]).where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
+    checkpoint_root(opened.sparkSession)
+    opened = opened.checkpoint()
+    ids = opened.agg(F.approx_count_distinct("content_id")).first()[0]
+    met = opened.groupBy("guid").agg(F.count(F.lit(1)).alias("n")).agg(F.sum(F.col("n") * F.col("n"))).first()[0] or 0
+    blocks = max(1, ceil(min(ids, sqrt(met)) / block))
+
+    own = F.pmod(F.xxhash64("content_id"), F.lit(blocks)).cast("int")
+    left = opened.groupBy("guid", own.alias("_a")).agg(F.collect_list("content_id").alias("_left"))
+    right = left.withColumnsRenamed({"_a": "_b", "_left": "_right"})
+    together = left.join(right, "guid").where("_a < _b OR _a = _b AND size(_left) > 1").select(
+        F.expr("int(_b * (_b + 1) div 2 + _a)").alias("_task"), F.expr("_a < _b").alias("_apart"), "_left", "_right")
+    dealt = together.repartitionById(blocks * (blocks + 1) // 2, F.col("_task"))
+    pairs = (dealt.select("_task", "_apart", F.explode("_left").alias("a"), "_right").select("_task", "_apart", "a", F.explode("_right").alias("b"))
+             .where("_apart OR a < b").groupBy("_task", "a", "b").agg(F.count(F.lit(1)).alias("shared")))
     both = pairs.select(F.inline(F.array(*[F.struct(F.col(x).alias("content_id"), F.col(y).alias("related_id"), "shared") for x, y in ("ab", "ba")])))
     ranked = top_n_per_group(both, ["content_id"], [F.col("shared").desc(), F.col("related_id").asc()], k)
     return ranked.withColumn("rnk", F.col("rnk").cast("int"))

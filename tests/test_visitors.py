@@ -34,6 +34,17 @@ def test_related_content_of_visitors_who_open_everything(spark):
     assert got == {(a, i + 1): x for a, xs in want.items() for i, x in enumerate(sorted(xs)[:3])}
 
 
+def test_related_content_passes_on_no_pair_before_it_is_counted(spark):
+    """Repeated rows count again; rows without a visitor or an id don't."""
+    rows = [("a", 1), ("a", 2), ("a", 3), ("b", 1), ("b", 2), ("b", 2), (None, 1), (None, 3), ("b", None), ("c", 3)]
+    related = visitors.related_content(spark.createDataFrame(rows, "guid string, content_id long"), k=1, block=1)
+    assert {tuple(r) for r in related.collect()} == {(1, 2, 3, 1), (2, 1, 3, 1), (3, 1, 1, 1)}
+    plan = related._jdf.queryExecution().executedPlan().toString()
+    counted = plan[plan.index("functions=[count(1)]"):]
+    assert "Exchange" not in counted[:counted.index("explode")]
+    assert not visitors.related_content(spark.createDataFrame([], "guid string, content_id long")).collect()
+
+
 def test_distance_joins_minutes(spark):
     rows = [(1, "0", str(i), f"{i // 60:02d}{i % 60:02d}00") for i in range(0, 170, 10)] + [(1, "0", "10", "001000"), (2, "5", "5", "000000"), (2, "91", "5", "000100"), (3, None, "1", "000000")]
     got = {r.tid: (r.points, round(r.km, 6)) for r in routes.distances(spark.createDataFrame(rows, "tid long, lan string, len string, time string")).collect()}
