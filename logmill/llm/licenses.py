op1_license_scan: search only for keywords whose words a text holds

Symptom: The licence scan took 188 Python CPU seconds per GB, though few texts hold a licence.
Evidence: In a profile of 12000 documents, 8.3 of 10.4 seconds went into searching every text for all 171 keywords.
Fix: Keywords of several words are filed under one of these words, and searched for only in texts that hold it. The rules and their results stay the same.
Effect: at 0.6 GB of input CPU 320 -> 222 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1925 -> 740 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 51 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 181 -> 139 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,7 +1,8 @@
 """Licence scan: ordered signature rules with keyword gates and suppression of contained detections.
 
 A text is reduced to lower-case words joined by single spaces.  A rule's pattern is tried only if the
-text contains its keyword, so most texts cost a few plain searches.  Where detections overlap, the rule
+text contains its keyword, and a keyword of several words is searched for only if one of them is among
+the text's words, so most texts cost a few plain searches.  Where detections overlap, the rule
 that stands earlier wins: a detection that lies inside one of higher or equal priority is suppressed.
 The three exact phrases are reported apart, every place of them.
 """
@@ -49,6 +50,18 @@ def rules() -> dict[bytes, list[Rule]]:
     return out
 
 
+@lru_cache(maxsize=1)
+def keywords() -> dict[bytes, list[bytes]]:
+    """All keywords by a word that stands whole in each text with a match: the longest but for the last, which may go on.
+
+    Those of a single word stand under the empty word.
+    """
+    out: dict[bytes, list[bytes]] = {b"": []}
+    for keyword in rules():
+        out.setdefault(max(keyword.split()[:-1], key=len, default=b""), []).append(keyword)
+    return out
+
+
 def scan(text: str) -> tuple[int, list[tuple[int, int, str]], list[tuple[int, int, str, str, float]]]:
     """Number of words, phrase places ``(start, end, label)`` and detections ``(start, end, label, group, weight)``.
 
@@ -56,8 +69,8 @@ def scan(text: str) -> tuple[int, list[tuple[int, int, str]], list[tuple[int, in
     """
     words = text.encode().translate(FOLD).split()
     flat = b" ".join(words)
-    found = sorted((m.start(), m.end(), r.priority, r) for keyword, rs in rules().items() if keyword in flat
-                   for r in rs for m in r.pattern.finditer(flat))
+    likely = (keyword for word in {b""} | (keywords().keys() & words) for keyword in keywords()[word] if keyword in flat)
+    found = sorted((m.start(), m.end(), r.priority, r) for keyword in likely for r in rules()[keyword] for m in r.pattern.finditer(flat))
     phrases = []
     for phrase, label in PHRASES.items():
         if phrase.encode() in flat:

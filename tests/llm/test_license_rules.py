@@ -43,6 +43,25 @@ def test_keywords_stand_in_all_matches():
     assert not lost
 
 
+def test_keywords_are_filed_under_a_whole_word_of_all_matches():
+    filed = {keyword: word for word, same in licenses.keywords().items() for keyword in same}
+    assert filed.keys() == licenses.rules().keys()
+    assert all(word or b" " not in keyword for keyword, word in filed.items())
+    lost = {}
+    for rule in (r for rules in licenses.rules().values() for r in rules):
+        pattern = rule.pattern.pattern.decode().removeprefix("(?<![^ ])(?:").removesuffix(")(?![^ ])")
+        for text in matches(_parser.parse(pattern)):
+            if filed[rule.keyword] and filed[rule.keyword].decode() not in text.split():
+                lost[rule.label, rule.keyword.decode()] = text
+    assert not lost
+
+
+def test_texts_without_words_or_licences(spark):
+    docs = spark.createDataFrame([(1, None), (2, ""), (3, " \n- "), (3, "plain words"), (None, "MIT License")], "doc_id long, text string")
+    got = sorted((r.n_words, r.doc_id or 0, [d.label for d in r.detections]) for r in licenses.scan_licenses(docs).collect())
+    assert got == [(0, 1, []), (0, 2, []), (0, 3, []), (2, 0, ["mit"]), (2, 3, [])]
+
+
 @pytest.mark.parametrize("text, label, weight", [
     ("under the terms of the GNU General Public License version 2 as published by", "gpl-2", 0.95),
     ("To the extent possible under law, the author has waived all copyright and related rights", "cc0", 0.95),
