@@ -2,7 +2,7 @@
 
 One visitor may account for a large share of all views (a monitoring probe, a shared address).  So no job
 orders or pairs out all views of a visitor in one task: views are first reduced to one row per visitor
-and second, day or video, and what is left of a busy visitor is cut into pieces of bounded size.
+and slice of time, day or video, and what is left of a busy visitor is cut into pieces of bounded size.
 """
 
 from __future__ import annotations
@@ -17,8 +17,6 @@ from logmill.operators.ranking import top_n_per_group
 from logmill.operators.weblog import SITE_PREFIX, extract_content
 from logmill.session import checkpoint_root
 
-#: Seconds of a visitor's views that are put in order together.
-SLICE_SECONDS = 3600
 #: Videos whose pairs with as many others are counted in one task.
 PAIR_BLOCK = 1000
 
@@ -35,6 +33,11 @@ def _second(time: Column) -> Column:
     return F.when(whole, F.unix_date(_day(time)) * F.lit(86400).cast("bigint") + part(12) * 3600 + part(15) * 60 + part(18))
 
 
+def _time(second: Column) -> Column:
+    """The text that :func:`_second` reads as ``second``."""
+    return (F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=second)).cast("string")
+
+
 def _numbered(df: DataFrame, window, gap: int) -> Column:
     """The number of the session each row belongs to, from 1, for rows with ``first`` and ``last`` second in order."""
     starts = F.coalesce((F.col("first") - F.lag("last").over(window) > gap).cast("bigint"), F.lit(1))
@@ -48,23 +51,18 @@ def sessions(views: DataFrame, gap: int = 1800) -> DataFrame:
     or with a time that isn't wholly an existing date and time are ignored.  Of several URLs in a session's first
     second the smallest is the entry, and of those in its last second the largest is the exit.
 
-    Each visitor's hours are cut into sessions on their own; then only these pieces, few per hour, are put in
-    order and joined across the borders.
+    Views are first put together in slices of time too short to hold two sessions.  Then only these slices, at most
+    one per visitor and ``gap``, are put in order and joined to sessions.
     """
-    time = jvm_trim(F.col("time"))
-    seconds = (views.select("guid", time.alias("time"), _second(time).alias("first"), "url")
-               .where((F.col("guid") != "") & F.col("first").isNotNull()).groupBy("guid", "first")
-               .agg(F.min("time").alias("started"), F.count(F.lit(1)).alias("views"), F.min("url").alias("entry_url"), F.max("url").alias("exit_url"))
-               .withColumns({"last": F.col("first"), "ended": F.col("started"), "_slice": F.floor(F.col("first") / SLICE_SECONDS)}))
-
-    def joined(df: DataFrame, *keys: str) -> DataFrame:
-        numbered = df.withColumn("session_no", _numbered(df, Window.partitionBy(*keys).orderBy("first"), gap))
-        return numbered.groupBy(*keys, "session_no").agg(
-            F.min_by("entry_url", "first").alias("entry_url"), F.max_by("exit_url", "last").alias("exit_url"), F.min("first").alias("first"), F.max("last").alias("last"),
-            F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("views").alias("views"))
-
-    return joined(joined(seconds, "guid", "_slice").drop("session_no"), "guid").select(
-        "guid", "session_no", "started", "ended", "views", "entry_url", "exit_url")
+    second, width = _second(jvm_trim(F.col("time"))), max(int(gap), 0) + 1
+    seen = views.select("guid", second.alias("second"), "url").where((F.col("guid") != "") & F.col("second").isNotNull())
+    slices = (seen.groupBy("guid", F.floor(F.col("second") / width).alias("_slice"))
+              .agg(F.min(F.struct("second", F.isnull("url").alias("none"), "url")).alias("start"), F.max(F.struct("second", "url")).alias("end"), F.count(F.lit(1)).alias("views"))
+              .select("guid", F.col("start.second").alias("first"), F.col("end.second").alias("last"), F.col("start.url").alias("entry_url"), F.col("end.url").alias("exit_url"), "views"))
+    numbered = slices.withColumn("session_no", _numbered(slices, Window.partitionBy("guid").orderBy("first"), gap))
+    return numbered.groupBy("guid", "session_no").agg(
+        _time(F.min("first")).alias("started"), _time(F.max("last")).alias("ended"), F.sum("views").alias("views"),
+        F.min_by("entry_url", "first").alias("entry_url"), F.max_by("exit_url", "last").alias("exit_url"))
 
 
 def retention(views: DataFrame) -> DataFrame:

@@ -22,6 +22,17 @@ def test_sessions_join_across_slices(spark):
     assert got == [("busy", 1, text(times[0]), text(times[-2]), 117, "a", "u115"), ("busy", 2, text(times[-1]), text(times[-1]), 1, "u116", "u116")]
 
 
+def test_sessions_shuffle_views_once_and_slices_once(spark):
+    """Missing URLs give way to others of the same second; before 1970 and in year 0 time runs on as ever."""
+    rows = [("1969-12-31 23:59:59", None, "a"), ("1969-12-31 23:59:59", "u", "a"), ("1970-01-01 00:29:59", None, "a"), ("1970-01-01 01:00:00", "v", "a"),
+            ("0000-01-01 00:00:00", None, "b"), ("0000-01-01 00:00:00", None, "b"), (None, "w", "b"), ("1970-01-01 00:00:00", "w", None)]
+    sessions = visitors.sessions(spark.createDataFrame(rows, "time string, url string, guid string"))
+    assert sessions._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    assert sorted(map(tuple, sessions.collect())) == [
+        ("a", 1, "1969-12-31 23:59:59", "1970-01-01 00:29:59", 3, "u", None), ("a", 2, "1970-01-01 01:00:00", "1970-01-01 01:00:00", 1, "v", "v"),
+        ("b", 1, "0000-01-01 00:00:00", "0000-01-01 00:00:00", 2, None, None)]
+
+
 def test_related_content_of_visitors_who_open_everything(spark):
     pick = random.Random(1)
     opened = {f"v{i}": set(pick.sample(range(40), pick.randint(1, 6))) for i in range(60)} | {"all": set(range(40)), "most": set(range(35))}
